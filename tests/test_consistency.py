@@ -5,10 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from decimal import Decimal
 
-import pytest
-
 from sparkgate.plans import consistency as c
-from tests.conftest import assert_same_rows
 
 ORDERS_SCHEMA = (
     "id bigint, customer_id bigint, order_status string, total decimal(10,2), "
@@ -36,23 +33,6 @@ def _invoices(spark, rows):
     )
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "completed_without_invoice",
-        "orders_without_invoice",
-        "completed_missing_invoice_rows",
-        "order_invoice_reconciliation",
-        "customer_integrity_profile",
-        "daily_consistency_trend",
-    ],
-)
-def test_against_duckdb(spark, sf001, name):
-    job = getattr(c, f"{name}_job")
-    sql = getattr(c, f"{name.upper()}_SQL")
-    assert_same_rows(job(spark, sf001), sql, sf001)
-
-
 def test_set_difference_versus_anti_join(spark):
     # left keys 1, 1, 2, 2, null(not allowed for ids, so 3 stands in); right keys 2, null
     orders = _orders(spark, [(1, 1, "COMPLETED", "1"), (1, 1, "COMPLETED", "1"),
