@@ -138,3 +138,8 @@ def read_declared(
 def typed_table_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shop_orders row under the declared orders contract."""
     return read_declared(spark, data_dir, ORDERS)
+
+
+TYPED_TABLE_LOAD_SQL = (
+    "SELECT id, customer_id, order_status, total, created_date, updated_date FROM shop_orders"
+)
