@@ -22,6 +22,8 @@ MODULES = [
     "sparkgate.plans.logs",
     "sparkgate.plans.gate",
     "sparkgate.plans.loading",
+    "sparkgate.plans.layout",
+    "sparkgate.sources.tables",
     "sparkgate.sources.result_files",
 ]
 
