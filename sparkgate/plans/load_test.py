@@ -180,13 +180,19 @@ def sla_check(summary: DataFrame, **limits) -> DataFrame:
                       passed.alias("passed"), passed_t.alias("passed_truncated"))
 
 
-def sla_verdict(summary: DataFrame, **limits) -> DataFrame:
-    """Per run: the failed rules (names ascending) and PASS or FAIL; all rules are evaluated."""
+def failed_rules(**limits) -> Column:
+    """Names (ascending) of the rules whose exact comparison fails, over columns
+    ``rate``, ``mean_ms`` and ``error_pct``; empty when all pass."""
     failed = []
     for rule, col, limit, higher in sla_rules(**limits):
         obs = F.col(col).cast("double")
         failed.append(F.when(~_passes(obs, F.lit(float(limit)), higher), F.lit(rule)))
-    rules = F.array_sort(F.array_compact(F.array(*failed)))
+    return F.array_sort(F.array_compact(F.array(*failed)))
+
+
+def sla_verdict(summary: DataFrame, **limits) -> DataFrame:
+    """Per run: the failed rules (names ascending) and PASS or FAIL; all rules are evaluated."""
+    rules = failed_rules(**limits)
     return summary.select(
         "run_id",
         rules.alias("failed_rules"),

@@ -24,6 +24,8 @@ MODULES = [
     "sparkgate.plans.loading",
     "sparkgate.plans.layout",
     "sparkgate.sources.tables",
+    "sparkgate.streaming.load",
+    "sparkgate.streaming.ingest",
     "sparkgate.sources.result_files",
 ]
 
