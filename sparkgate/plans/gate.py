@@ -50,39 +50,51 @@ def stage_status(results: DataFrame, stages=STAGES) -> DataFrame:
     return full.select("run_id", "stage", status.alias("status"), n_failed.alias("failed_checks"))
 
 
-def _failed_list(status: DataFrame) -> Column:
-    return F.array_sort(F.collect_list(F.when(F.col("status") == "FAIL", F.col("stage"))))
+def per_run_stages(status: DataFrame) -> DataFrame:
+    """One row per run: its (stage, status) pairs sorted by stage, and whether all passed.
 
-
-def gate_decision(status: DataFrame) -> DataFrame:
-    """APPROVAL when every stage of a run passed; otherwise REJECTION naming the FAIL stages."""
+    The list holds one entry per stage of the run, so it stays a handful of
+    entries however many checks or rows the run has.  Decision, failed
+    stages and report are all derived from this one aggregate.
+    """
     return status.groupBy("run_id").agg(
-        F.when(F.bool_and(F.col("status") == "PASS"), "APPROVAL").otherwise("REJECTION").alias("decision"),
-        F.array_join(_failed_list(status), " ").alias("failed_stages"),
-    )
-
-
-def gate_report_text(status: DataFrame) -> DataFrame:
-    """One plain-text report per run: a line per stage, then the decision."""
-    per_run = status.groupBy("run_id").agg(
         F.array_sort(F.collect_list(F.struct("stage", "status"))).alias("_stages"),
         F.bool_and(F.col("status") == "PASS").alias("_approved"),
-        _failed_list(status).alias("_failed"),
     )
+
+
+def _failed_stages() -> Column:
+    return F.transform(F.filter(F.col("_stages"), lambda s: s["status"] == "FAIL"), lambda s: s["stage"])
+
+
+def _decision() -> Column:
+    return F.when(F.col("_approved"), "APPROVAL").otherwise("REJECTION")
+
+
+def _report() -> Column:
     lines = F.transform(
         F.col("_stages"), lambda s: F.concat(F.lit("Stage "), s["stage"], F.lit(": "), s["status"])
     )
     final = F.when(F.col("_approved"), F.lit("FINAL DECISION: APPROVAL")).otherwise(
         F.concat(
             F.lit("FINAL DECISION: REJECTION - "),
-            F.array_join(F.transform(F.col("_failed"), lambda s: F.concat(s, F.lit(" "))), ""),
+            F.array_join(F.transform(_failed_stages(), lambda s: F.concat(s, F.lit(" "))), ""),
             F.lit("Failure(s)"),
         )
     )
-    report = F.array_join(
-        F.concat(F.array(F.lit("Validation Report")), lines, F.array(final)), "\n"
+    return F.array_join(F.concat(F.array(F.lit("Validation Report")), lines, F.array(final)), "\n")
+
+
+def gate_decision(status: DataFrame) -> DataFrame:
+    """APPROVAL when every stage of a run passed; otherwise REJECTION naming the FAIL stages."""
+    return per_run_stages(status).select(
+        "run_id", _decision().alias("decision"), F.array_join(_failed_stages(), " ").alias("failed_stages")
     )
-    return per_run.select("run_id", report.alias("report"))
+
+
+def gate_report_text(status: DataFrame) -> DataFrame:
+    """One plain-text report per run: a line per stage, then the decision."""
+    return per_run_stages(status).select("run_id", _report().alias("report"))
 
 
 def stage_failure_rates(status: DataFrame) -> DataFrame:
@@ -160,12 +172,17 @@ def release_gate_verdict(
         computed.append(stored.select(*RESULT_COLUMNS).join(runs, "run_id", "left_semi"))
     results = reduce(DataFrame.unionByName, computed)
     status = stage_status(results)
-    stages = status.groupBy("run_id").agg(
-        *[F.max(F.when(F.col("stage") == s, F.col("status"))).alias(f"stage_{s.lower()}") for s in STAGES]
-    )
-    return (
-        stages.join(gate_decision(status), "run_id")
-        .join(gate_report_text(status), "run_id")
+
+    def stage_of(name: str) -> Column:
+        match = F.filter(F.col("_stages"), lambda s: s["stage"] == name)
+        return F.try_element_at(match, F.lit(1))["status"]
+
+    return per_run_stages(status).select(
+        "run_id",
+        *[stage_of(s).alias(f"stage_{s.lower()}") for s in STAGES],
+        _decision().alias("decision"),
+        F.array_join(_failed_stages(), " ").alias("failed_stages"),
+        _report().alias("report"),
     )
 
 

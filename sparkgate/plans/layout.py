@@ -52,9 +52,13 @@ def write_lookup_layout(
     * ``sortBy(customer_id)``: a customer lookup skips row groups by their
       customer_id statistics.
     """
+    tasks = orders.sparkSession.sparkContext.defaultParallelism
     (
         orders.withColumn("status_key", status_key(F.col("order_status")))
         .withColumn("id_bucket", id_bucket(F.col("id"), buckets))
+        # One writing task per folder: a folder's rows share one bucket, so
+        # each folder gets a single file.
+        .repartition(tasks, "status_key", "id_bucket")
         .write.mode("overwrite")
         .option("path", path)
         .partitionBy("status_key", "id_bucket")

@@ -27,13 +27,16 @@ CHECK_RESULTS_SCHEMA = T.StructType(
 def write_results(results: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Store check results by run; a run already stored is replaced, others stay.
 
-    Rows are clustered by ``run_id`` before the write so each task writes
-    few run folders, keeping the file count proportional to the runs.
+    Rows are clustered by ``run_id`` before the write so each run folder
+    gets one file, keeping the file count proportional to the runs.  The
+    cluster's parallelism fixes the number of writing tasks, so AQE cannot
+    coalesce a small result into one task that writes every folder in turn.
     """
     cols = [f.name for f in CHECK_RESULTS_SCHEMA.fields]
+    tasks = results.sparkSession.sparkContext.defaultParallelism
     (
         results.select(*cols)
-        .repartition("run_id")
+        .repartition(tasks, "run_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id")
