@@ -39,6 +39,38 @@ def repeated_values(
     )
 
 
+def repeated_key_values(df: DataFrame, table: str, rules: list[tuple[str, bool]]) -> DataFrame:
+    """``repeated_values`` for several columns of one table in one scan.
+
+    Each row is expanded into one (column, value) pair per rule and counted
+    in a single aggregate, so the table is read once whatever the number of
+    key rules.  ``rules`` holds (column, is_primary_key) pairs.
+    """
+    pairs = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(col).alias("column_name"),
+                    F.col(col).cast("string").alias("key_value"),
+                    F.lit(primary).alias("_primary"),
+                )
+                for col, primary in rules
+            ]
+        )
+    )
+    stacked = df.select(pairs.alias("_p")).select("_p.*")
+    counted = stacked.groupBy("column_name", "key_value", "_primary").agg(
+        F.count(F.lit(1)).alias("row_count")
+    )
+    bad = (F.col("key_value").isNotNull() & (F.col("row_count") > 1)) | (
+        F.col("key_value").isNull() & F.col("_primary")
+    )
+    return counted.where(bad).select(
+        F.lit(table).alias("table_name"), "column_name", "key_value",
+        F.col("row_count").cast("bigint").alias("row_count"),
+    )
+
+
 def violation_summary(
     violations: DataFrame, check_name: str, key: str, max_ids: int, distinct_rows: bool = False
 ) -> DataFrame:
@@ -49,17 +81,21 @@ def violation_summary(
     the full list of offenders.
     """
     ids = violations.select(F.col(key).alias("_id")).where(F.col("_id").isNotNull()).distinct()
-    counted = (ids if distinct_rows else violations).agg(F.count(F.lit(1)).alias("violations"))
+    counted = (ids if distinct_rows else violations).agg(F.count(F.lit(1)).alias("_n")).select(
+        F.col("_n").alias("violations"), F.lit(None).cast("array<bigint>").alias("sample_ids")
+    )
     sample = (
         ids.orderBy("_id")
         .limit(max_ids)
-        .agg(F.sort_array(F.collect_list("_id")).alias("sample_ids"))
+        .agg(F.sort_array(F.collect_list(F.col("_id").cast("bigint"))).alias("sample_ids"))
+        .select(F.lit(None).cast("bigint").alias("violations"), "sample_ids")
+    )
+    # Two one-row results combined by an aggregate over their union: no join.
+    both = counted.unionByName(sample).agg(
+        F.max("violations").alias("violations"), F.max("sample_ids").alias("sample_ids")
     )
-    name = F.lit(check_name).alias("check_name")
-    counted = counted.select(name, "violations")
-    sample = sample.select(name, "sample_ids")
-    return counted.join(sample, "check_name").select(
-        "check_name",
+    return both.select(
+        F.lit(check_name).alias("check_name"),
         F.col("violations").cast("bigint").alias("violations"),
         F.coalesce(F.col("sample_ids"), F.array().cast("array<bigint>")).alias("sample_ids"),
         F.when(F.col("violations") > 0, "FAIL").otherwise("PASS").alias("status"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkgate.functions.numbers import money_text
-from sparkgate.operators.aggregates import duplicate_groups, repeated_values, violation_summary
+from sparkgate.operators.aggregates import duplicate_groups, repeated_key_values, violation_summary
 from sparkgate.operators.checks import below, missing, outside_domain, too_long
 from sparkgate.operators.joins import foreign_key_violations, orphans
 from sparkgate.plans.consistency import completed_without_invoice
@@ -80,14 +80,12 @@ def integrity_dashboard(orders: DataFrame, invoices: DataFrame, customers: DataF
 def key_uniqueness_violations(
     customers: DataFrame, orders: DataFrame, invoices: DataFrame
 ) -> DataFrame:
-    """Repeated primary-key and unique values of the three shop tables."""
+    """Repeated primary-key and unique values of the three shop tables (one scan each)."""
     parts = []
     for contract, df in ((CUSTOMERS, customers), (ORDERS, orders), (INVOICES, invoices)):
-        for col in contract.primary_key:
-            parts.append(repeated_values(df.select(col), contract.name, col, primary=True))
-        for cols in contract.unique:
-            for col in cols:
-                parts.append(repeated_values(df.select(col), contract.name, col, primary=False))
+        rules = [(col, True) for col in contract.primary_key]
+        rules += [(col, False) for cols in contract.unique for col in cols]
+        parts.append(repeated_key_values(df, contract.name, rules))
     return reduce(DataFrame.unionByName, parts)
 
 

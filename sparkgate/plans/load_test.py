@@ -159,17 +159,21 @@ def sla_check(summary: DataFrame, **limits) -> DataFrame:
     A value at its limit passes.  The whole-number verdict compares the
     integer part of the observed value, as the legacy gate did.
     """
-    rows = [
-        summary.select(
-            "run_id",
-            F.lit(rule).alias("rule"),
-            F.col(col).cast("double").alias("observed"),
-            F.lit(float(limit)).alias("limit_value"),
-            F.lit(higher).alias("_higher"),
+    rules = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(rule).alias("rule"),
+                    F.col(col).cast("double").alias("observed"),
+                    F.lit(float(limit)).alias("limit_value"),
+                    F.lit(higher).alias("_higher"),
+                )
+                for rule, col, limit, higher in sla_rules(**limits)
+            ]
         )
-        for rule, col, limit, higher in sla_rules(**limits)
-    ]
-    out = rows[0].unionByName(rows[1]).unionByName(rows[2])
+    )
+    # One pass over the summary: each run row becomes its three rule rows.
+    out = summary.select("run_id", rules.alias("_r")).select("run_id", "_r.*")
     obs, lim = F.col("observed"), F.col("limit_value")
     truncated = F.when(~F.isnan(obs), F.floor(obs).cast("double"))
     passed = F.when(F.col("_higher"), _passes(obs, lim, True)).otherwise(_passes(obs, lim, False))

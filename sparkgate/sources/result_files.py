@@ -15,6 +15,7 @@ the number of lines and never need a whole file in one task:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -188,19 +189,29 @@ def samples_from_csv(lines: DataFrame) -> DataFrame:
 def ingest_samples_csv(
     spark: SparkSession, lines: DataFrame, location: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Write valid samples to ``<location>/samples`` and invalid lines to
-    ``<location>/quarantine``; return both as read back from storage."""
-    parsed = samples_from_csv(lines)
-    # Persisting the parse once lets both writes share it; the folder is the
-    # job's own and a lost executor recomputes its partitions from lineage.
-    staged = f"{location}/parsed"
-    parsed.write.mode("overwrite").parquet(staged)
-    parsed = spark.read.parquet(staged)
-    parsed.where("valid").write.mode("overwrite").parquet(f"{location}/samples")
-    parsed.where("NOT valid").select("run_id", "line_no").write.mode("overwrite").parquet(
-        f"{location}/quarantine"
+    """Write valid samples to ``<location>/table=samples`` and invalid lines to
+    ``<location>/table=quarantine`` in one pass; return both as read back.
+
+    The parse runs once: the output is split by a partition column, so both
+    tables come from the same write and are committed together.
+    """
+    parsed = samples_from_csv(lines).withColumn(
+        "table", F.when(F.col("valid"), F.lit("samples")).otherwise(F.lit("quarantine"))
     )
-    return spark.read.parquet(f"{location}/samples"), spark.read.parquet(f"{location}/quarantine")
+    parsed.write.mode("overwrite").partitionBy("table").parquet(location)
+    samples = _read_part(spark, location, "samples", parsed.schema)
+    quarantine = _read_part(spark, location, "quarantine", parsed.schema).select("run_id", "line_no")
+    return samples.select(*SAMPLE_COLUMNS), quarantine
+
+
+def _read_part(spark: SparkSession, location: str, table: str, schema) -> DataFrame:
+    cols = [f for f in schema.fields if f.name != "table"]
+    try:
+        return spark.read.parquet(f"{location}/table={table}")
+    except AnalysisException:
+        from pyspark.sql import types as T
+
+        return spark.createDataFrame([], T.StructType(cols))
 
 
 # ---------------------------------------------------------------- jobs
