@@ -86,6 +86,18 @@ def recent_rows(orders, invoices, as_of=DEFAULT_AS_OF, lookback=DEFAULT_LOOKBACK
     )
 
 
+def date_order_anomalies(orders: DataFrame, as_of: str | datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Order rows whose dates cannot be right: updated before created, or
+    created or updated after the audit time.  One row per row and issue."""
+    at = ntz(as_of)
+    issues = F.array_compact(F.array(
+        F.when(F.col("updated_date") < F.col("created_date"), F.lit("updated_before_created")),
+        F.when(F.col("created_date") > at, F.lit("created_after_as_of")),
+        F.when(F.col("updated_date") > at, F.lit("updated_after_as_of")),
+    ))
+    return orders.select("id", "created_date", "updated_date", F.explode(issues).alias("issue"))
+
+
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table with its row count and a readable label; empty tables give 0."""
     parts = [
@@ -140,6 +152,10 @@ def table_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def date_order_anomalies_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return date_order_anomalies(_t(spark, data_dir, "shop_orders"), as_of)
+
+
 def customer_order_lookup_job(spark: SparkSession, data_dir: str, customer: int = 1000) -> DataFrame:
     orders = _t(spark, data_dir, "shop_orders")
     return lookup(orders, "customer_id", customer, orders.columns)
@@ -233,3 +249,14 @@ CUSTOMER_BY_EMAIL_LOOKUP_SQL = (
 )
 
 ORDER_STATUS_LOOKUP_SQL = "SELECT id, order_status FROM shop_orders WHERE id = 1001"
+
+DATE_ORDER_ANOMALIES_SQL = """
+SELECT id, created_date, updated_date, 'updated_before_created' AS issue FROM shop_orders
+WHERE updated_date < created_date
+UNION ALL
+SELECT id, created_date, updated_date, 'created_after_as_of' FROM shop_orders
+WHERE created_date > TIMESTAMP '2026-03-30 00:00:00'
+UNION ALL
+SELECT id, created_date, updated_date, 'updated_after_as_of' FROM shop_orders
+WHERE updated_date > TIMESTAMP '2026-03-30 00:00:00'
+"""

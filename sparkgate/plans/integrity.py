@@ -142,6 +142,33 @@ def violation_summaries(
     return reduce(DataFrame.unionByName, checks)
 
 
+def normalized_key_collisions(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
+    """Values of unique columns that differ only by case or surrounding spaces.
+
+    The unique rule compares exactly, so 'INV-7' and 'inv-7 ' both pass it
+    while naming the same thing.  Per table and column: each normalised
+    value (trimmed, lower case) written in more than one way, with how many
+    spellings and rows it has.  One aggregate per table over all its columns.
+    """
+    parts = []
+    for table, (df, columns) in tables.items():
+        pairs = F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw")) for c in columns
+        ]))
+        stacked = df.select(pairs.alias("_p")).select("_p.*").where(F.col("raw").isNotNull())
+        parts.append(
+            stacked.groupBy("column_name", F.lower(F.trim("raw")).alias("normalized_value"))
+            .agg(
+                F.count_distinct("raw").cast("bigint").alias("spellings"),
+                F.count(F.lit(1)).cast("bigint").alias("row_count"),
+            )
+            .where(F.col("spellings") > 1)
+            .select(F.lit(table).alias("table_name"), "column_name", "normalized_value", "spellings",
+                    "row_count")
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -204,6 +231,13 @@ def order_status_distribution_job(spark: SparkSession, data_dir: str) -> DataFra
     return order_status_distribution(_t(spark, data_dir, "shop_orders"))
 
 
+def normalized_key_collisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalized_key_collisions({
+        "shop_customers": (_t(spark, data_dir, "shop_customers"), ["email"]),
+        "shop_invoices": (_t(spark, data_dir, "shop_invoices"), ["invoice_number"]),
+    })
+
+
 def violation_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return violation_summaries(
         _t(spark, data_dir, "shop_orders"),
@@ -299,3 +333,13 @@ SELECT order_status, CAST(count(*) AS BIGINT) AS row_count,
        NOT coalesce({_INVALID}, false) AS is_valid
 FROM shop_orders GROUP BY order_status
 """
+
+NORMALIZED_KEY_COLLISIONS_SQL = """
+SELECT 'shop_customers' AS table_name, 'email' AS column_name, lower(trim(email)) AS normalized_value,
+  CAST(count(DISTINCT email) AS BIGINT) AS spellings, CAST(count(*) AS BIGINT) AS row_count
+FROM shop_customers WHERE email IS NOT NULL GROUP BY lower(trim(email)) HAVING count(DISTINCT email) > 1
+UNION ALL
+SELECT 'shop_invoices', 'invoice_number', lower(trim(invoice_number)), count(DISTINCT invoice_number), count(*)
+FROM shop_invoices WHERE invoice_number IS NOT NULL
+GROUP BY lower(trim(invoice_number)) HAVING count(DISTINCT invoice_number) > 1
+"""
