@@ -40,8 +40,20 @@ def id_bucket(id_col: Column, buckets: int) -> Column:
     return F.pmod(F.hash(id_col.cast("bigint")), F.lit(buckets))
 
 
+def default_buckets(spark: SparkSession) -> int:
+    """Bucket count for a new layout: the session's shuffle partitions, so
+    bucket files grow with the cluster rather than with the table."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def table_buckets(spark: SparkSession, table: str) -> int:
+    """The bucket count a laid-out table was written with, from the catalog."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Num Buckets").collect()
+    return int(rows[0].data_type)
+
+
 def write_lookup_layout(
-    orders: DataFrame, table: str, path: str, buckets: int = 16
+    orders: DataFrame, table: str, path: str, buckets: int | None = None
 ) -> None:
     """Store orders as a named table laid out for the gate's three access paths.
 
@@ -52,6 +64,7 @@ def write_lookup_layout(
     * ``sortBy(customer_id)``: a customer lookup skips row groups by their
       customer_id statistics.
     """
+    buckets = buckets or default_buckets(orders.sparkSession)
     tasks = orders.sparkSession.sparkContext.defaultParallelism
     (
         orders.withColumn("status_key", status_key(F.col("order_status")))
@@ -77,8 +90,9 @@ def lookup_by_status(spark: SparkSession, table: str, status: str) -> DataFrame:
     )
 
 
-def lookup_by_id(spark: SparkSession, table: str, order_id: int, buckets: int = 16) -> DataFrame:
+def lookup_by_id(spark: SparkSession, table: str, order_id: int) -> DataFrame:
     """Rows of one order id: only the id's bucket folders are read."""
+    buckets = table_buckets(spark, table)
     return (
         spark.table(table)
         .where((F.col("id_bucket") == id_bucket(F.lit(order_id), buckets)) & (F.col("id") == order_id))

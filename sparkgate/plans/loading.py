@@ -66,7 +66,16 @@ def ingest_decisions(batches: DataFrame, existing_ids: DataFrame) -> DataFrame:
         .groupBy("batch_id", "id")
         .agg((F.count(F.lit(1)) > 1).alias("_repeated"))
     )
-    stored = existing_ids.select(F.col("id").alias("_sid")).distinct().withColumn("_stored", F.lit(True))
+    # Only stored ids that occur in the batch matter: semi-join the (large)
+    # stored ids to the batch's distinct ids, which AQE broadcasts when small,
+    # instead of shuffling every stored id.
+    batch_ids = rows.where(F.col("id").isNotNull()).select(F.col("id").alias("_sid")).distinct()
+    stored = (
+        existing_ids.join(batch_ids, existing_ids["id"] == batch_ids["_sid"], "left_semi")
+        .select(F.col("id").alias("_sid"))
+        .distinct()
+        .withColumn("_stored", F.lit(True))
+    )
     judged = (
         rows.join(repeated, ["batch_id", "id"], "left")
         .join(stored, F.col("id") == F.col("_sid"), "left")
@@ -216,13 +225,15 @@ def current_order_state(orders: DataFrame) -> DataFrame:
     return latest_per_key(orders, ["id"], ordering).select(*ORDERS.columns)
 
 
-def write_current_state(spark: SparkSession, orders: DataFrame, path: str, buckets: int = 8) -> DataFrame:
+def write_current_state(spark: SparkSession, orders: DataFrame, path: str) -> DataFrame:
     """Replace the stored current state at ``path`` and read it back.
 
-    The result is clustered by id so each output file holds a slice of the
-    key space, which keeps id lookups and joins on id to few files.
+    The result is range-partitioned and sorted by id, so each output file
+    holds one slice of the key space and an id lookup reads one file's row
+    groups.  The number of slices follows the session's shuffle partitions
+    (AQE merges slices that come out small).
     """
-    current_order_state(orders).repartitionByRange(buckets, "id").sortWithinPartitions("id").write.mode(
+    current_order_state(orders).repartitionByRange("id").sortWithinPartitions("id").write.mode(
         "overwrite"
     ).parquet(path)
     return spark.read.parquet(path)

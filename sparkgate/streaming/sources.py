@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,13 @@ def stream_table(
     filter, because the file source needs a folder to list.
     """
     path = table_path(data_dir, name)
-    static = spark.read.parquet(path)
-    reader = spark.readStream.schema(static.schema)
+    # The schema comes from the Parquet footers; no file list reaches the driver.
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = static.inputFiles()
-    single_file = len(files) == 1 and files[0].rstrip("/").endswith(path.split("://")[-1].rstrip("/"))
+    # Tables on shared storage are folders; only a local table may be one file.
+    local = path[len("file:"):] if path.startswith("file:") else path
+    single_file = "://" not in local and os.path.isfile(local)
     if single_file:
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
     return reader.parquet(path)
@@ -47,7 +49,7 @@ def epoch_writer(
     return write
 
 
-def run_available(query_builder, checkpoint: str, trigger_once: bool = True):
+def run_available(query_builder, checkpoint: str):
     """Start a query that processes everything available, then wait for it."""
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()

@@ -33,7 +33,7 @@ def test_lookup_layout_prunes_partitions_and_buckets(spark, sf001):
     assert "PartitionFilters: [isnotnull(status_key" in plan
     assert by_status.count() == orders.where(F.col("order_status") == "PROCESSING").count()
     any_id = orders.first().id
-    by_id = layout.lookup_by_id(spark, "orders_lookup_test", any_id, buckets=4)
+    by_id = layout.lookup_by_id(spark, "orders_lookup_test", any_id)
     assert by_id.count() == orders.where(F.col("id") == any_id).count()
     everything = spark.table("orders_lookup_test")
     assert _files_read(by_id) * 4 <= _files_read(everything) + 4
