@@ -97,34 +97,74 @@ def ingest_decisions(batches: DataFrame, existing_ids: DataFrame) -> DataFrame:
     return tagged.withColumn("accepted", F.size("reasons") == 0)
 
 
-def accepted_orders(decisions: DataFrame) -> DataFrame:
-    """Accepted batch rows as order rows: total rounded half up, both dates the load time."""
-    return decisions.where("accepted").select(
-        "id", "customer_id", "order_status", F.col("_amount").alias("total"),
-        F.col("loaded_at").alias("created_date"), F.col("loaded_at").alias("updated_date"),
-    )
+QUARANTINE_COLUMNS = [
+    "batch_id", "line_no", "loaded_at", "id", "customer_id", "order_status", "total", "reasons",
+]
 
 
 def ingest_batches(
     spark: SparkSession, batches: DataFrame, base_orders: DataFrame, location: str
 ) -> DataFrame:
-    """Validate ``batches`` against the base orders plus everything appended at
-    ``location`` before; append accepted rows to ``<location>/orders`` and
-    quarantine the rest at ``<location>/quarantine``.  Returns the decisions.
-
-    Re-running with the same batches appends nothing: their ids now exist.
+    """Validate ``batches`` against the base orders plus every order accepted at
+    ``location`` before, and store this run's outcome.  Returns the decisions.
+
+    One write per run (``<location>/runs/run=<id>``) holds both tables, split
+    by a ``table`` partition: ``orders`` for accepted rows (total rounded half
+    up, both dates the load time) and ``quarantine`` for the rest with their
+    reasons.  A single commit therefore never leaves accepted rows without
+    their quarantined siblings, and re-running the same batches appends
+    nothing because their ids now exist.
     """
-    appended = _read_or_empty(spark, f"{location}/orders", ORDERS.schema)
-    existing = base_orders.select("id").unionByName(appended.select("id"))
-    decisions = ingest_decisions(batches, existing)
-    staged = f"{location}/decisions/{uuid.uuid4().hex}"
-    decisions.write.parquet(staged)
-    decided = spark.read.parquet(staged)
-    conform(accepted_orders(decided), ORDERS).write.mode("append").parquet(f"{location}/orders")
-    decided.where("NOT accepted").select(
-        "batch_id", "line_no", "loaded_at", "id", "customer_id", "order_status", "total", "reasons"
-    ).write.mode("append").parquet(f"{location}/quarantine")
-    return decided.select(*DECISION_COLUMNS)
+    existing = base_orders.select("id").unionByName(appended_orders(spark, location).select("id"))
+    staged = f"{location}/runs/run={uuid.uuid4().hex}"
+    ingest_output(ingest_decisions(batches, existing)).write.partitionBy("table").parquet(staged)
+    return spark.read.parquet(staged).select(*DECISION_COLUMNS)
+
+
+def ingest_output(decisions: DataFrame) -> DataFrame:
+    """Decision rows as stored: batch columns, reasons, the rounded amount and
+    the ``table`` (orders or quarantine) each row belongs to."""
+    return decisions.select(
+        *QUARANTINE_COLUMNS, "accepted",
+        F.col("_amount").alias("amount"),
+        F.when(F.col("accepted"), F.lit("orders")).otherwise(F.lit("quarantine")).alias("table"),
+    )
+
+
+def _runs(spark: SparkSession, location: str) -> DataFrame | None:
+    try:
+        return spark.read.option("basePath", f"{location}/runs").parquet(f"{location}/runs")
+    except AnalysisException:
+        return None
+
+
+def appended_orders(spark: SparkSession, location: str, before_run: int | None = None) -> DataFrame:
+    """Orders accepted by the ingest runs at ``location`` (only runs numbered
+    below ``before_run`` when given), as order rows."""
+    runs = _runs(spark, location)
+    if runs is None:
+        return spark.createDataFrame([], ORDERS.schema)
+    if before_run is not None:
+        runs = runs.where(F.col("run").cast("bigint") < before_run)
+    accepted = runs.where(F.col("table") == "orders").select(
+        "id", "customer_id", "order_status", F.col("amount").alias("total"),
+        F.col("loaded_at").alias("created_date"), F.col("loaded_at").alias("updated_date"),
+    )
+    return conform(accepted, ORDERS)
+
+
+def quarantined_rows(spark: SparkSession, location: str) -> DataFrame:
+    """Rows rejected by all ingest runs at ``location``, with their reasons."""
+    runs = _runs(spark, location)
+    if runs is None:
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+    return runs.where(F.col("table") == "quarantine").select(*QUARANTINE_COLUMNS)
+
+
+QUARANTINE_SCHEMA = (
+    "batch_id bigint, line_no int, loaded_at timestamp_ntz, id bigint, customer_id bigint, "
+    "order_status string, total string, reasons array<string>"
+)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -2,10 +2,10 @@
 
 Order batches: every micro-batch is judged by the same rules as the batch
 ingest, against the stored orders plus the orders accepted by earlier
-micro-batches.  Each epoch writes its decisions, accepted orders and
-quarantined rows to folders named by the epoch, overwriting them on replay,
-and reads only earlier epochs' orders, so a replayed epoch sees exactly what
-its first attempt saw: exactly-once output across stops and restarts.
+micro-batches.  Each epoch writes its accepted and quarantined rows in one
+write to a folder named by the epoch, overwriting it on replay, and reads
+only earlier epochs' orders, so a replayed epoch sees exactly what its first
+attempt saw: exactly-once output across stops and restarts.
 
 Host alerts are stateless: each reading is judged on arrival (late readings
 included) and written by the exactly-once file sink.
@@ -13,43 +13,29 @@ included) and written by the exactly-once file sink.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkgate.functions.hosts import disk_pct, mem_pct
 from sparkgate.plans.hosts import DISK_LIMIT, MEMORY_LIMIT
-from sparkgate.plans.loading import DECISION_COLUMNS, accepted_orders, ingest_decisions
+from sparkgate.plans.loading import DECISION_COLUMNS, appended_orders, ingest_decisions, ingest_output
 from sparkgate.session import new_location
-from sparkgate.sources.tables import ORDERS, conform, read_table
+from sparkgate.sources.tables import read_table
 from sparkgate.streaming.sources import run_available, stream_table
 
-QUARANTINE_COLUMNS = [
-    "batch_id", "line_no", "loaded_at", "id", "customer_id", "order_status", "total", "reasons",
-]
-
-
-def _earlier_orders(spark: SparkSession, location: str, epoch_id: int) -> DataFrame:
-    try:
-        appended = spark.read.parquet(f"{location}/orders")
-    except AnalysisException:
-        return spark.createDataFrame([], ORDERS.schema).select("id")
-    return appended.where(F.col("epoch") < epoch_id).select("id")
-
 
 def order_batch_writer(spark: SparkSession, base_orders: DataFrame, location: str):
-    """The ``foreachBatch`` function of the streaming ingest."""
+    """The ``foreachBatch`` function of the streaming ingest.
+
+    Epoch ``n`` is stored as ingest run ``n`` (same layout as the batch
+    ingest) and sees only the orders accepted by runs before ``n``.
+    """
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        existing = base_orders.select("id").unionByName(_earlier_orders(spark, location, epoch_id))
-        folder = f"epoch={epoch_id}"
-        ingest_decisions(batch, existing).write.mode("overwrite").parquet(f"{location}/decisions/{folder}")
-        decided = spark.read.parquet(f"{location}/decisions/{folder}")
-        conform(accepted_orders(decided), ORDERS).write.mode("overwrite").parquet(
-            f"{location}/orders/{folder}"
-        )
-        decided.where("NOT accepted").select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
-            f"{location}/quarantine/{folder}"
+        earlier = appended_orders(spark, location, before_run=epoch_id).select("id")
+        existing = base_orders.select("id").unionByName(earlier)
+        ingest_output(ingest_decisions(batch, existing)).write.mode("overwrite").partitionBy("table").parquet(
+            f"{location}/runs/run={epoch_id}"
         )
 
     return process
@@ -61,7 +47,9 @@ def start_order_ingest(spark: SparkSession, batches: DataFrame, base_orders: Dat
 
 
 def read_decisions(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.parquet(f"{location}/decisions").select(*DECISION_COLUMNS)
+    return spark.read.option("basePath", f"{location}/runs").parquet(f"{location}/runs").select(
+        *DECISION_COLUMNS
+    )
 
 
 # ------------------------------------------------------------ host alerts

@@ -87,12 +87,13 @@ def test_ingest_rerun_appends_nothing_and_splits_input(spark, sf001):
     location = new_location(spark, "ingest-test")
     first = loading.ingest_batches(spark, batches, base, location)
     accepted = first.where("accepted").count()
-    appended = spark.read.parquet(f"{location}/orders").count()
-    quarantined = spark.read.parquet(f"{location}/quarantine").count()
+    appended = loading.appended_orders(spark, location).count()
+    quarantined = loading.quarantined_rows(spark, location).count()
     assert appended == accepted and accepted + quarantined == batches.count()
     second = loading.ingest_batches(spark, batches, base, location)
     assert second.where("accepted").count() == 0
-    assert spark.read.parquet(f"{location}/orders").count() == appended
+    assert loading.appended_orders(spark, location).count() == appended
+    assert loading.quarantined_rows(spark, location).count() == quarantined + batches.count()
 
 
 def test_invoice_issuance_is_repeat_safe(spark, sf001):
