@@ -207,12 +207,19 @@ def route_contract_check(
 # ------------------------------------------------------------ simple checks
 
 
-def status_code_check(exchanges: DataFrame) -> DataFrame:
-    """Requests without a successful status: none, below 100, or 400 and above."""
+def status_code_check(exchanges: DataFrame, expected: int | None = None) -> DataFrame:
+    """Requests without the status they should get.
+
+    With ``expected`` given, every request whose status differs from it (a
+    missing status differs too); without, every request whose status is
+    missing, below 100, or 400 and above.
+    """
     sc = F.col("status_code")
-    return exchange_parse(exchanges).where(sc.isNull() | (sc < 100) | (sc >= 400)).select(
-        "request_id", "run_id", "status_code"
-    )
+    if expected is None:
+        bad = sc.isNull() | (sc < 100) | (sc >= 400)
+    else:
+        bad = ~sc.eqNullSafe(F.lit(expected))
+    return exchange_parse(exchanges).where(bad).select("request_id", "run_id", "status_code")
 
 
 def post_latency_budget(

@@ -62,7 +62,8 @@ def write_lookup_layout(
       lookup reads one folder per status whatever the session's bucketed-scan
       setting, and joins on id can use the buckets without a shuffle;
     * ``sortBy(customer_id)``: a customer lookup skips row groups by their
-      customer_id statistics.
+      customer_id statistics;
+    * Parquet bloom filters on id and customer_id for equality lookups.
     """
     buckets = buckets or default_buckets(orders.sparkSession)
     tasks = orders.sparkSession.sparkContext.defaultParallelism
@@ -74,6 +75,10 @@ def write_lookup_layout(
         .repartition(tasks, "status_key", "id_bucket")
         .write.mode("overwrite")
         .option("path", path)
+        # Bloom filters let an equality lookup skip row groups whose min/max
+        # range holds the value but whose rows do not.
+        .option("parquet.bloom.filter.enabled#id", "true")
+        .option("parquet.bloom.filter.enabled#customer_id", "true")
         .partitionBy("status_key", "id_bucket")
         .bucketBy(buckets, "id")
         .sortBy("customer_id")
