@@ -371,7 +371,7 @@ def validation_suite_job(
                             run_id, order_id, as_of)
     location = new_location(spark, "validation_suite")
     write_results(rows, location)
-    return read_results(spark, location).where(F.col("run_id") == run_id)
+    return read_results(spark, location, run_id=run_id)
 
 
 def check_results_store_job(spark: SparkSession, data_dir: str) -> DataFrame:

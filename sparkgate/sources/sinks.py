@@ -1,14 +1,16 @@
 """Writes: check results by run, appends with column defaults, lookup layouts.
 
-Every write goes to a path or table the caller names.  Results are
-partitioned by run and written with dynamic partition overwrite, so
-re-running one gate run replaces exactly that run's folder and nothing else;
-a failed task's partial files are discarded by Spark's commit protocol.
+Every write goes to a path or table the caller names.  Results are stored
+in a fixed number of run-bucket folders and written with dynamic partition
+overwrite, so re-running one gate run replaces exactly that run's rows and
+nothing else; a failed task's partial files are discarded by Spark's commit
+protocol.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,31 +26,69 @@ CHECK_RESULTS_SCHEMA = T.StructType(
 )
 
 
-def write_results(results: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Store check results by run; a run already stored is replaced, others stay.
+# Results are stored in this many run-bucket folders, whatever the number of runs.
+RESULT_BUCKETS = 64
 
-    Rows are clustered by ``run_id`` before the write so each run folder
-    gets one file, keeping the file count proportional to the runs.  The
-    cluster's parallelism fixes the number of writing tasks, so AQE cannot
-    coalesce a small result into one task that writes every folder in turn.
+
+def run_bucket(run_id: Column, buckets: int = RESULT_BUCKETS) -> Column:
+    return F.pmod(F.hash(run_id.cast("bigint")), F.lit(buckets))
+
+
+def _stored(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
+    schema = T.StructType(CHECK_RESULTS_SCHEMA.fields + [T.StructField("run_bucket", T.IntegerType())])
+    try:
+        return spark.read.schema(schema).format(fmt).load(path)
+    except AnalysisException:
+        return None
+
+
+def write_results(
+    results: DataFrame, path: str, fmt: str = "parquet", buckets: int = RESULT_BUCKETS
+) -> None:
+    """Store check results by run: the runs in ``results`` replace their stored
+    rows, every other run stays as it was.
+
+    Runs are grouped into ``buckets`` folders (a hash of the run id), so the
+    folder count stays fixed however many runs accumulate.  A write rereads
+    only the buckets its runs fall in, drops those runs' old rows, and
+    replaces the buckets with dynamic partition overwrite: old files go only
+    when the job commits, so a failed write leaves the store unchanged.
     """
+    spark = results.sparkSession
     cols = [f.name for f in CHECK_RESULTS_SCHEMA.fields]
-    tasks = results.sparkSession.sparkContext.defaultParallelism
+    new = results.select(*cols).withColumn("run_bucket", run_bucket(F.col("run_id"), buckets))
+    stored = _stored(spark, path, fmt)
+    if stored is not None:
+        touched = new.select("run_id", "run_bucket").distinct()
+        kept = stored.join(touched.select("run_bucket").distinct(), "run_bucket", "left_semi").join(
+            touched.select("run_id"), "run_id", "left_anti"
+        )
+        new = kept.select(*cols, "run_bucket").unionByName(new)
+    tasks = spark.sparkContext.defaultParallelism
     (
-        results.select(*cols)
-        .repartition(tasks, "run_id")
+        new.repartition(tasks, "run_bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
+        .partitionBy("run_bucket")
         .format(fmt)
         .save(path)
     )
 
 
-def read_results(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Stored results with their declared types (the run id comes from the folder name)."""
-    cols = [f.name for f in CHECK_RESULTS_SCHEMA.fields]
-    return spark.read.schema(CHECK_RESULTS_SCHEMA).format(fmt).load(path).select(*cols)
+def read_results(
+    spark: SparkSession, path: str, fmt: str = "parquet", run_id: int | None = None,
+    buckets: int = RESULT_BUCKETS,
+) -> DataFrame:
+    """Stored results with their declared types; with ``run_id``, only that run
+    (one bucket folder is read)."""
+    stored = _stored(spark, path, fmt)
+    if stored is None:
+        return spark.createDataFrame([], CHECK_RESULTS_SCHEMA)
+    if run_id is not None:
+        stored = stored.where(
+            (F.col("run_bucket") == run_bucket(F.lit(run_id), buckets)) & (F.col("run_id") == run_id)
+        )
+    return stored.select(*[f.name for f in CHECK_RESULTS_SCHEMA.fields])
 
 
 def append_rows(
