@@ -297,7 +297,7 @@ def health_endpoint_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return health_endpoint_check(_ex(spark, data_dir))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------- the same results in SQL (checked against DuckDB in tests)
 
 _PARSED = r"""
 WITH parsed AS (

@@ -188,7 +188,7 @@ def order_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview(_t(spark, data_dir, "shop_orders"))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------- the same results in SQL (checked against DuckDB in tests)
 
 ACTIVITY_AUDIT_SQL = """
 SELECT 'ORDERS' AS table_name,

@@ -177,7 +177,7 @@ def daily_consistency_trend_job(spark: SparkSession, data_dir: str) -> DataFrame
     return daily_consistency_trend(*_shop(spark, data_dir))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------- the same results in SQL (checked against DuckDB in tests)
 
 COMPLETED_WITHOUT_INVOICE_SQL = """
 SELECT id AS order_id FROM shop_orders WHERE order_status = 'COMPLETED'

@@ -387,7 +387,7 @@ def custom_stage_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return gate_decision(stage_status(combined))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------- the same results in SQL (checked against DuckDB in tests)
 
 _STATUS_CTE = """
 WITH norm AS (

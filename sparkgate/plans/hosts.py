@@ -124,7 +124,7 @@ def infra_health_stage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------- the same results in SQL (checked against DuckDB in tests)
 
 _DISK = r"""
 CASE WHEN regexp_full_match(regexp_replace(trim(disk_use), '%$', ''), '\s*[+-]?[0-9]+\s*')

@@ -246,7 +246,7 @@ def violation_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------- the same results in SQL (checked against DuckDB in tests)
 
 _INVALID = (
     "order_status IS NOT NULL AND order_status <> '' AND order_status NOT IN "

@@ -238,7 +238,7 @@ def parameterized_sql_check_job(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------- the same results in SQL (checked against DuckDB in tests)
 
 ORDERS_LOOKUP_LAYOUT_SQL = (
     "SELECT id, customer_id, order_status, total, created_date, updated_date FROM shop_orders"

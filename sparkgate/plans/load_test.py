@@ -371,7 +371,7 @@ def response_time_distribution_job(spark: SparkSession, data_dir: str) -> DataFr
     return response_time_distribution(_samples(spark, data_dir))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------- the same results in SQL (checked against DuckDB in tests)
 
 _SUMMARY_CTE = """
 WITH s AS (

@@ -312,7 +312,7 @@ def current_order_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_current_state(spark, read_table(spark, data_dir, "shop_orders"), location)
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------- the same results in SQL (checked against DuckDB in tests)
 
 INVOICE_ISSUANCE_SQL = """
 WITH missing AS (

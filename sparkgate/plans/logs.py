@@ -191,7 +191,7 @@ def expected_status_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return expected_status_check(_log(spark, data_dir), read_table(spark, data_dir, "shop_orders"))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------- the same results in SQL (checked against DuckDB in tests)
 
 _PARSED = r"""
 WITH parsed AS (

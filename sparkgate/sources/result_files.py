@@ -236,7 +236,7 @@ def samples_csv_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples.select(*SAMPLE_COLUMNS).unionByName(invalid)
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------- the same results in SQL (checked against DuckDB in tests)
 
 SUMMARY_LINE_PARSE_SQL = r"""
 WITH p AS (

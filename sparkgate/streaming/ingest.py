@@ -99,7 +99,7 @@ def stream_host_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_alerts(spark, location)
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------- the same results in SQL (checked against DuckDB in tests)
 
 _DISK = r"""
 CASE WHEN regexp_full_match(regexp_replace(trim(disk_use), '%$', ''), '\s*[+-]?[0-9]+\s*')

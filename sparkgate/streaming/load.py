@@ -172,7 +172,7 @@ def stream_sample_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_samples_table(spark, location)
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------- the same results in SQL (checked against DuckDB in tests)
 
 STREAM_LOAD_SUMMARY_SQL = load_test.LOAD_RUN_SUMMARY_SQL
 

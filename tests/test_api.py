@@ -134,6 +134,7 @@ def test_routes_inline_and_join_agree(spark, sf001):
 
 
 def test_route_contract_examples(spark):
+    # Routes and exchanges below are made up for the test.
     routes = spark.createDataFrame(
         [("/api/status", None, 200), ("/api/order", "POST", 201), ("/api/order", None, 405),
          ("/", None, 404)],

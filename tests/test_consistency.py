@@ -48,6 +48,7 @@ def test_set_difference_versus_anti_join(spark):
 
 
 def test_reconciliation_classes(spark):
+    # Orders and invoices below are made up for the test.
     orders = _orders(spark, [
         (1, 1, "COMPLETED", "10.00"),   # OK
         (2, 1, "COMPLETED", "10.00"),   # MISSING

@@ -1,4 +1,7 @@
-"""Edge rows: limits, nulls, duplicates, empty tables and odd text values."""
+"""Edge rows: limits, nulls, duplicates, empty tables and odd text values.
+
+Every row in this file is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -15,6 +15,7 @@ from sparkgate.sources.tables import read_table
 
 
 def _results(spark, rows):
+    """Check-result rows made up for the tests."""
     return spark.createDataFrame(
         [(r, s, "c", st, None, None) for r, s, st in rows], CHECK_RESULTS_SCHEMA
     )

@@ -121,6 +121,7 @@ def test_purge_writes_consistent_tables(spark, sf001):
 
 
 def test_current_state_prefers_latest_and_nulls_lowest(spark):
+    # Order versions below are made up for the test.
     from datetime import datetime
     from decimal import Decimal as D
 
