@@ -132,24 +132,29 @@ SAMPLE_COLUMNS = [
 
 
 def start_sample_ingest(samples: DataFrame, location: str) -> None:
-    """Copy arriving samples into ``<location>/samples`` with a typed ``ts``;
-    rows without run_id or label go to ``<location>/quarantine``."""
-    typed = samples.withColumn("ts", F.timestamp_millis("time_stamp"))
+    """Copy arriving samples with a typed ``ts``; rows without run_id or label
+    are quarantined.  Each micro-batch is one write to ``<location>/rows/
+    epoch=<id>``, split into ``table=samples`` and ``table=quarantine``, so
+    the batch is read once and a replay overwrites its own folder."""
     valid = F.col("run_id").isNotNull() & F.col("label").isNotNull()
-    writer = typed.writeStream.foreachBatch(
-        epoch_writer(
-            {
-                "samples": lambda b, e: b.where(valid).select(*SAMPLE_COLUMNS),
-                "quarantine": lambda b, e: b.where(~valid),
-            },
-            location,
-        )
+    typed = samples.withColumn("ts", F.timestamp_millis("time_stamp")).withColumn(
+        "table", F.when(valid, F.lit("samples")).otherwise(F.lit("quarantine"))
     )
-    run_available(writer, f"{location}/_checkpoint")
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch.write.mode("overwrite").partitionBy("table").parquet(f"{location}/rows/epoch={epoch_id}")
+
+    run_available(typed.writeStream.foreachBatch(write), f"{location}/_checkpoint")
 
 
 def read_samples_table(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.parquet(f"{location}/samples").select(*SAMPLE_COLUMNS)
+    rows = spark.read.option("basePath", f"{location}/rows").parquet(f"{location}/rows")
+    return rows.where(F.col("table") == "samples").select(*SAMPLE_COLUMNS)
+
+
+def read_sample_quarantine(spark: SparkSession, location: str) -> DataFrame:
+    rows = spark.read.option("basePath", f"{location}/rows").parquet(f"{location}/rows")
+    return rows.where(F.col("table") == "quarantine").drop("table", "epoch")
 
 
 # ---------------------------------------------------------------- jobs
