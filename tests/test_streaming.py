@@ -116,3 +116,34 @@ def test_window_sla_matches_batch_windows(spark, sf001):
     assert got.count() > 0
     assert joined.where(F.col("n").isNull() | (F.col("n") != F.col("samples"))).count() == 0
     assert {r.status for r in got.select("status").distinct().collect()} <= {"PASS", "FAIL"}
+
+
+def test_window_sla_drops_samples_behind_the_watermark(spark):
+    # Samples made up for the test: run 1 at minute 0 and minute 30, then a
+    # late sample for minute 0 that arrives after the watermark passed it.
+    from datetime import datetime, timezone
+
+    import pyarrow as pa
+
+    base = int(datetime(2026, 3, 1, tzinfo=timezone.utc).timestamp() * 1000)
+    schema = pa.schema([("run_id", pa.int64()), ("time_stamp", pa.int64()), ("elapsed", pa.int64()),
+                        ("success", pa.bool_())])
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    location = new_location(spark, "stream-late-test")
+
+    def put(i, rows):
+        path = os.path.join(src, f"part-{i}.parquet")
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+
+    put(0, [{"run_id": 1, "time_stamp": base + 1000, "elapsed": 10, "success": True},
+            {"run_id": 1, "time_stamp": base + 30 * 60000, "elapsed": 20, "success": False}])
+    stream = lambda: spark.readStream.schema(
+        "run_id bigint, time_stamp bigint, elapsed bigint, success boolean").parquet(src)
+    load.start_window_sla(stream(), location)
+    put(1, [{"run_id": 1, "time_stamp": base + 2000, "elapsed": 30, "success": True}])
+    load.start_window_sla(stream(), location)
+    got = {r.window_start.minute: (r.samples, r.errors) for r in load.read_window_sla(spark, location).collect()}
+    # Minute 0 was emitted once with its first sample; the late one was dropped.
+    # Minute 30 is still within the watermark and not yet emitted.
+    assert got == {0: (1, 0)}
