@@ -305,24 +305,24 @@ def unknown_status_rows(stored: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def _checks(spark, data_dir):
+def _gate_checks(spark, data_dir):
     return read_table(spark, data_dir, "gate_checks")
 
 
 def stage_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage_status(_checks(spark, data_dir))
+    return stage_status(_gate_checks(spark, data_dir))
 
 
 def gate_decision_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gate_decision(stage_status(_checks(spark, data_dir)))
+    return gate_decision(stage_status(_gate_checks(spark, data_dir)))
 
 
 def gate_report_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gate_report_text(stage_status(_checks(spark, data_dir)))
+    return gate_report_text(stage_status(_gate_checks(spark, data_dir)))
 
 
 def stage_failure_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage_failure_rates(stage_status(_checks(spark, data_dir)))
+    return stage_failure_rates(stage_status(_gate_checks(spark, data_dir)))
 
 
 def api_integrity_stage_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,11 +350,11 @@ def release_gate_verdict_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_health_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_health_dashboard(read_table(spark, data_dir, "load_samples"), _checks(spark, data_dir))
+    return run_health_dashboard(read_table(spark, data_dir, "load_samples"), _gate_checks(spark, data_dir))
 
 
 def failure_diagnosis_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    status = stage_status(_checks(spark, data_dir))
+    status = stage_status(_gate_checks(spark, data_dir))
     failed = status.where((F.col("stage") == "D") & (F.col("status") == "FAIL")).select("run_id")
     return hosts.failure_diagnosis(
         failed, read_table(spark, data_dir, "run_log"), read_table(spark, data_dir, "host_metrics")
@@ -377,13 +377,13 @@ def validation_suite_job(
 def check_results_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every run's results, then read the store back."""
     location = new_location(spark, "check_results")
-    write_results(_checks(spark, data_dir), location)
+    write_results(_gate_checks(spark, data_dir), location)
     return read_results(spark, location)
 
 
 def custom_stage_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict with a user's stage E added: stored results with an unknown status fail it."""
-    combined = with_custom_stage(_checks(spark, data_dir), unknown_status_rows, "E", "known_status")
+    combined = with_custom_stage(_gate_checks(spark, data_dir), unknown_status_rows, "E", "known_status")
     return gate_decision(stage_status(combined))
 
 

@@ -49,7 +49,7 @@ def ingest_decisions(batches: DataFrame, existing_ids: DataFrame) -> DataFrame:
     every later row of that id is a key clash.  That is a per-id ``min``
     aggregate, so batches need not be processed one after another.
     """
-    blank, amount, fits = money_text(F.col("total"))
+    _, amount, fits = money_text(F.col("total"))
     rows = batches.select(
         "batch_id", "line_no", "loaded_at", "id", "customer_id", "order_status", "total",
         amount.alias("_amount"),
@@ -61,15 +61,18 @@ def ingest_decisions(batches: DataFrame, existing_ids: DataFrame) -> DataFrame:
         "bad_total": ~fits,
         "negative_total": F.coalesce(F.col("_amount") < 0, F.lit(False)),
     }
-    repeated = (
-        rows.where(F.col("id").isNotNull())
-        .groupBy("batch_id", "id")
-        .agg((F.count(F.lit(1)) > 1).alias("_repeated"))
+    # Rows without an id take part in no key join: they are judged apart, so
+    # however many there are they never gather in one join partition.
+    keyed = rows.where(F.col("id").isNotNull())
+    unkeyed = rows.where(F.col("id").isNull()).select(
+        "*", F.lit(False).alias("_repeated"), F.lit(False).alias("_stored"),
+        F.lit(None).cast(rows.schema["_order"].dataType).alias("_first"),
     )
+    repeated = keyed.groupBy("batch_id", "id").agg((F.count(F.lit(1)) > 1).alias("_repeated"))
     # Only stored ids that occur in the batch matter: semi-join the (large)
     # stored ids to the batch's distinct ids, which AQE broadcasts when small,
     # instead of shuffling every stored id.
-    batch_ids = rows.where(F.col("id").isNotNull()).select(F.col("id").alias("_sid")).distinct()
+    batch_ids = keyed.select(F.col("id").alias("_sid")).distinct()
     stored = (
         existing_ids.join(batch_ids, existing_ids["id"] == batch_ids["_sid"], "left_semi")
         .select(F.col("id").alias("_sid"))
@@ -77,19 +80,19 @@ def ingest_decisions(batches: DataFrame, existing_ids: DataFrame) -> DataFrame:
         .withColumn("_stored", F.lit(True))
     )
     judged = (
-        rows.join(repeated, ["batch_id", "id"], "left")
+        keyed.join(repeated, ["batch_id", "id"], "left")
         .join(stored, F.col("id") == F.col("_sid"), "left")
         .drop("_sid")
         .withColumn("_repeated", F.coalesce("_repeated", F.lit(False)))
         .withColumn("_stored", F.coalesce("_stored", F.lit(False)))
     )
-    self_valid = ~own["null_id"] & ~own["invalid_status"] & ~own["bad_total"] & ~own["negative_total"]
+    self_valid = ~own["invalid_status"] & ~own["bad_total"] & ~own["negative_total"]
     first_valid = (
         judged.where(self_valid & ~F.col("_repeated"))
         .groupBy("id")
         .agg(F.min("_order").alias("_first"))
     )
-    judged = judged.join(first_valid, "id", "left")
+    judged = judged.join(first_valid, "id", "left").unionByName(unkeyed)
     rules = dict(own)
     rules["key_repeated"] = F.col("_repeated")
     rules["key_exists"] = F.col("_stored") | F.coalesce(F.col("_order") > F.col("_first"), F.lit(False))
