@@ -5,9 +5,6 @@ from __future__ import annotations
 import math
 import os
 
-import pytest
-from pyspark.sql import functions as F
-
 from sparkgate.plans import gate
 from sparkgate.session import new_location
 from sparkgate.sources.sinks import CHECK_RESULTS_SCHEMA, read_results, write_results

@@ -8,7 +8,6 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sparkgate.plans import consistency, logs
 from sparkgate.session import new_location
