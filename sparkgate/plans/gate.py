@@ -143,35 +143,63 @@ def order_consistency_stage(log: DataFrame, orders: DataFrame, invoices: DataFra
     ).withColumn("status", F.when(ok, "PASS").otherwise("FAIL"))
 
 
-def as_results(stage_rows: DataFrame, stage: str, check_name: str, observed: Column | None = None) -> DataFrame:
-    """Turn per-run stage rows (run_id, status) into check-result rows."""
+def as_results(
+    stage_rows: DataFrame, stage: str, check_name: str,
+    observed: Column | None = None, detail: Column | None = None,
+) -> DataFrame:
+    """Turn per-run stage rows (run_id, status, ...) into check-result rows,
+    keeping the figures behind the status as observed value and detail."""
     return stage_rows.select(
         "run_id",
         F.lit(stage).alias("stage"),
         F.lit(check_name).alias("check_name"),
         "status",
         (observed if observed is not None else F.lit(None)).cast("double").alias("observed"),
-        F.lit(None).cast("string").alias("detail"),
+        (detail if detail is not None else F.lit(None)).cast("string").alias("detail"),
     )
 
 
-def release_gate_verdict(
+def gate_results(
     log: DataFrame, probes: DataFrame, metrics: DataFrame, exchanges: DataFrame,
     orders: DataFrame, invoices: DataFrame, samples: DataFrame, stored: DataFrame | None = None,
 ) -> DataFrame:
-    """The whole gate per run of the log: stages A to D from their inputs plus any
-    stored check results, the decision naming failed stages, and the report."""
+    """Check-result rows of the whole gate for every run of the log: stages A
+    to D computed from their inputs, plus any stored results of those runs."""
     runs = log.select("run_id").distinct()
+    c = F.col
     computed = [
-        as_results(hosts.infra_health_stage(log, probes, metrics), "A", "infra_health"),
-        as_results(api_integrity_stage(log, probes, exchanges), "B", "api_integrity"),
-        as_results(order_consistency_stage(log, orders, invoices), "C", "order_consistency"),
-        as_results(load_test.load_sla_stage(samples).join(runs, "run_id", "left_semi"), "D", "load_sla"),
+        as_results(
+            hosts.infra_health_stage(log, probes, metrics), "A", "infra_health",
+            c("disk_breaches") + c("memory_breaches"),
+            F.format_string("database %s, disk breaches %d, memory breaches %d",
+                            F.when(c("db_available"), "up").otherwise("down"),
+                            c("disk_breaches"), c("memory_breaches")),
+        ),
+        as_results(
+            api_integrity_stage(log, probes, exchanges), "B", "api_integrity", c("bad_health_calls"),
+            F.format_string("api %s, bad health calls %d, order recorded %s",
+                            F.when(c("api_available"), "up").otherwise("down"),
+                            c("bad_health_calls"), c("order_recorded").cast("string")),
+        ),
+        as_results(
+            order_consistency_stage(log, orders, invoices), "C", "order_consistency",
+            c("missing_invoices"),
+            F.format_string("order %s, completed orders without invoice %d",
+                            c("order_outcome"), c("missing_invoices")),
+        ),
+        as_results(
+            load_test.load_sla_stage(samples).join(runs, "run_id", "left_semi"), "D", "load_sla",
+            F.size("failed_rules"),
+            F.concat(F.lit("failed rules: "), F.array_join("failed_rules", ", ")),
+        ),
     ]
     if stored is not None:
         computed.append(stored.select(*RESULT_COLUMNS).join(runs, "run_id", "left_semi"))
-    results = reduce(DataFrame.unionByName, computed)
-    status = stage_status(results)
+    return reduce(DataFrame.unionByName, computed)
+
+
+def verdict(status: DataFrame) -> DataFrame:
+    """Per run: the status of stages A to D, the decision, failed stages and report."""
 
     def stage_of(name: str) -> Column:
         match = F.filter(F.col("_stages"), lambda s: s["stage"] == name)
@@ -186,6 +214,32 @@ def release_gate_verdict(
     )
 
 
+def release_gate_verdict(
+    log: DataFrame, probes: DataFrame, metrics: DataFrame, exchanges: DataFrame,
+    orders: DataFrame, invoices: DataFrame, samples: DataFrame, stored: DataFrame | None = None,
+) -> DataFrame:
+    """The whole gate per run of the log: stages A to D from their inputs plus any
+    stored check results, the decision naming failed stages, and the report."""
+    results = gate_results(log, probes, metrics, exchanges, orders, invoices, samples, stored)
+    return verdict(stage_status(results))
+
+
+def run_gate(
+    spark: SparkSession, results_path: str, log: DataFrame, probes: DataFrame, metrics: DataFrame,
+    exchanges: DataFrame, orders: DataFrame, invoices: DataFrame, samples: DataFrame,
+) -> DataFrame:
+    """Run the gate, keep its evidence, and decide from what was kept.
+
+    The computed check results replace the stored results of these runs in
+    the results store at ``results_path`` (other runs stay); the verdict is
+    then read from the store, so the decision and its evidence agree.
+    """
+    runs = log.select("run_id").distinct()
+    write_results(gate_results(log, probes, metrics, exchanges, orders, invoices, samples), results_path)
+    stored = read_results(spark, results_path).join(runs, "run_id", "left_semi")
+    return verdict(stage_status(stored))
+
+
 def run_health_dashboard(samples: DataFrame, checks: DataFrame) -> DataFrame:
     """Per load-tested run: load figures, SLA result, stored stage D status and decision."""
     summary = load_test.load_run_summary(samples)

@@ -108,3 +108,20 @@ def test_release_gate_verdict_shape(spark, sf001):
         assert r.report.startswith("Validation Report\n")
         failed = [s for s in "ABCD" if getattr(r, f"stage_{s.lower()}") == "FAIL"]
         assert all(s in r.failed_stages.split() for s in failed)
+
+
+def test_run_gate_keeps_evidence_and_decides_from_it(spark, sf001):
+    t = lambda name: read_table(spark, sf001, name)
+    location = new_location(spark, "gate-evidence")
+    decided = gate.run_gate(spark, location, t("run_log"), t("probes"), t("host_metrics"),
+                            t("api_exchanges"), t("shop_orders"), t("shop_invoices"), t("load_samples"))
+    evidence = read_results(spark, location)
+    runs = t("run_log").select("run_id").distinct().count()
+    assert decided.count() == runs
+    assert evidence.where("stage IN ('A', 'B', 'C')").count() == 3 * runs
+    assert evidence.where("detail IS NULL").count() == 0
+    computed = gate.release_gate_verdict(t("run_log"), t("probes"), t("host_metrics"), t("api_exchanges"),
+                                         t("shop_orders"), t("shop_invoices"), t("load_samples"))
+    want = sorted((r.run_id, r.decision, r.failed_stages) for r in computed.collect())
+    got = sorted((r.run_id, r.decision, r.failed_stages) for r in decided.collect())
+    assert got == want
