@@ -117,8 +117,10 @@ CSV_FIELDS = {
 
 SAMPLE_COLUMNS = ["run_id", "line_no", "valid", *CSV_FIELDS]
 
-# A comma splits fields only when an even number of quotes follows it.
-_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma splits fields only when an even number of quotes follows it.  The
+# quantifiers are possessive: quote and non-quote runs cannot overlap, so
+# the matches are the same and the engine never backtracks into them.
+_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
 
 def split_csv_line(line: Column) -> Column:
