@@ -136,11 +136,16 @@ def run_durations(log: DataFrame) -> DataFrame:
     )
 
 
-def expected_status_check(log: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per run: is the order its log names stored exactly once as COMPLETED?
-
-    Only the named ids are looked up: the orders are semi-joined to the
-    markers' ids (one per run) before they are counted per id.
+def expected_status_check(
+    log: DataFrame, orders: DataFrame, expected: str = "COMPLETED", strip_whitespace: bool = False
+) -> DataFrame:
+    """Per run: is the order its log names stored exactly once with ``expected``?
+
+    The status compares exactly (a null status is a MISMATCH); with
+    ``strip_whitespace`` all white space is removed from the stored status
+    first, as a shell comparison of the printed value would.  Only the named
+    ids are looked up: the orders are semi-joined to the markers' ids (one
+    per run) before they are counted per id.
     """
     markers = order_marker_extract(log)
     wanted = markers.where(F.col("order_id").isNotNull()).select(F.col("order_id").alias("_oid")).distinct()
@@ -149,12 +154,15 @@ def expected_status_check(log: DataFrame, orders: DataFrame) -> DataFrame:
         .groupBy(F.col("id").alias("order_id"))
         .agg(F.count(F.lit(1)).alias("_rows"), F.max("order_status").alias("_status"))
     )
+    status = (
+        F.regexp_replace(F.col("_status"), r"\s", "") if strip_whitespace else F.col("_status")
+    )
     joined = markers.join(found, "order_id", "left")
     rows = F.coalesce(F.col("_rows"), F.lit(0))
     outcome = (
         F.when(F.col("order_id").isNull() | (rows == 0), "NOT_FOUND")
         .when(rows > 1, "MULTIPLE")
-        .when(F.col("_status") == "COMPLETED", "PASS")
+        .when(status == expected, "PASS")
         .otherwise("MISMATCH")
     )
     return joined.select("run_id", "order_text", "order_id", outcome.alias("outcome"))

@@ -64,3 +64,15 @@ def test_layout_audit_sees_overlapping_files(spark, sf001):
     assert got[("ranged", "id")] == "file_ranges"
     assert got[("spread", "id")] is None
     assert {r.status for r in audit.collect()} == {"WARNING"}
+
+
+def test_layout_audit_counts_catalog_partitions_and_buckets(spark, sf001):
+    orders = read_table(spark, sf001, "shop_orders")
+    layout.write_lookup_layout(orders, "orders_audit_test", new_location(spark, "audit-layout"), buckets=4)
+    audit = layout.layout_audit(
+        spark, {"orders_audit_test": spark.table("orders_audit_test")},
+        catalog_tables={"orders_audit_test": "orders_audit_test"},
+    )
+    got = {r.column_name: r.covered_by for r in audit.collect()}
+    assert got["id"] == "bucket"
+    assert got["order_status"] is None or got["order_status"] == "file_ranges"

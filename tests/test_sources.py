@@ -92,3 +92,19 @@ def test_status_code_check_with_expected(spark):
     )
     assert sorted(r.request_id for r in api.status_code_check(ex, expected=200).collect()) == [2, 3]
     assert sorted(r.request_id for r in api.status_code_check(ex).collect()) == [3]
+
+
+def test_expected_status_exact_or_whitespace_stripped(spark):
+    # Log lines and orders made up for the test.
+    log = spark.createDataFrame([(1, 1, "ORDER_ID: 7"), (2, 1, "ORDER_ID:8"), (3, 1, "no marker")],
+                                "run_id bigint, line_no bigint, line string")
+    orders = spark.createDataFrame(
+        [(7, 1, " COMPLETED\t", None, None, None), (8, 1, "COMPLETED", None, None, None),
+         (8, 1, "COMPLETED", None, None, None)],
+        "id bigint, customer_id bigint, order_status string, total decimal(10,2), "
+        "created_date timestamp_ntz, updated_date timestamp_ntz",
+    )
+    exact = {r.run_id: r.outcome for r in logs.expected_status_check(log, orders).collect()}
+    assert exact == {1: "MISMATCH", 2: "MULTIPLE", 3: "NOT_FOUND"}
+    loose = {r.run_id: r.outcome for r in logs.expected_status_check(log, orders, strip_whitespace=True).collect()}
+    assert loose == {1: "PASS", 2: "MULTIPLE", 3: "NOT_FOUND"}
