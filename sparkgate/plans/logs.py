@@ -112,6 +112,23 @@ def stage_timeline(parsed: DataFrame) -> DataFrame:
     )
 
 
+def stage_duration_summary(parsed: DataFrame) -> DataFrame:
+    """Per stage across runs: starts, outcomes and the duration of finished stages.
+
+    Built on the per-run timeline, so each run contributes one row per
+    stage; p95 interpolates linearly over the finished stages' durations.
+    """
+    timeline = stage_timeline(parsed)
+    return timeline.groupBy("stage").agg(
+        F.count(F.lit(1)).cast("bigint").alias("runs"),
+        F.count_if(F.col("status") == "PASS").cast("bigint").alias("passed"),
+        F.count_if(F.col("status") == "FAIL").cast("bigint").alias("failed"),
+        F.count_if(F.col("status") == "PENDING").cast("bigint").alias("pending"),
+        F.avg("duration_s").alias("mean_duration_s"),
+        F.percentile("duration_s", 0.95).alias("p95_duration_s"),
+    )
+
+
 def run_windows(parsed: DataFrame) -> DataFrame:
     """Per run: earliest and latest valid time of its timed lines."""
     return parsed.groupBy("run_id").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
@@ -191,6 +208,10 @@ def stage_timeline_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_timeline(run_log_parse(_log(spark, data_dir)))
 
 
+def stage_duration_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stage_duration_summary(run_log_parse(_log(spark, data_dir)))
+
+
 def run_durations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_durations(_log(spark, data_dir))
 
@@ -281,3 +302,15 @@ SELECT run_id, CAST(count(*) AS BIGINT) AS lines, min(ts) AS first_ts, max(ts) A
                       THEN split_part(substr(message, 16), ':', 1) END) AS BIGINT) AS stages_started
 FROM p GROUP BY run_id
 """
+
+STAGE_DURATION_SUMMARY_SQL = (
+    "WITH t AS (" + STAGE_TIMELINE_SQL + ")"
+    + """
+SELECT stage, CAST(count(*) AS BIGINT) AS runs,
+  CAST(count(*) FILTER (WHERE status = 'PASS') AS BIGINT) AS passed,
+  CAST(count(*) FILTER (WHERE status = 'FAIL') AS BIGINT) AS failed,
+  CAST(count(*) FILTER (WHERE status = 'PENDING') AS BIGINT) AS pending,
+  avg(duration_s) AS mean_duration_s, quantile_cont(duration_s, 0.95) AS p95_duration_s
+FROM t GROUP BY stage
+"""
+)
