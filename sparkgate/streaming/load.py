@@ -186,3 +186,28 @@ SELECT run_id, make_timestamp(time_stamp * 1000) AS ts, time_stamp, elapsed, lab
   success, bytes, latency, connect
 FROM load_samples WHERE run_id IS NOT NULL AND label IS NOT NULL
 """
+
+# When the whole table arrives in one micro-batch, the emitted windows are
+# exactly those ending at or before the newest event time minus the watermark.
+STREAM_WINDOW_SLA_SQL = """
+WITH s AS (
+  SELECT run_id, make_timestamp(time_stamp * 1000) AS ts, elapsed, success
+  FROM load_samples WHERE time_stamp IS NOT NULL
+), w AS (
+  SELECT run_id, time_bucket(INTERVAL 1 MINUTE, ts) AS window_start,
+    time_bucket(INTERVAL 1 MINUTE, ts) + INTERVAL 1 MINUTE AS window_end,
+    CAST(count(*) AS BIGINT) AS samples, CAST(count(*) FILTER (WHERE NOT success) AS BIGINT) AS errors,
+    avg(elapsed) AS mean_ms
+  FROM s GROUP BY ALL
+), m AS (SELECT max(ts) - INTERVAL 10 MINUTE AS wm FROM s)
+SELECT run_id, window_start, window_end, samples, errors, mean_ms, samples / 60.0 AS rate,
+  100.0 * errors / samples AS error_pct,
+  list_sort(list_filter([
+    CASE WHEN NOT coalesce(100.0 * errors / samples <= 1, false) THEN 'error_rate' END,
+    CASE WHEN NOT coalesce(mean_ms <= 500, false) THEN 'mean_response' END,
+    CASE WHEN NOT coalesce(samples / 60.0 >= 100, false) THEN 'throughput' END], lambda x: x IS NOT NULL))
+    AS failed_rules,
+  CASE WHEN coalesce(100.0 * errors / samples <= 1, false) AND coalesce(mean_ms <= 500, false)
+        AND coalesce(samples / 60.0 >= 100, false) THEN 'PASS' ELSE 'FAIL' END AS status
+FROM w, m WHERE w.window_end <= m.wm
+"""
