@@ -551,3 +551,21 @@ GROUP BY w.run_id, h.host
 """
 
 CHECK_RESULTS_STORE_SQL = "SELECT run_id, stage, check_name, status, observed, detail FROM gate_checks"
+
+CUSTOM_STAGE_CHECKS_SQL = (
+    """
+WITH combined AS (
+  SELECT run_id, stage, status FROM gate_checks
+  UNION ALL
+  SELECT run_id, 'E',
+    CASE WHEN count(*) FILTER (WHERE NOT coalesce(upper(trim(status)) IN ('PASS', 'FAIL', 'WARNING', 'INFO'),
+                                                    false)) > 0 THEN 'FAIL' ELSE 'PASS' END
+  FROM gate_checks GROUP BY run_id
+),"""
+    + _STATUS_CTE.strip()[len("WITH "):].replace("FROM gate_checks", "FROM combined")
+    + """
+SELECT run_id, CASE WHEN bool_and(status = 'PASS') THEN 'APPROVAL' ELSE 'REJECTION' END AS decision,
+  coalesce(array_to_string(list_sort(list(stage) FILTER (WHERE status = 'FAIL')), ' '), '') AS failed_stages
+FROM status GROUP BY run_id
+"""
+)
