@@ -569,3 +569,29 @@ SELECT run_id, CASE WHEN bool_and(status = 'PASS') THEN 'APPROVAL' ELSE 'REJECTI
 FROM status GROUP BY run_id
 """
 )
+
+RELEASE_GATE_VERDICT_SQL = (
+    "WITH combined AS ("
+    + " SELECT run_id, 'A' AS stage, status FROM (" + hosts.INFRA_HEALTH_STAGE_SQL + ")"
+    + " UNION ALL SELECT run_id, 'B', status FROM (" + API_INTEGRITY_STAGE_SQL + ")"
+    + " UNION ALL SELECT run_id, 'C', status FROM (" + ORDER_CONSISTENCY_STAGE_SQL + ")"
+    + " UNION ALL SELECT run_id, 'D', status FROM (" + load_test.LOAD_SLA_STAGE_SQL + ")"
+    + "   WHERE run_id IN (SELECT run_id FROM run_log)"
+    + " UNION ALL SELECT run_id, stage, status FROM gate_checks WHERE run_id IN (SELECT run_id FROM run_log)"
+    + "),"
+    + _STATUS_CTE.strip()[len("WITH "):].replace("FROM gate_checks", "FROM combined")
+    + """
+SELECT run_id,
+  max(status) FILTER (WHERE stage = 'A') AS stage_a, max(status) FILTER (WHERE stage = 'B') AS stage_b,
+  max(status) FILTER (WHERE stage = 'C') AS stage_c, max(status) FILTER (WHERE stage = 'D') AS stage_d,
+  CASE WHEN bool_and(status = 'PASS') THEN 'APPROVAL' ELSE 'REJECTION' END AS decision,
+  coalesce(array_to_string(list_sort(list(stage) FILTER (WHERE status = 'FAIL')), ' '), '') AS failed_stages,
+  'Validation Report' || chr(10)
+  || array_to_string(list_sort(list('Stage ' || stage || ': ' || status)), chr(10)) || chr(10)
+  || CASE WHEN bool_and(status = 'PASS') THEN 'FINAL DECISION: APPROVAL'
+     ELSE 'FINAL DECISION: REJECTION - '
+       || coalesce(array_to_string(list_sort(list(stage || ' ') FILTER (WHERE status = 'FAIL')), ''), '')
+       || 'Failure(s)' END AS report
+FROM status GROUP BY run_id
+"""
+)
