@@ -348,3 +348,41 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_date DESC NULLS LAST
   created_date DESC NULLS LAST, order_status DESC NULLS LAST, total DESC NULLS LAST,
   customer_id DESC NULLS LAST) = 1
 """
+
+ORDER_INGEST_WITH_QUARANTINE_SQL = r"""
+WITH v AS (
+  SELECT batch_id, line_no, loaded_at, id, order_status, total, trim(total) AS t,
+    id IS NULL AS null_id,
+    coalesce(order_status IS NOT NULL AND order_status <> ''
+             AND order_status NOT IN ('PENDING', 'PROCESSING', 'COMPLETED', 'CANCELLED'), false) AS invalid_status,
+    CASE WHEN regexp_full_match(trim(total), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+      THEN round(TRY_CAST(trim(total) AS DECIMAL(38,18)), 2) END AS amount
+  FROM order_batches
+), w AS (
+  SELECT *,
+    NOT (total IS NULL OR t = '' OR coalesce(abs(amount) < 100000000, false)) AS bad_total,
+    coalesce(abs(amount) < 100000000 AND amount < 0, false) AS negative_total
+  FROM v
+), r AS (
+  SELECT batch_id, id, count(*) > 1 AS repeated FROM w WHERE id IS NOT NULL GROUP BY batch_id, id
+), s AS (SELECT DISTINCT id FROM shop_orders), j AS (
+  SELECT w.*, coalesce(r.repeated, false) AS repeated, s.id IS NOT NULL AS stored
+  FROM w LEFT JOIN r ON r.batch_id = w.batch_id AND r.id = w.id LEFT JOIN s ON s.id = w.id
+), f AS (
+  SELECT id, loaded_at AS f_loaded, batch_id AS f_batch FROM j
+  WHERE id IS NOT NULL AND NOT invalid_status AND NOT bad_total AND NOT negative_total AND NOT repeated
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY loaded_at, batch_id) = 1
+), k AS (
+  SELECT j.*, j.stored OR coalesce(j.loaded_at > f.f_loaded OR (j.loaded_at = f.f_loaded AND j.batch_id > f.f_batch),
+                                   false) AS key_exists
+  FROM j LEFT JOIN f ON f.id = j.id
+), x AS (
+  SELECT batch_id, line_no, list_sort(list_filter([
+    CASE WHEN bad_total THEN 'bad_total' END, CASE WHEN invalid_status THEN 'invalid_status' END,
+    CASE WHEN key_exists THEN 'key_exists' END, CASE WHEN repeated THEN 'key_repeated' END,
+    CASE WHEN negative_total THEN 'negative_total' END, CASE WHEN null_id THEN 'null_id' END],
+    lambda r: r IS NOT NULL)) AS reasons
+  FROM k
+)
+SELECT batch_id, line_no, len(reasons) = 0 AS accepted, reasons FROM x
+"""

@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 
 from sparkgate.functions.hosts import disk_pct, mem_pct
 from sparkgate.plans.hosts import DISK_LIMIT, MEMORY_LIMIT
-from sparkgate.plans.loading import DECISION_COLUMNS, appended_orders, ingest_decisions, ingest_output
+from sparkgate.plans.loading import (
+    DECISION_COLUMNS,
+    ORDER_INGEST_WITH_QUARANTINE_SQL,
+    appended_orders,
+    ingest_decisions,
+    ingest_output,
+)
 from sparkgate.session import new_location
 from sparkgate.sources.tables import read_table
 from sparkgate.streaming.sources import run_available, stream_table
@@ -112,3 +118,6 @@ SELECT host, ts, 'disk' AS rule, CAST({_DISK} AS BIGINT) AS observed FROM host_m
 UNION ALL
 SELECT host, ts, 'memory', CAST({_MEM} AS BIGINT) FROM host_metrics WHERE {_MEM} > 95
 """
+
+# Streamed in (loaded_at, batch_id) order, the final decisions equal the batch ingest's.
+STREAM_ORDER_INGEST_SQL = ORDER_INGEST_WITH_QUARANTINE_SQL
