@@ -347,3 +347,17 @@ SELECT p.request_id, p.method, p.path, p.status_code, c.expected_status,
   p.status_code IS DISTINCT FROM c.expected_status AS mismatch
 FROM parsed p LEFT JOIN candidates c ON c.request_id = p.request_id AND c.rk = 1
 """
+
+HEALTH_ENDPOINT_CHECK_SQL = _PARSED + """
+, h AS (
+  SELECT run_id, status_code,
+    CASE WHEN json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+          AND json_type(body::JSON, '$.status') = 'VARCHAR'
+         THEN json_extract_string(body::JSON, '$.status') END AS status
+  FROM parsed WHERE starts_with(path, '/api/v2/health')
+)
+SELECT run_id, CAST(count(*) AS BIGINT) AS health_calls,
+  CAST(count(*) FILTER (WHERE status_code = 200 AND status = 'healthy') AS BIGINT) AS healthy_calls,
+  count(*) FILTER (WHERE status_code = 200 AND status = 'healthy') > 0 AS available
+FROM h GROUP BY run_id
+"""

@@ -343,3 +343,30 @@ SELECT 'shop_invoices', 'invoice_number', lower(trim(invoice_number)), count(DIS
 FROM shop_invoices WHERE invoice_number IS NOT NULL
 GROUP BY lower(trim(invoice_number)) HAVING count(DISTINCT invoice_number) > 1
 """
+
+VIOLATION_SUMMARY_SQL = f"""
+WITH c AS (
+  SELECT id FROM shop_orders WHERE order_status = 'COMPLETED'
+  EXCEPT SELECT order_id FROM shop_invoices WHERE order_id IS NOT NULL
+), o AS (
+  SELECT o.id FROM shop_orders o WHERE NOT EXISTS (SELECT 1 FROM shop_customers c WHERE c.id = o.customer_id)
+), i AS (SELECT id FROM shop_orders WHERE {_INVALID}),
+n AS (SELECT id FROM shop_orders WHERE total < 0),
+all_checks AS (
+  SELECT 'completed_without_invoice' AS check_name, id FROM c
+  UNION ALL SELECT 'orphaned_orders', id FROM o
+  UNION ALL SELECT 'invalid_status', id FROM i
+  UNION ALL SELECT 'negative_totals', id FROM n
+), names AS (
+  SELECT unnest(['completed_without_invoice', 'orphaned_orders', 'invalid_status', 'negative_totals'])
+    AS check_name
+), agg AS (
+  SELECT check_name, count(*) AS violations,
+    list_slice(list_sort(list(DISTINCT id) FILTER (WHERE id IS NOT NULL)), 1, 10) AS sample_ids
+  FROM all_checks GROUP BY check_name
+)
+SELECT names.check_name, CAST(coalesce(agg.violations, 0) AS BIGINT) AS violations,
+  coalesce(agg.sample_ids, CAST([] AS BIGINT[])) AS sample_ids,
+  CASE WHEN coalesce(agg.violations, 0) > 0 THEN 'FAIL' ELSE 'PASS' END AS status
+FROM names LEFT JOIN agg USING (check_name)
+"""
