@@ -361,3 +361,20 @@ SELECT run_id, CAST(count(*) AS BIGINT) AS health_calls,
   count(*) FILTER (WHERE status_code = 200 AND status = 'healthy') > 0 AS available
 FROM h GROUP BY run_id
 """
+
+RESPONSE_BODY_PARSE_SQL = _PARSED + """
+, j AS (
+  SELECT request_id,
+    CASE WHEN json_valid(body) AND json_type(body::JSON) = 'OBJECT' THEN body::JSON END AS v
+  FROM parsed
+)
+SELECT request_id, v IS NOT NULL AS is_json,
+  CASE WHEN json_type(v, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(v, '$.id') AS BIGINT) END
+    AS id,
+  CASE WHEN json_type(v, '$.status') = 'VARCHAR' THEN json_extract_string(v, '$.status') END AS status,
+  CASE WHEN json_type(v, '$.message') = 'VARCHAR' THEN json_extract_string(v, '$.message') END AS message,
+  CASE WHEN json_type(v, '$.timestamp') = 'VARCHAR' THEN json_extract_string(v, '$.timestamp') END
+    AS timestamp_text,
+  CASE WHEN json_type(v, '$.error') = 'VARCHAR' THEN json_extract_string(v, '$.error') END AS error
+FROM j
+"""
