@@ -147,3 +147,32 @@ def test_window_sla_drops_samples_behind_the_watermark(spark):
     # Minute 0 was emitted once with its first sample; the late one was dropped.
     # Minute 30 is still within the watermark and not yet emitted.
     assert got == {0: (1, 0)}
+
+
+def test_sample_ingest_quarantines_rows_without_run_or_label(spark):
+    # Samples made up for the test; two lack a run id or a label.
+    import pyarrow as pa
+
+    schema = pa.schema([("run_id", pa.int64()), ("time_stamp", pa.int64()), ("elapsed", pa.int64()),
+                        ("label", pa.string()), ("response_code", pa.string()), ("success", pa.bool_()),
+                        ("bytes", pa.int64()), ("latency", pa.int64()), ("connect", pa.int64())])
+    rows = [
+        {"run_id": 1, "time_stamp": 1000, "elapsed": 5, "label": "GET /a", "response_code": "200",
+         "success": True, "bytes": 1, "latency": 1, "connect": 0},
+        {"run_id": None, "time_stamp": 2000, "elapsed": 5, "label": "GET /a", "response_code": "200",
+         "success": True, "bytes": 1, "latency": 1, "connect": 0},
+        {"run_id": 2, "time_stamp": None, "elapsed": None, "label": None, "response_code": "500",
+         "success": False, "bytes": None, "latency": None, "connect": None},
+    ]
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    pq.write_table(pa.Table.from_pylist(rows, schema=schema), os.path.join(src, "part-0.parquet"))
+    location = new_location(spark, "stream-quarantine-test")
+    stream = spark.readStream.schema(
+        "run_id bigint, time_stamp bigint, elapsed bigint, label string, response_code string, success boolean, "
+        "bytes bigint, latency bigint, connect bigint").parquet(src)
+    load.start_sample_ingest(stream, location)
+    kept = load.read_samples_table(spark, location).collect()
+    held = load.read_sample_quarantine(spark, location).collect()
+    assert [(r.run_id, r.ts.year) for r in kept] == [(1, 1970)]
+    assert sorted((r.run_id, r.label) for r in held if r.run_id) == [(2, None)]
+    assert len(held) == 2
