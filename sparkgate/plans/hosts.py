@@ -54,19 +54,30 @@ def target_up(probes: DataFrame, target: str, out: str) -> DataFrame:
     return probes.groupBy("run_id").agg(F.coalesce(F.bool_or(hit), F.lit(False)).alias(out))
 
 
-def breaches_per_run(windows: DataFrame, flagged: DataFrame, out: str) -> DataFrame:
-    matched = within_windows(flagged.select("ts"), "ts", windows, "first_ts", "last_ts")
-    return matched.groupBy("run_id").agg(F.count(F.lit(1)).cast("bigint").alias(out))
+def breaches_per_run(windows: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Per run: disk and memory breaches among readings inside the run's window.
+
+    Both rules are flagged in one scan of the readings, and only readings
+    that break a rule enter the single range join to the run windows.
+    """
+    flagged = metrics.select(
+        "ts",
+        F.coalesce(disk_pct(F.col("disk_use")) > DISK_LIMIT, F.lit(False)).alias("_disk"),
+        F.coalesce(mem_pct(F.col("mem_used"), F.col("mem_total")) > MEMORY_LIMIT, F.lit(False)).alias("_mem"),
+    ).where(F.col("_disk") | F.col("_mem"))
+    matched = within_windows(flagged, "ts", windows, "first_ts", "last_ts")
+    return matched.groupBy("run_id").agg(
+        F.count_if("_disk").cast("bigint").alias("disk_breaches"),
+        F.count_if("_mem").cast("bigint").alias("memory_breaches"),
+    )
 
 
 def infra_health_stage(log: DataFrame, probes: DataFrame, metrics: DataFrame) -> DataFrame:
     """Stage A per gate run: database reachable and no disk or memory breach during the run."""
     windows = run_windows(run_log_parse(log))
-    runs = windows.select("run_id")
-    disk = breaches_per_run(windows, disk_threshold_check(metrics), "disk_breaches")
-    memory = breaches_per_run(windows, memory_threshold_check(metrics), "memory_breaches")
+    breaches = breaches_per_run(windows, metrics)
     db = target_up(probes, "database", "db_available")
-    out = runs.join(db, "run_id", "left").join(disk, "run_id", "left").join(memory, "run_id", "left")
+    out = windows.select("run_id").join(db, "run_id", "left").join(breaches, "run_id", "left")
     cols = {
         "db_available": F.coalesce(F.col("db_available"), F.lit(False)),
         "disk_breaches": F.coalesce(F.col("disk_breaches"), F.lit(0)).cast("bigint"),
