@@ -41,12 +41,20 @@ def stage_status(results: DataFrame, stages=STAGES) -> DataFrame:
     per_stage = norm.groupBy("run_id", "stage").agg(
         F.count_if(failed).alias("failed_checks"), F.count(F.lit(1)).alias("_rows")
     )
-    declared = norm.select("run_id").distinct().select(
-        "run_id", F.explode(F.array(*[F.lit(s) for s in stages])).alias("stage")
+    # The input is read once: per run, the stages it has rows for become a
+    # small map (one entry per stage), and the declared stages are added to
+    # its keys, so no second pass over the results finds the runs.
+    per_run = per_stage.where(F.col("stage").isNotNull()).groupBy("run_id").agg(
+        F.map_from_entries(
+            F.collect_list(F.struct("stage", F.struct("failed_checks", "_rows")))
+        ).alias("_m")
     )
-    full = declared.join(per_stage, ["run_id", "stage"], "full_outer")
-    n_failed = F.coalesce(F.col("failed_checks"), F.lit(0)).cast("bigint")
-    status = F.when(n_failed > 0, "FAIL").when(F.col("_rows").isNull(), "PENDING").otherwise("PASS")
+    stages = F.array_sort(F.array_distinct(F.concat(F.array(*[F.lit(x) for x in stages]), F.map_keys("_m"))))
+    full = per_run.select("run_id", "_m", F.explode(stages).alias("stage")).select(
+        "run_id", "stage", F.col("_m")[F.col("stage")].alias("_s")
+    )
+    n_failed = F.coalesce(F.col("_s.failed_checks"), F.lit(0)).cast("bigint")
+    status = F.when(n_failed > 0, "FAIL").when(F.col("_s").isNull(), "PENDING").otherwise("PASS")
     return full.select("run_id", "stage", status.alias("status"), n_failed.alias("failed_checks"))
 
 
