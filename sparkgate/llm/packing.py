@@ -25,8 +25,9 @@ WINDOW = 2048
 END_OF_DOCUMENT = 1
 #: Cost of a cut, in tokens of padding: at a document's end, a sentence's end, anywhere else.
 PENALTIES = (0, 2, 8)
-#: Longest stretch without a possible cut.
-STRETCH = 32
+#: Of the sentence ends in so many tokens, the last is a possible cut; a stretch of
+#: twice that length without any gets cuts between tokens.
+STRETCH = 64
 #: Tokens that are cut at once; the unfinished last window is carried over.
 BLOCK = 1 << 19
 PIECES = (
@@ -36,9 +37,10 @@ PIECES = (
 
 def possible_cuts(doc_ends: np.ndarray, sentence_ends: np.ndarray, stretch: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions where a window may end, ascending, and the penalty kind of each."""
-    at = np.union1d(doc_ends, sentence_ends)
+    last = np.diff(sentence_ends // stretch, append=-1) != 0
+    at = np.union1d(doc_ends, sentence_ends[last])
     gaps = np.diff(at, prepend=0)
-    long = np.flatnonzero(gaps > stretch)
+    long = np.flatnonzero(gaps > 2 * stretch)
     extra = [np.arange(at[i] - gaps[i] + stretch, at[i], stretch) for i in long]
     at = np.union1d(at, np.concatenate(extra)) if extra else at
     kind = np.where(np.isin(at, doc_ends), 0, np.where(np.isin(at, sentence_ends), 1, 2))
@@ -100,7 +102,7 @@ def pack_documents(
             nonlocal waiting, held, sequence
             ids = np.concatenate([w[2] for w in waiting])
             doc_ends = np.cumsum([len(w[2]) for w in waiting])
-            at, kind = possible_cuts(doc_ends, np.flatnonzero(ends_sentence[ids]) + 1, min(STRETCH, window))
+            at, kind = possible_cuts(doc_ends, np.flatnonzero(ends_sentence[ids]) + 1, max(1, min(STRETCH, window // 2)))
             cuts = best_cuts(at.tolist(), np.take(penalties, kind).tolist(), window)
             if not last:
                 cuts.pop()

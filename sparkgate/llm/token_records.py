@@ -159,10 +159,9 @@ def token_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     index = write_token_records(
         read_table(spark, data_dir, "documents"), folder, default_tokenizer("word_bpe_49k.json")
     )
-    records = with_corpus_start(read_token_records(index, folder), index)
-    return records.select(
-        "doc_id",
-        "start",
+    records = read_token_records(index, folder).select(
+        "part", "doc_id", "first",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"),
     )
+    return with_corpus_start(records, index).select("doc_id", "start", "n_tokens", "ids_crc32")

@@ -31,6 +31,8 @@ class TextEncoder:
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
+        # An unaccented word is one lower-case piece, which needs no splitting.
+        self.lowers = self._split("Word") == ["word"]
         self.separable = all(
             self._split(a + gap + b) == self._split(a) + self._split(b)
             for gap in (" ", "\n") for a, b in (("it", "was"), ("end.", "7"), ("'", "s"))
@@ -45,7 +47,8 @@ class TextEncoder:
 
     def _word(self, word: str) -> bytes:
         found = []
-        for piece in self._split(word):
+        plain = self.lowers and word.isascii() and word.isalpha()
+        for piece in (word.lower(),) if plain else self._split(word):
             ids = self.pieces.get(piece)
             if ids is None:
                 ids = array("I", [t.id for t in self.tokenizer.model.tokenize(piece)]).tobytes()
