@@ -148,3 +148,8 @@ def pack_documents(
 def packing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 2048 tokens."""
     return pack_documents(read_table(spark, data_dir, "documents"), default_tokenizer("word_bpe_49k.json"))
+
+
+def packed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The pieces of the given documents, packed into sequences."""
+    return pack_documents(docs, default_tokenizer("word_bpe_49k.json"))

@@ -126,7 +126,7 @@ def secret_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def redact_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def redacted_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents with every secret in their texts replaced by a mark."""
     columns = docs.columns
     found = find_secrets(docs, default_tokenizer("byte_bpe_50k.tiktoken"))
