@@ -95,6 +95,8 @@ def redact_secrets(found: DataFrame, mark: str = "[secret]") -> DataFrame:
 
     @F.udf("string", useArrow=True)
     def redact(text, secrets):
+        if not secrets:
+            return text
         parts, at = [], 0
         for span in secrets:
             if span["start"] >= at:
@@ -102,8 +104,7 @@ def redact_secrets(found: DataFrame, mark: str = "[secret]") -> DataFrame:
             at = max(at, span["end"])
         return "".join([*parts, text[at:]])
 
-    text = F.when(F.size("secrets") > 0, redact("text", "secrets")).otherwise(F.col("text"))
-    return found.withColumn("text", text).drop("secrets")
+    return found.withColumn("text", redact("text", "secrets")).drop("secrets")
 
 
 def listed(spans: Column) -> Column:
