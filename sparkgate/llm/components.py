@@ -16,8 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     which that one has got itself, so long chains shrink fast.  Every pass is written
     to the shared folder, and nothing but whether anything changed reaches the driver.
     """
-    links = links.where(F.col("a") != F.col("b"))
-    both = stored(links.union(links.select("b", "a")).toDF("id", "next").distinct(), "links")
+    directions = F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("next")), F.struct("b", "a"))
+    both = stored(links.where(F.col("a") != F.col("b")).select(F.inline(directions)).distinct(), "links")
     found = stored(
         both.groupBy("id").agg(F.min("next").alias("component"))
         .select("id", F.least("id", "component").alias("component"), F.lit(True).alias("changed")),
