@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sparkgate.functions.numbers import NUMBER_PATTERN, strip
+
 
 def status_text(response: Column) -> Column:
     """Text after the last newline, or the whole response when it has none."""
@@ -27,7 +29,7 @@ def body(response: Column) -> Column:
 def status_code(response: Column) -> Column:
     """The status line as an int when it is one to three digits ('000' gives 0)."""
     text = status_text(response)
-    return F.when(text.rlike("^[0-9]{1,3}$"), text.cast("int"))
+    return F.when(text.rlike(r"^[0-9]{1,3}\z"), text.cast("int"))
 
 
 def elapsed_ms(start_ns: Column, end_ns: Column) -> Column:
@@ -47,21 +49,27 @@ def endpoint(path: Column) -> Column:
     """Path without query, each all-digit segment replaced by '{id}'."""
     segments = F.split(path_only(path), "/", -1)
     return F.array_join(
-        F.transform(segments, lambda s: F.when(s.rlike("^[0-9]+$"), F.lit("{id}")).otherwise(s)), "/"
+        F.transform(segments, lambda s: F.when(s.rlike(r"^[0-9]+\z"), F.lit("{id}")).otherwise(s)), "/"
     )
 
 
-def json_object(text: Column) -> Column:
-    """The text parsed as VARIANT when all of it is one JSON object, else null.
+def json_value(text: Column) -> Column:
+    """The text parsed as VARIANT when all of it is one JSON value, else null.
 
-    The parser stops after the first complete value, so the trimmed text must
-    also start with '{' and end with '}' for the object to be the whole text.
+    The parser stops after the first complete value.  So the text must parse as the
+    only element of an array and as a field of an object: whatever follows the value
+    breaks one of the two.
     """
-    trimmed = F.trim(text, F.lit(" \t\r\n"))
-    parsed = F.try_parse_json(text)
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
-    whole = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(whole & F.coalesce(is_object, F.lit(False)), parsed)
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    single = F.size(F.try_variant_get(array, "$", "array<variant>")) == 1
+    return F.when(single & field.isNotNull(), F.variant_get(array, "$[0]", "variant"))
+
+
+def json_object(text: Column) -> Column:
+    """The text parsed as VARIANT when all of it is one JSON object, else null."""
+    parsed = F.when(strip(text).startswith("{"), json_value(text))
+    return F.when(F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
 
 
 def json_type(value: Column, path: str) -> Column:
@@ -83,5 +91,5 @@ def json_number_or_text(value: Column, path: str, to: str) -> Column:
     kind = json_type(value, path)
     numeric = kind.startswith("BIGINT") | kind.startswith("DECIMAL") | kind.startswith("DOUBLE")
     text = F.when(kind == "STRING", F.trim(F.variant_get(value, path, "string")))
-    from_text = F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast(to))
+    from_text = F.when(text.rlike(NUMBER_PATTERN), text.try_cast(to))
     return F.when(numeric, F.try_variant_get(value, path, to)).otherwise(from_text)

@@ -77,14 +77,18 @@ def within_windows(
     window is expanded into the time buckets it covers and joined to the
     events on the bucket, an equi-join that shuffles on the bucket; the range
     test then runs on the matched pairs only.  A window spanning a month
-    expands into ~750 hourly rows, not into its events.
+    expands into ~750 hourly rows, not into its events, and no window expands
+    beyond the times of the events.
     """
+    bounds = events.agg(F.min(ts).cast("string"), F.max(ts).cast("string")).first()
+    first, last = (F.lit(b).cast(events.schema[ts].dataType) for b in bounds)
+    windows = windows.where((F.col(start) <= last) & (F.col(end) >= first))
     spans = (
-        windows.where(F.col(start).isNotNull() & F.col(end).isNotNull())
+        windows
         .withColumn(
             "_bucket",
-            F.explode(F.sequence(_hour_bucket(F.col(start), bucket_seconds),
-                                 _hour_bucket(F.col(end), bucket_seconds))),
+            F.explode(F.sequence(_hour_bucket(F.greatest(F.col(start), first), bucket_seconds),
+                                 _hour_bucket(F.least(F.col(end), last), bucket_seconds))),
         )
     )
     keyed = events.where(F.col(ts).isNotNull()).withColumn("_bucket", _hour_bucket(F.col(ts), bucket_seconds))

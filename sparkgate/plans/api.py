@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkgate.functions import exchanges as X
-from sparkgate.functions.numbers import NUMBER_PATTERN
+from sparkgate.functions.numbers import NUMBER_PATTERN, strip
 from sparkgate.sources.tables import read_table
 
-MAX_INLINE_ROUTES = 1000
 HEALTH_PREFIX = "/api/v2/health"
 CRITICAL_METHOD = "POST"
 CRITICAL_LIMIT_MS = 200
@@ -63,7 +62,7 @@ def order_request_items(exchanges: DataFrame) -> DataFrame:
     """
     posts = exchanges.where((F.col("method") == "POST") & F.col("request_body").isNotNull())
     raw = F.col("request_body")
-    looks_json = F.ltrim(raw).startswith("{")
+    looks_json = strip(raw).startswith("{")
     obj = F.when(looks_json, X.json_object(raw))
 
     pairs = F.transform(
@@ -80,7 +79,7 @@ def order_request_items(exchanges: DataFrame) -> DataFrame:
         return F.try_element_at(F.filter(F.col("_pairs"), lambda x: x["k"] == key), F.lit(1))["v"]
 
     form_ok = ~looks_json & F.exists(F.col("_pairs"), lambda x: x["k"] == "customer_id")
-    digits = lambda c: F.when(c.rlike("^[0-9]+$"), c.try_cast("bigint"))
+    digits = lambda c: F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))
     number_text = lambda c: F.when(F.trim(c).rlike(NUMBER_PATTERN), F.trim(c).try_cast("decimal(38,18)"))
 
     customer = F.when(
@@ -95,7 +94,7 @@ def order_request_items(exchanges: DataFrame) -> DataFrame:
     ).when(F.col("_form_ok"), _money(number_text(form("total"))))
     items = F.when(
         F.col("_obj").isNotNull(), F.variant_get(F.col("_obj"), "$.items", "variant")
-    ).when(F.col("_form_ok"), F.try_parse_json(form("items")))
+    ).when(F.col("_form_ok"), X.json_value(form("items")))
     item_array = F.try_variant_get(F.col("_items"), "$", "array<variant>")
 
     staged = (
@@ -127,79 +126,30 @@ def order_request_items(exchanges: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ route contract
 
 
-def _inline_routes(routes: list) -> Column:
-    return F.array(
-        *[
-            F.struct(
-                F.lit(r["prefix"]).cast("string").alias("prefix"),
-                F.lit(r["method"]).cast("string").alias("method"),
-                F.lit(r["expected_status"]).cast("int").alias("expected_status"),
-            )
-            for r in routes
-        ]
-    )
-
-
-def expected_status_inline(path: Column, method: Column, routes: list) -> Column:
-    """The status the contract gives a request: longest matching prefix, then
-    a rule naming the method over a rule for any method; null if none applies."""
-    if not routes:
-        return F.lit(None).cast("int")
-    applicable = F.filter(
-        _inline_routes(routes),
-        lambda r: path.startswith(r["prefix"]) & (r["method"].isNull() | (r["method"] == method)),
-    )
-    ranked = F.array_sort(
-        F.transform(
-            applicable,
-            lambda r: F.struct(
-                F.length(r["prefix"]).alias("l"),
-                r["method"].isNotNull().alias("m"),
-                r["expected_status"].alias("s"),
-            ),
-        )
-    )
-    return F.when(F.size(ranked) > 0, F.element_at(ranked, -1)["s"])
+def route_contract_check(exchanges: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each request with the status its route contract expects and a mismatch flag.
 
-
-def _expected_status_by_join(requests: DataFrame, routes: DataFrame) -> DataFrame:
-    """Scalable form for a large contract: equi-join every path prefix to the routes."""
-    prefixes = requests.select(
-        "request_id", "method",
-        F.explode(
-            F.transform(F.sequence(F.lit(0), F.length("_path")),
-                        lambda i: F.col("_path").substr(F.lit(1), i))
-        ).alias("_prefix"),
+    The longest matching prefix counts, then a rule naming the method over one for any
+    method.  A request meets the contract under those prefixes of its path that are as
+    long as some rule's, so the driver learns the distinct lengths only.
+    """
+    parsed = exchange_parse(exchanges).withColumn("_path", X.path_only(F.col("path")))
+    lengths = [r[0] for r in routes.where("prefix IS NOT NULL").select(F.length("prefix")).distinct().collect()]
+    possible = F.filter(
+        F.array(*map(F.lit, sorted(lengths))).cast("array<int>"), lambda n: n <= F.length("_path")
     )
-    r = routes.select(
-        F.col("prefix").alias("_prefix"), F.col("method").alias("_rmethod"), "expected_status"
-    ).dropDuplicates(["_prefix", "_rmethod"])
-    matched = prefixes.join(r, "_prefix").where(
-        F.col("_rmethod").isNull() | (F.col("_rmethod") == F.col("method"))
+    prefixes = parsed.select("request_id", "method", "_path", F.explode(possible).alias("_length")).select(
+        "request_id", "method", F.left("_path", F.col("_length")).alias("_prefix")
     )
-    best = matched.groupBy("request_id").agg(
-        F.max_by("expected_status", F.struct(F.length("_prefix"), F.col("_rmethod").isNotNull()))
-        .alias("expected_status")
+    rules = routes.select(F.col("prefix").alias("_prefix"), F.col("method").alias("_rule"), "expected_status")
+    best = (
+        prefixes.join(rules.dropDuplicates(["_prefix", "_rule"]), "_prefix")
+        .where(F.col("_rule").isNull() | (F.col("_rule") == F.col("method")))
+        .groupBy("request_id")
+        .agg(F.max_by("expected_status", F.struct(F.length("_prefix"), F.col("_rule").isNotNull())).alias("expected_status"))
     )
-    return requests.join(best, "request_id", "left")
-
-
-def route_contract_check(
-    exchanges: DataFrame, routes: DataFrame, max_inline: int = MAX_INLINE_ROUTES
-) -> DataFrame:
-    """Each request with the status its route contract expects and a mismatch flag."""
-    parsed = exchange_parse(exchanges).withColumn("_path", X.path_only(F.col("path")))
-    # At most max_inline + 1 rows reach the driver: that is the size check.
-    small = routes.limit(max_inline + 1).collect()
-    if len(small) <= max_inline:
-        with_expected = parsed.withColumn(
-            "expected_status",
-            expected_status_inline(F.col("_path"), F.col("method"), [r.asDict() for r in small]),
-        )
-    else:
-        with_expected = _expected_status_by_join(parsed, routes)
     mismatch = ~F.col("status_code").eqNullSafe(F.col("expected_status"))
-    return with_expected.select(
+    return parsed.join(best, "request_id", "left").select(
         "request_id", "method", "path", "status_code", "expected_status", mismatch.alias("mismatch")
     )
 

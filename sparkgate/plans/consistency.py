@@ -66,10 +66,8 @@ def order_invoice_reconciliation(orders: DataFrame, invoices: DataFrame) -> Data
     completed = _is_completed()
     per_order = orders.groupBy("id").agg(
         F.coalesce(F.bool_or(completed), F.lit(False)).alias("completed"),
-        F.count_if(completed).alias("n_completed"),
         F.count_if(completed & F.col("total").isNull()).alias("n_null_total"),
-        F.min(F.when(completed, F.col("total"))).alias("min_total"),
-        F.max(F.when(completed, F.col("total"))).alias("max_total"),
+        F.collect_set(F.when(completed, F.col("total"))).alias("totals"),
     )
     per_invoice = (
         invoices.where(F.col("order_id").isNotNull())
@@ -79,12 +77,9 @@ def order_invoice_reconciliation(orders: DataFrame, invoices: DataFrame) -> Data
     joined = per_order.join(per_invoice, "id", "full_outer")
     has_order = F.col("completed").isNotNull()
     n_inv = F.coalesce(F.col("invoice_count"), F.lit(0))
-    amount_matches = F.when(
-        F.col("amount").isNull(), F.col("n_null_total") == F.col("n_completed")
-    ).otherwise(
-        (F.col("n_null_total") == 0)
-        & (F.col("min_total") == F.col("amount"))
-        & (F.col("max_total") == F.col("amount"))
+    # One version of the order with the invoiced amount is enough.
+    amount_matches = F.when(F.col("amount").isNull(), F.col("n_null_total") > 0).otherwise(
+        F.array_contains("totals", F.col("amount"))
     )
     cls = (
         F.when(~has_order, "ORPHAN")
@@ -207,8 +202,7 @@ WITH o AS (
 ), mismatch AS (
   SELECT i.id FROM i JOIN shop_orders s ON s.id = i.id
   WHERE i.invoice_count = 1 AND s.order_status = 'COMPLETED'
-    AND s.total IS DISTINCT FROM i.amount
-  GROUP BY i.id
+  GROUP BY i.id HAVING bool_and(s.total IS DISTINCT FROM i.amount)
 ), ids AS (
   SELECT id FROM o UNION SELECT id FROM i
 )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sparkgate.plans import api, consistency, hosts, integrity, load_test, logs
 from sparkgate.plans.audit import DEFAULT_AS_OF, cutoff
+from sparkgate.functions.numbers import strip
 from sparkgate.session import new_location
 from sparkgate.sources.sinks import CHECK_RESULTS_SCHEMA, read_results, write_results
 from sparkgate.sources.tables import read_table
@@ -35,7 +36,7 @@ def stage_status(results: DataFrame, stages=STAGES) -> DataFrame:
     anything but PASS, WARNING or INFO (ERROR, null, ...) fails.
     """
     norm = results.select(
-        "run_id", F.trim("stage").alias("stage"), F.upper(F.trim("status")).alias("_status")
+        "run_id", strip(F.col("stage")).alias("stage"), F.upper(strip(F.col("status"))).alias("_status")
     )
     failed = ~F.coalesce(F.col("_status").isin(*NON_FAILING), F.lit(False))
     per_stage = norm.groupBy("run_id", "stage").agg(
@@ -270,7 +271,7 @@ def _outcome(spark, run_id, check_name, fn: Callable[[], tuple[str, float | None
     try:
         status, observed, detail = fn()
     except Exception as exc:  # an erroring check becomes a FAIL row; the others still run
-        status, observed, detail = "FAIL", None, f"error: {type(exc).__name__}: {exc}"[:500]
+        status, observed, detail = "FAIL", None, f"error: {type(exc).__name__}: {exc}"
     return (run_id, "C", check_name, status, None if observed is None else float(observed), detail)
 
 

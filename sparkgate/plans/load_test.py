@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from sparkgate.functions.numbers import timestamp_from_millis
+from sparkgate.sources.result_files import SUMMARY_MARKER, latest_summary_per_run, samples_from_csv
 from sparkgate.sources.tables import read_table
 
 # Service levels of stage D: requests per second, mean response in ms, error percentage.
@@ -208,6 +210,34 @@ def load_sla_stage(samples: DataFrame, **limits) -> DataFrame:
     return sla_verdict(load_run_summary(samples), **limits)
 
 
+def result_file_verdict(lines: DataFrame, **limits) -> DataFrame:
+    """Judge every raw result file: by its CSV records, else by its last summary line.
+
+    A file with neither, and any missing value, fails the rules concerned.
+    """
+    is_header = (F.col("line_no") == 1) & F.array_contains(F.split("line", ","), "timeStamp")
+    runs = lines.groupBy("run_id").agg(
+        F.when(F.bool_or(is_header), "csv")
+        .when(F.bool_or(F.col("line").contains(SUMMARY_MARKER)), "summary")
+        .otherwise("none").alias("form")
+    )
+    samples = samples_from_csv(lines).where("valid").withColumn("time_stamp", F.unix_millis(F.col("ts")))
+    columns = ("run_id", "rate", "mean_ms", "error_pct")
+    figures = load_run_summary(samples).select(F.lit("csv").alias("form"), *columns).union(
+        latest_summary_per_run(lines).select(F.lit("summary").alias("form"), *columns)
+    )
+    judged = runs.join(figures, ["run_id", "form"], "left").withColumn("failed_rules", failed_rules(**limits))
+    return judged.select(
+        "run_id", "form", "rate", "mean_ms", "error_pct", "failed_rules",
+        F.when(F.size("failed_rules") == 0, "PASS").otherwise("FAIL").alias("status"),
+    )
+
+
+def result_file_verdict_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which load-test result files meet the service levels."""
+    return result_file_verdict(read_table(spark, data_dir, "result_files"))
+
+
 def error_breakdown(samples: DataFrame) -> DataFrame:
     """Failed samples per run, response code and message, as shares of errors and samples."""
     per_run = samples.groupBy("run_id").agg(
@@ -249,7 +279,7 @@ def top_errors_by_label(samples: DataFrame, k: int = 5) -> DataFrame:
 
 def minute_of(epoch_ms: Column) -> Column:
     """The UTC minute an epoch-millisecond instant falls in."""
-    return F.timestamp_millis(epoch_ms - F.pmod(epoch_ms, F.lit(60000)))
+    return timestamp_from_millis(epoch_ms - F.pmod(epoch_ms, F.lit(60000)))
 
 
 def throughput_timeline(samples: DataFrame) -> DataFrame:

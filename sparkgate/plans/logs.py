@@ -21,10 +21,10 @@ TIME_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} - "
 
 def line_time(line: Column) -> Column:
     """The leading 'yyyy-MM-dd HH:mm:ss - ' time of a line; null for bare lines
-    and impossible times such as month 13."""
-    part = lambda start, length: line.substr(start, length).cast("int")
+    and impossible times such as month 13 or second 60."""
+    part = lambda start, length: line.substr(start, length).try_cast("int")
     ts = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
-    return F.when(line.rlike(TIME_PREFIX), ts)
+    return F.when(line.rlike(TIME_PREFIX) & (part(18, 2) < 60), ts)
 
 
 def run_log_parse(log: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def order_marker_extract(log: DataFrame, default: str = DEFAULT_ORDER_ID) -> Dat
         used_default.alias("used_default"),
     ).select(
         "run_id", "order_text",
-        F.when(F.col("order_text").rlike("^[+-]?[0-9]+$"), F.col("order_text").try_cast("bigint")).alias(
+        F.when(F.col("order_text").rlike(r"^[+-]?[0-9]+\z"), F.col("order_text").try_cast("bigint")).alias(
             "order_id"
         ),
         "used_default",

@@ -19,6 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkgate.functions.numbers import INTEGER_PATTERN, NUMBER_PATTERN, strip, timestamp_from_millis
 from sparkgate.operators.aggregates import latest_per_key
 from sparkgate.session import new_location
 from sparkgate.sources.tables import read_table
@@ -33,10 +34,8 @@ def _field(parts: Column, i: int) -> Column:
 
 
 def _number(text: Column, to: str) -> Column:
-    value = text.try_cast(to)
-    if to == "double":
-        value = F.when(~F.isnan(value), value)
-    return value
+    pattern = NUMBER_PATTERN if to == "double" else INTEGER_PATTERN
+    return F.when(text.rlike(pattern), text.try_cast(to))
 
 
 def parse_summary_line(line: Column) -> dict[str, Column]:
@@ -46,17 +45,17 @@ def parse_summary_line(line: Column) -> dict[str, Column]:
     '/s', 9 mean, 11 min, 13 max, 15 errors, 16 '(pct%)'.  A missing or
     non-numeric field, or NaN, becomes null.
     """
-    parts = F.split(F.trim(line), r"\s+")
+    parts = F.split(strip(line), r"\s+")
     hms = F.split(_field(parts, 5), ":")
     h, m, s = (_number(F.try_element_at(hms, F.lit(i)), "bigint") for i in (1, 2, 3))
     duration = F.when(
-        (F.size(hms) == 3) & h.isNotNull() & m.isNotNull() & s.isNotNull(), h * 3600 + m * 60 + s
+        F.size(hms) == 3, F.try_add(F.try_add(F.try_multiply(h, F.lit(3600)), F.try_multiply(m, F.lit(60))), s)
     )
     rate_text = _field(parts, 7)
     return {
         "samples": _number(_field(parts, 3), "bigint"),
         "duration_s": duration,
-        "rate": _number(F.regexp_replace(rate_text, "/s$", ""), "double"),
+        "rate": _number(F.regexp_replace(rate_text, "/s\\z", ""), "double"),
         "mean_ms": _number(_field(parts, 9), "double"),
         "min_ms": _number(_field(parts, 11), "bigint"),
         "max_ms": _number(_field(parts, 13), "bigint"),
@@ -70,9 +69,9 @@ def consistency_flag(c: dict[str, Column], tol: float = 1e-9) -> Column:
     present = F.lit(True)
     for col in c.values():
         present = present & col.isNotNull()
-    rate_ok = F.abs(c["rate"] - c["samples"] / c["duration_s"]) <= 0.05 + tol
+    rate_ok = F.abs(c["rate"] - F.try_divide(c["samples"], c["duration_s"])) <= 0.05 + tol
     order_ok = (c["min_ms"] <= c["mean_ms"] + tol) & (c["mean_ms"] <= c["max_ms"] + tol)
-    pct_ok = F.abs(c["error_pct"] - c["errors"] * 100.0 / c["samples"]) <= 0.005 + tol
+    pct_ok = F.abs(c["error_pct"] - F.try_divide(c["errors"] * 100.0, c["samples"])) <= 0.005 + tol
     checks = (c["duration_s"] > 0) & rate_ok & order_ok & (c["errors"] <= c["samples"]) & pct_ok
     return F.coalesce(present & checks, F.lit(False))
 
@@ -175,7 +174,7 @@ def samples_from_csv(lines: DataFrame) -> DataFrame:
     typed = []
     for out, (name, kind) in CSV_FIELDS.items():
         if kind == "ms":
-            value = F.timestamp_millis(ts_ms)
+            value = timestamp_from_millis(ts_ms)
         elif kind == "boolean":
             value = F.when(success_text.isin("true", "false"), success_text == "true")
         elif kind == "string":

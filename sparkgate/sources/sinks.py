@@ -1,16 +1,16 @@
 """Writes: check results by run, appends with column defaults, lookup layouts.
 
-Every write goes to a path or table the caller names.  Results are stored
-in a fixed number of run-bucket folders and written with dynamic partition
-overwrite, so re-running one gate run replaces exactly that run's rows and
-nothing else; a failed task's partial files are discarded by Spark's commit
-protocol.
+Every write goes to a path or table the caller names.  Results are only ever
+added; the newest write of a run is the one that counts, so re-running one gate
+run replaces exactly that run's rows and nothing else.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,69 +26,35 @@ CHECK_RESULTS_SCHEMA = T.StructType(
 )
 
 
-# Results are stored in this many run-bucket folders, whatever the number of runs.
-RESULT_BUCKETS = 64
-
-
-def run_bucket(run_id: Column, buckets: int = RESULT_BUCKETS) -> Column:
-    return F.pmod(F.hash(run_id.cast("bigint")), F.lit(buckets))
-
-
-def _stored(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
-    schema = T.StructType(CHECK_RESULTS_SCHEMA.fields + [T.StructField("run_bucket", T.IntegerType())])
-    try:
-        return spark.read.schema(schema).format(fmt).load(path)
-    except AnalysisException:
-        return None
-
-
-def write_results(
-    results: DataFrame, path: str, fmt: str = "parquet", buckets: int = RESULT_BUCKETS
-) -> None:
-    """Store check results by run: the runs in ``results`` replace their stored
-    rows, every other run stays as it was.
+def write_results(results: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Store check results by run: the runs in ``results`` replace their stored rows.
 
-    Runs are grouped into ``buckets`` folders (a hash of the run id), so the
-    folder count stays fixed however many runs accumulate.  A write rereads
-    only the buckets its runs fall in, drops those runs' old rows, and
-    replaces the buckets with dynamic partition overwrite: old files go only
-    when the job commits, so a failed write leaves the store unchanged.
+    A write adds a folder, numbered by its time, and touches no other; readers take
+    each run from its newest write.  So writers don't disturb each other, a failed
+    write changes nothing, and no history is read or written again.
     """
-    spark = results.sparkSession
-    cols = [f.name for f in CHECK_RESULTS_SCHEMA.fields]
-    new = results.select(*cols).withColumn("run_bucket", run_bucket(F.col("run_id"), buckets))
-    stored = _stored(spark, path, fmt)
-    if stored is not None:
-        touched = new.select("run_id", "run_bucket").distinct()
-        kept = stored.join(touched.select("run_bucket").distinct(), "run_bucket", "left_semi").join(
-            touched.select("run_id"), "run_id", "left_anti"
-        )
-        new = kept.select(*cols, "run_bucket").unionByName(new)
-    tasks = spark.sparkContext.defaultParallelism
-    (
-        new.repartition(tasks, "run_bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_bucket")
-        .format(fmt)
-        .save(path)
-    )
+    results.select(*CHECK_RESULTS_SCHEMA.names).write.format(fmt).save(f"{path}/write={time.time_ns()}")
 
 
 def read_results(
-    spark: SparkSession, path: str, fmt: str = "parquet", run_id: int | None = None,
-    buckets: int = RESULT_BUCKETS,
+    spark: SparkSession, path: str, fmt: str = "parquet", run_id: int | None = None
 ) -> DataFrame:
-    """Stored results with their declared types; with ``run_id``, only that run
-    (one bucket folder is read)."""
-    stored = _stored(spark, path, fmt)
-    if stored is None:
+    """Stored results with their declared types; with ``run_id``, only that run.
+
+    A store that doesn't exist yet is empty; any other failure to read it is raised.
+    """
+    schema = T.StructType([*CHECK_RESULTS_SCHEMA.fields, T.StructField("write", T.LongType())])
+    try:
+        stored = spark.read.schema(schema).format(fmt).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], CHECK_RESULTS_SCHEMA)
     if run_id is not None:
-        stored = stored.where(
-            (F.col("run_bucket") == run_bucket(F.lit(run_id), buckets)) & (F.col("run_id") == run_id)
-        )
-    return stored.select(*[f.name for f in CHECK_RESULTS_SCHEMA.fields])
+        stored = stored.where(F.col("run_id") == run_id)
+    newest = stored.groupBy(F.col("run_id").alias("_run")).agg(F.max("write").alias("_newest"))
+    current = stored["run_id"].eqNullSafe(newest["_run"]) & (stored["write"] == newest["_newest"])
+    return stored.join(newest, current, "left_semi").select(*CHECK_RESULTS_SCHEMA.names)
 
 
 def append_rows(

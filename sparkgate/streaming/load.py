@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from sparkgate.operators.aggregates import latest_per_key
 from sparkgate.plans import load_test
+from sparkgate.functions.numbers import timestamp_from_millis
 from sparkgate.session import new_location
 from sparkgate.streaming.sources import epoch_writer, run_available, stream_table
 
@@ -67,7 +68,7 @@ def start_window_sla(
     for an endless feed.  Output goes to the exactly-once file sink.
     """
     timed = samples.where(F.col("time_stamp").isNotNull()).withColumn(
-        "event_ts", F.timestamp_millis("time_stamp")
+        "event_ts", timestamp_from_millis(F.col("time_stamp"))
     )
     windows = (
         timed.withWatermark("event_ts", watermark)
@@ -137,7 +138,7 @@ def start_sample_ingest(samples: DataFrame, location: str) -> None:
     epoch=<id>``, split into ``table=samples`` and ``table=quarantine``, so
     the batch is read once and a replay overwrites its own folder."""
     valid = F.col("run_id").isNotNull() & F.col("label").isNotNull()
-    typed = samples.withColumn("ts", F.timestamp_millis("time_stamp")).withColumn(
+    typed = samples.withColumn("ts", timestamp_from_millis(F.col("time_stamp"))).withColumn(
         "table", F.when(valid, F.lit("samples")).otherwise(F.lit("quarantine"))
     )
 

@@ -124,15 +124,6 @@ def test_order_request_items_matches_python(spark, data_root, folder):
     assert got == want
 
 
-def test_routes_inline_and_join_agree(spark, sf001):
-    from sparkgate.sources.tables import read_table
-
-    ex, routes = read_table(spark, sf001, "api_exchanges"), read_table(spark, sf001, "api_routes")
-    inline = sorted(tuple(r) for r in api.route_contract_check(ex, routes).collect())
-    joined = sorted(tuple(r) for r in api.route_contract_check(ex, routes, max_inline=0).collect())
-    assert inline == joined
-
-
 def test_route_contract_examples(spark):
     # Routes and exchanges below are made up for the test.
     routes = spark.createDataFrame(

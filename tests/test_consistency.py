@@ -57,7 +57,7 @@ def test_reconciliation_classes(spark):
         (5, 1, "COMPLETED", "10.00"),   # AMOUNT_MISMATCH
         (6, 1, "COMPLETED", None),      # OK: null equals null
         (7, 1, "PENDING", "1.00"),      # not listed
-        (8, 1, "COMPLETED", "10.00"),   # two versions with different totals
+        (8, 1, "COMPLETED", "10.00"),   # OK: one of two versions has the amount
         (8, 1, "COMPLETED", "11.00"),
     ])
     invoices = _invoices(spark, [
@@ -68,7 +68,7 @@ def test_reconciliation_classes(spark):
            for r in c.order_invoice_reconciliation(orders, invoices).collect()}
     assert got == {
         1: ("OK", 1), 2: ("MISSING", 0), 3: ("UNEXPECTED", 1), 4: ("DUPLICATE", 2),
-        5: ("AMOUNT_MISMATCH", 1), 6: ("OK", 1), 8: ("AMOUNT_MISMATCH", 1), 99: ("ORPHAN", 1),
+        5: ("AMOUNT_MISMATCH", 1), 6: ("OK", 1), 8: ("OK", 1), 99: ("ORPHAN", 1),
     }
 
 

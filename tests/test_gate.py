@@ -46,12 +46,12 @@ def test_results_store_replaces_only_rewritten_run(spark):
     assert got == [(1, "A", "FAIL"), (2, "A", "PASS")]
     # Many runs share a bucket folder; rewriting one keeps its neighbours.
     many = _results(spark, [(r, "B", "PASS") for r in range(10, 400)])
-    write_results(many, location, buckets=4)
-    write_results(_results(spark, [(11, "B", "FAIL"), (11, "C", "PASS")]), location, buckets=4)
+    write_results(many, location)
+    write_results(_results(spark, [(11, "B", "FAIL"), (11, "C", "PASS")]), location)
     rows = read_results(spark, location).collect()
     assert len(rows) == 2 + 390 - 1 + 2
     assert sorted((r.stage, r.status) for r in rows if r.run_id == 11) == [("B", "FAIL"), ("C", "PASS")]
-    one = read_results(spark, location, run_id=11, buckets=4).collect()
+    one = read_results(spark, location, run_id=11).collect()
     assert len(one) == 2
 
 
