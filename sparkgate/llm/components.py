@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     which that one has got itself, so long chains shrink fast.  Every pass is written
     to the shared folder, and nothing but whether anything changed reaches the driver.
     """
-    directions = F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("next")), F.struct("b", "a"))
+    directions = F.array(*(F.struct(F.col(x).alias("id"), F.col(y).alias("next")) for x, y in ("ab", "ba")))
     both = stored(links.where(F.col("a") != F.col("b")).select(F.inline(directions)).distinct(), "links")
     found = stored(
         both.groupBy("id").agg(F.min("next").alias("component"))

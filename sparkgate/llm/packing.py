@@ -25,9 +25,9 @@ WINDOW = 2048
 END_OF_DOCUMENT = 1
 #: Cost of a cut, in tokens of padding: at a document's end, a sentence's end, anywhere else.
 PENALTIES = (0, 2, 8)
-#: Of the sentence ends in so many tokens, the last is a possible cut; a stretch of
-#: twice that length without any gets cuts between tokens.
-STRETCH = 64
+#: Stretches in a window.  Of the sentence ends in a stretch, the last is a possible cut;
+#: two stretches without any get cuts between tokens.
+STRETCHES = 32
 #: Tokens that are cut at once; the unfinished last window is carried over.
 BLOCK = 1 << 19
 PIECES = (
@@ -102,7 +102,7 @@ def pack_documents(
             nonlocal waiting, held, sequence
             ids = np.concatenate([w[2] for w in waiting])
             doc_ends = np.cumsum([len(w[2]) for w in waiting])
-            at, kind = possible_cuts(doc_ends, np.flatnonzero(ends_sentence[ids]) + 1, max(1, min(STRETCH, window // 2)))
+            at, kind = possible_cuts(doc_ends, np.flatnonzero(ends_sentence[ids]) + 1, max(1, window // STRETCHES))
             cuts = best_cuts(at.tolist(), np.take(penalties, kind).tolist(), window)
             if not last:
                 cuts.pop()
