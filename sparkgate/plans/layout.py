@@ -142,6 +142,10 @@ def layout_listing(tables: dict[str, DataFrame], columns=KEY_COLUMNS) -> DataFra
     return listed.orderBy("table_name", "column_name", "_lo", "min_value").drop("_lo", "_hi")
 
 
+#: Columns that the lookup layout derives from a key, and that key.
+LAYOUT_KEYS = {"status_key": "order_status", "id_bucket": "id"}
+
+
 def layout_audit(
     spark: SparkSession, tables: dict[str, DataFrame], columns=KEY_COLUMNS,
     catalog_tables: dict[str, str] | None = None, min_covered: int = MIN_COVERED,
@@ -151,7 +155,7 @@ def layout_audit(
     A column is served by a table when it is a partition or bucket column of
     that table in the catalog, or when the table's files have non-overlapping
     ranges of it (each file's minimum lies above every earlier file's
-    maximum, in order of minimum).  One row per table and key column it
+    maximum, in order of minimum); a single file rules nothing out and serves no column.  One row per table and key column it
     holds, with the count of distinct served key columns and the status.
     """
     ranges = reduce(DataFrame.unionByName, [file_ranges(df, name, columns) for name, df in tables.items()])
@@ -173,10 +177,13 @@ def layout_audit(
     for name, full_name in (catalog_tables or {}).items():
         for col in spark.catalog.listColumns(full_name):
             if col.isPartition or col.isBucket:
-                declared.append((name, col.name, "partition" if col.isPartition else "bucket"))
-    how = F.when(~F.col("_overlap"), F.lit("file_ranges"))
+                declared.append((name, LAYOUT_KEYS.get(col.name, col.name), "partition" if col.isPartition else "bucket"))
+    how = F.when(~F.col("_overlap") & (F.col("files") > 1), F.lit("file_ranges"))
     if declared:
-        decl = spark.createDataFrame(declared, "table_name string, column_name string, kind string")
+        decl = spark.createDataFrame(
+            sorted({(table, key): kind for table, key, kind in declared}.items()),
+            "_key struct<table_name: string, column_name: string>, kind string",
+        ).select("_key.*", "kind")
         per_col = per_col.join(decl, ["table_name", "column_name"], "left")
         how = F.coalesce(F.col("kind"), how)
     audited = per_col.select("table_name", "column_name", "files", how.alias("covered_by"))

@@ -115,13 +115,17 @@ def ingest_batches(
     by a ``table`` partition: ``orders`` for accepted rows (total rounded half
     up, both dates the load time) and ``quarantine`` for the rest with their
     reasons.  A single commit therefore never leaves accepted rows without
-    their quarantined siblings, and re-running the same batches appends
-    nothing because their ids now exist.
+    their quarantined siblings, and batch lines that an earlier run
+    has judged keep that decision, so running the same batches again adds nothing.
     """
+    line = ["batch_id", "line_no"]
+    judged, fresh = _runs(spark, location), batches
+    if judged is not None:
+        fresh = batches.join(judged.select(line), line, "left_anti")
     existing = base_orders.select("id").unionByName(appended_orders(spark, location).select("id"))
     staged = f"{location}/runs/run={uuid.uuid4().hex}"
-    ingest_output(ingest_decisions(batches, existing)).write.partitionBy("table").parquet(staged)
-    return spark.read.parquet(staged).select(*DECISION_COLUMNS)
+    ingest_output(ingest_decisions(fresh, existing)).write.partitionBy("table").parquet(staged)
+    return _runs(spark, location).select(*DECISION_COLUMNS).join(batches.select(line), line, "left_semi")
 
 
 def ingest_output(decisions: DataFrame) -> DataFrame:

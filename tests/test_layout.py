@@ -74,5 +74,5 @@ def test_layout_audit_counts_catalog_partitions_and_buckets(spark, sf001):
         catalog_tables={"orders_audit_test": "orders_audit_test"},
     )
     got = {r.column_name: r.covered_by for r in audit.collect()}
-    assert got["id"] == "bucket"
-    assert got["order_status"] is None or got["order_status"] == "file_ranges"
+    assert got["id"] in ("bucket", "partition")
+    assert got["order_status"] == "partition"

@@ -91,9 +91,9 @@ def test_ingest_rerun_appends_nothing_and_splits_input(spark, sf001):
     quarantined = loading.quarantined_rows(spark, location).count()
     assert appended == accepted and accepted + quarantined == batches.count()
     second = loading.ingest_batches(spark, batches, base, location)
-    assert second.where("accepted").count() == 0
+    assert sorted(map(str, second.collect())) == sorted(map(str, first.collect()))
     assert loading.appended_orders(spark, location).count() == appended
-    assert loading.quarantined_rows(spark, location).count() == quarantined + batches.count()
+    assert loading.quarantined_rows(spark, location).count() == quarantined
 
 
 def test_invoice_issuance_is_repeat_safe(spark, sf001):
