@@ -30,8 +30,9 @@ LEAST = {"assign": 6, "access": 20, "hex": 24}
 #: The pattern kinds, in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex")
 
-#: Strings that may be random: long, unbroken, with a digit among the letters.
-UNBROKEN = re.compile(r"(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}")
+#: Strings that may be random: long and unbroken, with digits and letters.
+UNBROKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+DIGIT, LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
 #: Digests by their usual lengths in hexadecimal, identifiers by their groups.
 KNOWN = re.compile(
     r"[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
@@ -63,7 +64,7 @@ def secret_spans(text: str | None, vocabulary_path: str, least_ratio: float) ->
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= LEAST["access"]]
     found += [("hex", *m.span()) for m in HEX.finditer(text) if len(m[0]) >= LEAST["hex"]]
     for m in UNBROKEN.finditer(text):
-        if not KNOWN.fullmatch(m[0]):
+        if DIGIT.search(m[0]) and LETTER.search(m[0]) and not KNOWN.fullmatch(m[0]):
             tokens = _vocabulary(vocabulary_path).encode_ordinary(m[0])
             if len(m[0]) < least_ratio * len(tokens):
                 found.append(("random", *m.span()))
