@@ -10,7 +10,9 @@ General Public License" doesn't also count as the general one.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from functools import cache
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -109,7 +111,7 @@ def signatures() -> tuple[Signature, ...]:
 
 
 def detect(words: str) -> list[tuple[str, int, int, float]]:
-    """Detections (label, start, end, score) in space-joined words, by priority.
+    """Detections (label, start, end, score) in space-joined words, by place.
 
     Of two detections of which one contains the other, the longer stays; of two
     with equal extent, the one of higher priority.
@@ -119,10 +121,11 @@ def detect(words: str) -> list[tuple[str, int, int, float]]:
         for s in signatures() if s.keyword in words
         for m in s.pattern.finditer(words)
     ]
-    kept: list[tuple[str, int, int, float]] = []
-    for one in sorted(found, key=lambda f: f[1] - f[2]):  # stable: priority decides among equals
-        if not any(k[1] <= one[1] and one[2] <= k[2] for k in kept):
+    kept, reached = [], 0
+    for one in sorted(found, key=lambda f: (f[1], -f[2])):  # stable: priority decides among equals
+        if one[2] > reached:
             kept.append(one)
+            reached = one[2]
     return kept
 
 
@@ -134,9 +137,10 @@ def scan(text: str | None) -> dict:
     if not any(hint in lowered for hint in HINTS):
         return out
     joined = " ".join(words)
+    starts = list(accumulate((len(word) + 1 for word in words), initial=0))
 
     def word_at(position: int) -> int:
-        return joined.count(" ", 0, position)
+        return bisect_right(starts, position) - 1
 
     for phrase, label in PHRASES.items():
         for m in re.finditer(rf"(?<![^ ]){phrase}(?![^ ])", joined):
