@@ -24,7 +24,8 @@ class TableContract:
 
     ``max_bytes`` holds UTF-8 length limits of string columns, ``primary_key``
     and ``unique`` the key rules, ``required`` the columns that may not be
-    null (an empty string counts as null), ``allowed`` the closed value sets.
+    null (an empty string counts as null), ``allowed`` the closed value sets and
+    ``references`` the table and column whose values a column may hold.
     """
 
     name: str
@@ -35,6 +36,7 @@ class TableContract:
     max_bytes: dict[str, int] = field(default_factory=dict)
     allowed: dict[str, tuple[str, ...]] = field(default_factory=dict)
     non_negative: tuple[str, ...] = ()
+    references: dict[str, tuple[str, str]] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -78,6 +80,7 @@ INVOICES = TableContract(
     primary_key=("id",),
     unique=(("invoice_number",),),
     max_bytes={"invoice_number": 50},
+    references={"order_id": ("shop_orders", "id")},
 )
 
 CUSTOMERS = TableContract(

@@ -16,7 +16,7 @@ from sparkgate.session import build_session
 
 TABLES = (
     "shop_customers shop_orders shop_invoices order_batches load_samples result_files "
-    "run_log api_exchanges api_routes host_metrics probes gate_checks"
+    "run_log api_exchanges api_routes host_metrics probes gate_checks sample_arrivals"
 ).split()
 
 

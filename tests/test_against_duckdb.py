@@ -17,6 +17,8 @@ MODULES = [
     "sparkgate.plans.integrity",
     "sparkgate.plans.audit",
     "sparkgate.plans.load_test",
+    "sparkgate.plans.load_trends",
+    "sparkgate.plans.declared_rules",
     "sparkgate.plans.api",
     "sparkgate.plans.hosts",
     "sparkgate.plans.logs",
