@@ -19,28 +19,11 @@ def duplicate_groups(df: DataFrame, keys: list[str], count_name: str = "row_coun
     )
 
 
-def repeated_values(
-    df: DataFrame, table: str, column: str, primary: bool
-) -> DataFrame:
-    """Values of ``column`` held by more than one row.
-
-    A primary key also reports its nulls as one row with a null value; a
-    unique column ignores nulls.  Values compare exactly.
-    """
-    counted = df.groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("row_count"))
-    bad = (F.col("_v").isNotNull() & (F.col("row_count") > 1))
-    if primary:
-        bad = bad | F.col("_v").isNull()
-    return counted.where(bad).select(
-        F.lit(table).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        F.col("_v").cast("string").alias("key_value"),
-        F.col("row_count").cast("bigint").alias("row_count"),
-    )
-
-
 def repeated_key_values(df: DataFrame, table: str, rules: list[tuple[str, bool]]) -> DataFrame:
-    """``repeated_values`` for several columns of one table in one scan.
+    """Values that several rows hold, for several key columns in one scan.
+
+    A primary key also reports its nulls as one row with a null value; a unique
+    column ignores nulls.  Values compare exactly.
 
     Each row is expanded into one (column, value) pair per rule and counted
     in a single aggregate, so the table is read once whatever the number of

@@ -10,14 +10,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkgate.functions.numbers import money_text
-from sparkgate.operators.aggregates import duplicate_groups, repeated_key_values, violation_summary
+from sparkgate.operators.aggregates import duplicate_groups, repeated_key_values
 from sparkgate.operators.checks import below, missing, outside_domain, too_long
-from sparkgate.operators.joins import foreign_key_violations, orphans
-from sparkgate.plans.consistency import completed_without_invoice
+from sparkgate.operators.joins import flag_referenced, foreign_key_violations, orphans
 from sparkgate.sources.tables import CUSTOMERS, INVOICES, ORDER_STATUSES, ORDERS, read_table
 
 
@@ -129,17 +128,41 @@ def order_status_distribution(orders: DataFrame) -> DataFrame:
 def violation_summaries(
     orders: DataFrame, invoices: DataFrame, customers: DataFrame, max_ids: int = 10
 ) -> DataFrame:
-    """Counts, smallest offending ids and PASS/FAIL for four order checks."""
-    checks = [
-        violation_summary(
-            completed_without_invoice(orders, invoices), "completed_without_invoice",
-            "order_id", max_ids, distinct_rows=True,
-        ),
-        violation_summary(orphaned_orders(orders, customers), "orphaned_orders", "id", max_ids),
-        violation_summary(invalid_status_rows(orders), "invalid_status", "id", max_ids),
-        violation_summary(negative_total_rows(orders), "negative_totals", "id", max_ids),
-    ]
-    return reduce(DataFrame.unionByName, checks)
+    """Counts, smallest offending ids and PASS/FAIL for four order checks.
+
+    Each order row is tagged once with the checks it fails.  Completed orders count
+    once per id, the others per row.
+    """
+    known = flag_referenced(orders, "id", invoices, "order_id", "_invoiced")
+    known = flag_referenced(known, "customer_id", customers, "id", "_has_customer")
+    checks = {
+        "completed_without_invoice": (F.col("order_status") == "COMPLETED") & ~F.col("_invoiced") & F.col("id").isNotNull(),
+        "orphaned_orders": ~F.col("_has_customer"),
+        "invalid_status": invalid_status(),
+        "negative_totals": below(F.col("total"), 0),
+    }
+    failed = F.array_compact(F.array(*(F.when(broken, F.lit(name)) for name, broken in checks.items())))
+    per_id = known.select(F.explode(failed).alias("check_name"), "id").groupBy("check_name", "id").agg(
+        F.count("*").alias("n")
+    )
+    once = F.col("check_name") == "completed_without_invoice"
+    counts = per_id.groupBy("check_name").agg(F.sum(F.when(once, 1).otherwise(F.col("n"))).alias("violations"))
+    # The condition on n keeps both uses of per_id equal, so it is computed once.
+    by_id = Window.partitionBy("check_name").orderBy("id")
+    smallest = (
+        per_id.where(F.col("id").isNotNull() & (F.col("n") > 0))
+        .withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= max_ids)
+        .groupBy("check_name").agg(F.sort_array(F.collect_list("id")).alias("sample_ids"))
+    )
+    names = orders.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, checks))).alias("check_name"))
+    found = (
+        names.unionByName(counts, allowMissingColumns=True).unionByName(smallest, allowMissingColumns=True)
+        .groupBy("check_name").agg(
+            F.coalesce(F.sum("violations"), F.lit(0)).cast("bigint").alias("violations"),
+            F.coalesce(F.max("sample_ids"), F.array().cast("array<bigint>")).alias("sample_ids"),
+        )
+    )
+    return found.withColumn("status", F.when(F.col("violations") > 0, "FAIL").otherwise("PASS"))
 
 
 def normalized_key_collisions(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:

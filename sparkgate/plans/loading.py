@@ -16,11 +16,13 @@ appended rows never depend on a re-evaluation that already sees them.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkgate.functions.numbers import money_text
 from sparkgate.operators.aggregates import latest_per_key
@@ -275,15 +277,18 @@ def current_order_state(orders: DataFrame) -> DataFrame:
 def write_current_state(spark: SparkSession, orders: DataFrame, path: str) -> DataFrame:
     """Replace the stored current state at ``path`` and read it back.
 
-    The result is range-partitioned and sorted by id, so each output file
-    holds one slice of the key space and an id lookup reads one file's row
-    groups.  The number of slices follows the session's shuffle partitions
-    (AQE merges slices that come out small).
+    Each write adds a version and readers take the newest one, so the previous
+    state stays in use until the new one is complete and a failed write loses
+    nothing.  The files keep the merge's partitioning by id and are sorted by it.
     """
-    current_order_state(orders).repartitionByRange("id").sortWithinPartitions("id").write.mode(
-        "overwrite"
-    ).parquet(path)
-    return spark.read.parquet(path)
+    current_order_state(orders).sortWithinPartitions("id").write.parquet(f"{path}/version={time.time_ns()}")
+    return read_current_state(spark, path)
+
+
+def read_current_state(spark: SparkSession, path: str) -> DataFrame:
+    versions = spark.read.schema(T.StructType([*ORDERS.schema, T.StructField("version", T.LongType())])).parquet(path)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == F.lit(newest)).select(*ORDERS.columns)
 
 
 # ---------------------------------------------------------------- jobs

@@ -62,10 +62,10 @@ def start_window_sla(
 ) -> None:
     """Aggregate samples per run and tumbling event-time window.
 
-    A window is emitted once the watermark (latest event time seen minus
-    ``watermark``) passes its end; samples arriving behind the watermark are
-    dropped, and state for emitted windows is freed, so state stays bounded
-    for an endless feed.  Output goes to the exactly-once file sink.
+    Every micro-batch writes the windows it changed to its epoch folder, so the
+    newest windows have a verdict too.  Samples arriving behind the watermark
+    (latest event time seen minus ``watermark``) are dropped and the state of
+    windows behind it is freed, so state stays bounded for an endless feed.
     """
     timed = samples.where(F.col("time_stamp").isNotNull()).withColumn(
         "event_ts", timestamp_from_millis(F.col("time_stamp"))
@@ -83,16 +83,19 @@ def start_window_sla(
             "samples", "errors", "mean_ms",
         )
     )
-    writer = windows.writeStream.outputMode("append").format("parquet").option("path", f"{location}/windows")
+    writer = windows.writeStream.outputMode("update").foreachBatch(
+        epoch_writer({"windows": lambda batch, epoch: batch}, location)
+    )
     run_available(writer, f"{location}/_checkpoint")
 
 
 def read_window_sla(spark: SparkSession, location: str, **limits) -> DataFrame:
-    """Emitted windows with their throughput, error share and SLA verdict."""
+    """Each window's latest figures with their throughput, error share and SLA verdict."""
     try:
-        windows = spark.read.parquet(f"{location}/windows")
+        updates = spark.read.parquet(f"{location}/windows")
     except AnalysisException:
         return spark.createDataFrame([], WINDOW_SLA_SCHEMA)
+    windows = latest_per_key(updates, ["run_id", "window_start", "window_end"], [F.col("epoch")])
     seconds = F.unix_timestamp("window_end") - F.unix_timestamp("window_start")
     summary = windows.select(
         "run_id", "window_start", "window_end",
@@ -188,8 +191,7 @@ SELECT run_id, make_timestamp(time_stamp * 1000) AS ts, time_stamp, elapsed, lab
 FROM load_samples WHERE run_id IS NOT NULL AND label IS NOT NULL
 """
 
-# When the whole table arrives in one micro-batch, the emitted windows are
-# exactly those ending at or before the newest event time minus the watermark.
+# When the whole table arrives in one micro-batch, no sample is late.
 STREAM_WINDOW_SLA_SQL = """
 WITH s AS (
   SELECT run_id, make_timestamp(time_stamp * 1000) AS ts, elapsed, success
@@ -200,7 +202,7 @@ WITH s AS (
     CAST(count(*) AS BIGINT) AS samples, CAST(count(*) FILTER (WHERE NOT success) AS BIGINT) AS errors,
     avg(elapsed) AS mean_ms
   FROM s GROUP BY ALL
-), m AS (SELECT max(ts) - INTERVAL 10 MINUTE AS wm FROM s)
+)
 SELECT run_id, window_start, window_end, samples, errors, mean_ms, samples / 60.0 AS rate,
   100.0 * errors / samples AS error_pct,
   list_sort(list_filter([
@@ -210,5 +212,5 @@ SELECT run_id, window_start, window_end, samples, errors, mean_ms, samples / 60.
     AS failed_rules,
   CASE WHEN coalesce(100.0 * errors / samples <= 1, false) AND coalesce(mean_ms <= 500, false)
         AND coalesce(samples / 60.0 >= 100, false) THEN 'PASS' ELSE 'FAIL' END AS status
-FROM w, m WHERE w.window_end <= m.wm
+FROM w
 """

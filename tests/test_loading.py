@@ -8,6 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from sparkgate.plans import loading
 from sparkgate.session import new_location
@@ -137,3 +138,17 @@ def test_current_state_prefers_latest_and_nulls_lowest(spark):
     got = {r.id: (r.order_status, r.total) for r in loading.current_order_state(df).collect()}
     assert got == {1: ("COMPLETED", D("1.00")), 2: ("PENDING", D("1.00")),
                    3: ("PENDING", D("2.00")), 4: ("X", D("1.00"))}
+
+
+def test_a_failed_write_keeps_the_current_state(spark):
+    path = new_location(spark, "current-state-test")
+    row = "id bigint, customer_id bigint, order_status string, total decimal(10,2), created_date timestamp_ntz, updated_date timestamp_ntz"
+    orders = spark.createDataFrame([(1, 5, "PENDING", None, None, None)], row)
+    loading.write_current_state(spark, orders, path)
+    with pytest.raises(Exception, match="broken row"):
+        loading.write_current_state(
+            spark, orders.withColumn("order_status", F.raise_error(F.lit("broken row")).cast("string")), path
+        )
+    assert [r.order_status for r in loading.read_current_state(spark, path).collect()] == ["PENDING"]
+    loading.write_current_state(spark, orders.withColumn("order_status", F.lit("COMPLETED")), path)
+    assert [r.order_status for r in loading.read_current_state(spark, path).collect()] == ["COMPLETED"]

@@ -144,9 +144,8 @@ def test_window_sla_drops_samples_behind_the_watermark(spark):
     put(1, [{"run_id": 1, "time_stamp": base + 2000, "elapsed": 30, "success": True}])
     load.start_window_sla(stream(), location)
     got = {r.window_start.minute: (r.samples, r.errors) for r in load.read_window_sla(spark, location).collect()}
-    # Minute 0 was emitted once with its first sample; the late one was dropped.
-    # Minute 30 is still within the watermark and not yet emitted.
-    assert got == {0: (1, 0)}
+    # The late sample of minute 0 was dropped; minute 30, the newest, has its verdict.
+    assert got == {0: (1, 0), 30: (1, 1)}
 
 
 def test_sample_ingest_quarantines_rows_without_run_or_label(spark):
