@@ -9,11 +9,15 @@ and a text holding one of the tokenizer's own special strings, is encoded whole.
 from __future__ import annotations
 
 import os
+import re
+import string
 from array import array
 from functools import cache
 
 #: Entries each of a worker's two caches may hold (about 100 MB each).
 CACHE_ENTRIES = 400_000
+#: How many tokenizers split lower-case ASCII words: endings, letters, single digits, marks.
+ASCII_PIECES = re.compile("'(?:[stmd]|re|ve|ll)|[a-z]+|[0-9]|[^a-z0-9]+")
 
 
 def default_tokenizer(name: str) -> str:
@@ -31,8 +35,9 @@ class TextEncoder:
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
-        # An unaccented word is one lower-case piece, which needs no splitting.
-        self.lowers = self._split("Word") == ["word"]
+        # If so, an expression splits such words, which is faster than the tokenizer.
+        probe = "".join(f"{mark}Ab{mark}{mark}78c" for mark in string.punctuation) + "I'm'd'S'T'll've're'x"
+        self.plain = self._split(probe) == ASCII_PIECES.findall(probe.lower())
         self.separable = all(
             self._split(a + gap + b) == self._split(a) + self._split(b)
             for gap in (" ", "\n") for a, b in (("it", "was"), ("end.", "7"), ("'", "s"))
@@ -47,8 +52,8 @@ class TextEncoder:
 
     def _word(self, word: str) -> bytes:
         found = []
-        plain = self.lowers and word.isascii() and word.isalpha()
-        for piece in (word.lower(),) if plain else self._split(word):
+        plain = self.plain and word.isascii() and word.isprintable()
+        for piece in ASCII_PIECES.findall(word.lower()) if plain else self._split(word):
             ids = self.pieces.get(piece)
             if ids is None:
                 ids = array("I", [t.id for t in self.tokenizer.model.tokenize(piece)]).tobytes()
