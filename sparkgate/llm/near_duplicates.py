@@ -195,40 +195,70 @@ def similar_pairs(sets: list[np.ndarray]) -> np.ndarray:
     return 100 * both >= SIMILAR * (sizes[:, None] + sizes - both)
 
 
-def _verified_links(candidates: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all similar documents within each candidate group.
-
-    ``candidates`` holds doc_id, text and component.  Large groups are split into
-    blocks, and every pair of blocks is a task of its own.
-    """
-    sizes = candidates.groupBy("component").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    paired = (
-        candidates.join(sizes, "component")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("component", F.least(block, "other").alias("i"), F.greatest(block, "other").alias("j"), "doc_id", "text")
-        .repartition("component", "i", "j")
-        .sortWithinPartitions("component", "i", "j")
-    )
+def _compared(grouped: DataFrame) -> DataFrame:
+    """For every document of a group (component, i, j): the first one, by id, that it
+    reaches over links inside that group."""
 
     def compare(batches: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
-        def links() -> dict[str, list]:
+        def reached() -> dict[str, list]:
             group = linked_groups(similar_pairs(sets))
-            return {"a": [i for i, g in zip(ids, group) if ids[g] != i], "b": [ids[g] for i, g in zip(ids, group) if ids[g] != i]}
+            return {"component": [current[0]] * len(ids), "a": ids, "b": [ids[g] for g in group]}
 
         current, ids, sets = None, [], []
         for batch in batches:
             for component, i, j, doc_id, text in zip(*(batch[c] for c in ("component", "i", "j", "doc_id", "text"))):
                 if (component, i, j) != current:
                     if len(ids) > 1:
-                        yield links()
+                        yield reached()
                     current, ids, sets = (component, i, j), [], []
                 ids.append(doc_id)
                 sets.append(shingles(text))
         if len(ids) > 1:
-            yield links()
+            yield reached()
 
-    return map_batches(paired, compare, "a long, b long")
+    cell = ("component", "i", "j")
+    dealt = grouped.select(*cell, "doc_id", "text").repartition(*cell).sortWithinPartitions(*cell, "doc_id")
+    return map_batches(dealt, compare, "component long, a long, b long")
+
+
+def _verified_links(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all similar documents within each candidate group.
+
+    ``groups`` holds id and component, the smallest id of the group.  A large group is
+    split into blocks, and the document that names it joins every block.  Whatever
+    reaches that one is connected already, so only the others still have to meet the
+    other blocks; a family of copies of any size takes one comparison per block.
+    """
+    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    members = stored(groups.join(sizes, "component").withColumn("block", block), "candidates")
+    blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
+    once = members.select(
+        F.col("id").alias("doc_id"), "component", F.lit(-1).alias("i"),
+        F.explode(F.when(F.col("id") == F.col("component"), blocks).otherwise(F.array("block"))).alias("j"),
+    )
+    near = stored(_compared(texts.join(once, "doc_id")), "block-links")
+    links = near.where("a != b").select("a", "b")
+
+    apart = near.where("b != component").select(F.col("a").alias("id")).distinct()
+    asking = members.where("blocks > 1").join(apart, "id", "left_semi")
+    if not asking.limit(1).count():
+        return links
+    rounds = asking.groupBy("component").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("rounds"))
+    own_round = F.pmod(F.xxhash64("id", F.lit(1)), F.col("rounds")).cast("int")
+    asks = F.transform(blocks, lambda j: F.struct(own_round.alias("i"), j.alias("j")))
+    answers = F.transform(
+        F.sequence(F.lit(0), F.col("rounds") - 1), lambda i: F.struct(i.alias("i"), F.col("block").alias("j"))
+    )
+    again = (
+        members.join(rounds, "component")
+        .join(asking.select("id", F.lit(True).alias("asks")), "id", "left")
+        .select(
+            F.col("id").alias("doc_id"), "component",
+            F.inline(F.when(F.col("asks"), F.array_union(asks, answers)).otherwise(answers)),
+        )
+    )
+    return links.union(_compared(texts.join(again, "doc_id")).where("a != b").select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -251,23 +281,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text").where("doc_id is not null")
 
     def keys(batches: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
+        """Under each key, a batch's first document, which the others of the batch link with."""
         for batch in batches:
             found = [index_keys(shingles(text), common.value) for text in batch["text"]]
+            ids = np.repeat(np.array(batch["doc_id"], np.int64), [len(f) for f in found])
+            key, at, which = np.unique(np.concatenate(found), return_index=True, return_inverse=True)
+            links = np.stack((ids, ids[at][which]), axis=1)
+            links = np.unique(links[links[:, 0] != links[:, 1]], axis=0)
             yield {
-                "key": np.concatenate(found).view(np.int64),
-                "id": np.repeat(np.array(batch["doc_id"], np.int64), [len(f) for f in found]),
+                "key": [*key.view(np.int64).tolist(), *[None] * len(links)],
+                "id": np.concatenate((ids[at], links[:, 0])),
+                "first": [*[None] * len(key), *links[:, 1].tolist()],
             }
 
     compared = texts.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    met = map_batches(compared, keys, "key long, id long").withColumn(
-        "first", F.min("id").over(Window.partitionBy("key"))
-    )
-    groups = connected_components(met.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")))
-    candidates = texts.join(groups.withColumnRenamed("id", "doc_id"), "doc_id")
+    met = stored(map_batches(compared, keys, "key long, id long, first long"), "segment-keys")
+    across = met.where("key is not null").withColumn("first", F.min("id").over(Window.partitionBy("key")))
+    links = met.where("key is null").union(across.where("id != first"))
+    groups = connected_components(links.select(F.col("id").alias("a"), F.col("first").alias("b")))
     # Texts of one document are one class of links, whichever of them is similar.
     same_text = rows.join(classes, ["n_shingles", "signature"]).where("doc_id != id").select("doc_id", "id").toDF("a", "b")
     repeated = same_text.join(rows.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("a")), "a", "left_semi")
-    linked = connected_components(_verified_links(candidates).union(repeated))
+    linked = connected_components(_verified_links(texts, groups).union(repeated))
     named = classes.join(linked, "id", "left").select(
         "n_shingles", "signature", F.coalesce("component", "id").alias("component")
     )

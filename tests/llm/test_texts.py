@@ -138,7 +138,9 @@ def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [512, 2])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "GROUP", block)  # small blocks split even these groups
     texts = [*ODD, "ONE", "a b c d e", "A B  c\nd e", "a b c d e f"]
     for seed, n in ((5, 12), (6, 40), (7, 300), (8, 900)):
         base = prose(seed, n).split()
