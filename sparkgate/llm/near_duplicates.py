@@ -45,6 +45,12 @@ def mixed(x: np.ndarray, salt: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def distinct(x: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; sorting is much faster than ``numpy.unique`` here."""
+    x = np.sort(x)
+    return x[np.concatenate((np.ones(min(1, len(x)), bool), x[1:] != x[:-1]))]
+
+
 @cache
 def _byte_values() -> np.ndarray:
     """A number for each byte: equal for both cases of A-Z, zero for white space."""
@@ -80,8 +86,8 @@ def shingles(text: str | None) -> np.ndarray:
     n = min(WORDS, len(words))
     total = np.zeros(len(words) - n + 1, np.uint64)
     for i in range(n):
-        total += mixed(words[i : i + len(total)], 3 + i)
-    return np.unique(mixed(total, 9 + n))
+        total += words[i : i + len(total)] * up[2 * i + 1]
+    return distinct(mixed(total, 9 + n))
 
 
 def meeting_bands(size: int) -> list[tuple[int, int]]:
@@ -92,33 +98,46 @@ def meeting_bands(size: int) -> list[tuple[int, int]]:
     return bands + [(band + 1, (size + largest) // 9)] if largest >> band else bands
 
 
-def segments(items: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Non-empty segments of a set: hashes and sizes; per shingle, its segment's number
-    and the hash of the segment without it."""
+def _dealt(items: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per shingle, by segment, its summand; the first shingle and the label of each segment."""
     count = int(1.15 * 2 * ((1 << band) - 1) / 9) + 2
     segment = mixed(items, 20 + band) % np.uint64(count)
     order = np.argsort(segment, kind="stable")
-    segment, parts = segment[order], mixed(items[order], 21)
+    segment = segment[order]
     starts = np.flatnonzero(np.concatenate(([True], segment[1:] != segment[:-1])))
-    sums, sizes = np.add.reduceat(parts, starts), np.diff(starts, append=len(items))
-    label = mixed(segment, 60 + band)
+    return mixed(items, 21)[order], starts, mixed(segment[starts], 60 + band)
+
+
+def segments(items: np.ndarray, band: int) -> np.ndarray:
+    """Hashes of a set's non-empty segments."""
+    parts, starts, label = _dealt(items, band)
+    return mixed(np.add.reduceat(parts, starts) ^ label, 22)
+
+
+def deletions(items: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the segments without one of their shingles, unless that leaves none;
+    and the sizes of the segments."""
+    parts, starts, label = _dealt(items, band)
+    sizes = np.diff(starts, append=len(items))
     which = np.repeat(np.arange(len(starts)), sizes)
-    return mixed(sums ^ label[starts], 22), sizes, which, mixed((sums[which] - parts) ^ label, 22)
+    without_one = mixed((np.add.reduceat(parts, starts)[which] - parts) ^ label[which], 22)
+    return without_one[sizes[which] > 1], sizes
 
 
 def index_keys(items: np.ndarray, common: np.ndarray) -> np.ndarray:
     """The hashes under which a set meets every set that is similar enough."""
     keys = []
     for band, differences in meeting_bands(len(items)) if len(items) else ():
-        whole, sizes, which, without_one = segments(items, band)
+        whole = segments(items, band)
         if len(whole) > differences:
             cost = common[whole % np.uint64(COUNTERS)].astype(np.uint64) << np.uint64(48) | whole >> np.uint64(16)
             keys.append(whole[np.argpartition(cost, differences)[: differences + 1]])
             continue
-        keys += [whole, without_one[sizes[which] > 1]]
+        without_one, sizes = deletions(items, band)
+        keys += [whole, without_one]
         if np.minimum(sizes, 2).sum() <= differences:  # all shingles fell into very few segments
             keys.append(mixed(np.array([band]), 23))
-    return np.unique(np.concatenate(keys)) if keys else np.empty(0, np.uint64)
+    return distinct(np.concatenate(keys)) if keys else np.empty(0, np.uint64)
 
 
 PROFILES = "doc_id long, n_shingles long, signature binary, part int, counters binary"
@@ -137,7 +156,7 @@ def _profiles(docs: DataFrame) -> DataFrame:
                 n.append(len(items))
                 signatures.append(np.array([mixed(items, 30).sum(), mixed(items, 31).sum()], np.uint64).tobytes())
                 for band, _ in meeting_bands(len(items)) if len(items) else ():
-                    at = segments(items, band)[0] % np.uint64(COUNTERS)
+                    at = segments(items, band) % np.uint64(COUNTERS)
                     counters[at] += counters[at] < 255
             none = [None] * len(n)
             yield {"doc_id": batch["doc_id"], "n_shingles": n, "signature": signatures, "part": none, "counters": none}
@@ -289,15 +308,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             links = np.stack((ids, ids[at][which]), axis=1)
             links = np.unique(links[links[:, 0] != links[:, 1]], axis=0)
             yield {
-                "key": [*key.view(np.int64).tolist(), *[None] * len(links)],
+                "linked": np.repeat([False, True], (len(key), len(links))),
+                "key": np.concatenate((key.view(np.int64), np.zeros(len(links), np.int64))),
                 "id": np.concatenate((ids[at], links[:, 0])),
-                "first": [*[None] * len(key), *links[:, 1].tolist()],
+                "first": np.concatenate((ids[at], links[:, 1])),
             }
 
     compared = texts.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    met = stored(map_batches(compared, keys, "key long, id long, first long"), "segment-keys")
-    across = met.where("key is not null").withColumn("first", F.min("id").over(Window.partitionBy("key")))
-    links = met.where("key is null").union(across.where("id != first"))
+    met = stored(map_batches(compared, keys, "linked boolean, key long, id long, first long"), "segment-keys")
+    across = met.where("not linked").withColumn("first", F.min("id").over(Window.partitionBy("key")))
+    links = met.where("linked").union(across.where("id != first"))
     groups = connected_components(links.select(F.col("id").alias("a"), F.col("first").alias("b")))
     # Texts of one document are one class of links, whichever of them is similar.
     same_text = rows.join(classes, ["n_shingles", "signature"]).where("doc_id != id").select("doc_id", "id").toDF("a", "b")
