@@ -25,9 +25,9 @@ WINDOW = 2048
 END_OF_DOCUMENT = 1
 #: Cost of a cut, in tokens of padding: at a document's end, a sentence's end, anywhere else.
 PENALTIES = (0, 2, 8)
-#: Stretches in a window.  Of the sentence ends in a stretch, the last is a possible cut;
-#: two stretches without any get cuts between tokens.
-STRETCHES = 32
+#: Stretches in a window.  Every document and sentence end is a possible cut; where
+#: none lies within the length of a stretch, there are cuts between tokens too.
+STRETCHES = 64
 #: Tokens that are cut at once; the unfinished last window is carried over.
 BLOCK = 1 << 19
 PIECES = (
@@ -37,10 +37,9 @@ PIECES = (
 
 def possible_cuts(doc_ends: np.ndarray, sentence_ends: np.ndarray, stretch: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions where a window may end, ascending, and the penalty kind of each."""
-    last = np.diff(sentence_ends // stretch, append=-1) != 0
-    at = np.union1d(doc_ends, sentence_ends[last])
+    at = np.union1d(doc_ends, sentence_ends)
     gaps = np.diff(at, prepend=0)
-    long = np.flatnonzero(gaps > 2 * stretch)
+    long = np.flatnonzero(gaps > stretch)
     extra = [np.arange(at[i] - gaps[i] + stretch, at[i], stretch) for i in long]
     at = np.union1d(at, np.concatenate(extra)) if extra else at
     kind = np.where(np.isin(at, doc_ends), 0, np.where(np.isin(at, sentence_ends), 1, 2))

@@ -85,6 +85,15 @@ def test_best_cuts_equal_exhaustive_search():
         assert start == at[-1] and cost == cheapest(0, 0)
 
 
+def test_every_sentence_end_is_a_possible_cut():
+    at, kind = packing.possible_cuts(np.array([50, 200]), np.array([10, 14, 20, 45, 60, 190]), 64)
+    assert at.tolist() == [10, 14, 20, 45, 50, 60, 124, 188, 190, 200]
+    assert kind.tolist() == [1, 1, 1, 1, 0, 1, 2, 2, 1, 0]
+    # The short sentence end at 14 fills the window; the later ones don't fit.
+    at, kind = packing.possible_cuts(np.array([30]), np.array([10, 14, 20]), 16)
+    assert packing.best_cuts(at.tolist(), np.take(packing.PENALTIES, kind).tolist(), 16) == [14, 30]
+
+
 def test_every_token_is_packed_once(spark):
     docs = documents(spark, [*ODD, *(prose(i, 200) for i in range(20))])
     rows = packing.pack_documents(docs.coalesce(1), default_tokenizer(BPE), window=256).collect()
