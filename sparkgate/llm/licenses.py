@@ -26,7 +26,7 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 VERSION = r"(?: (?:version|v))?(?: ?[0-9]+(?: [0-9]+)?)?(?: or (?:any )?later(?: version)?)?"
-#: Label, keyword that must occur, and the names of a license as word patterns.
+#: Label, keyword that every match holds, and the names of a license as word patterns.
 LICENSES = (
     ("agpl", "affero", "(?:gnu )?affero general public"),
     ("agpl", "agpl", "agpl"),
@@ -37,12 +37,14 @@ LICENSES = (
     ("gpl", "general public", "(?:gnu )?general public"),
     ("gpl", "gpl", "(?:gnu )?gpl"),
     ("apache", "apache", "apache(?: software)?"),
-    ("mit", "mit", "(?:mit|expat)(?: x11)?"),
     ("mit-0", "mit 0", "mit 0"),
+    ("mit", "mit", "mit(?: x11)?"),
+    ("mit", "expat", "expat(?: x11)?"),
     ("bsd-2-clause", "bsd", "(?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd)"),
     ("bsd-3-clause", "bsd", "(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)"),
     ("bsd-4-clause", "bsd", "(?:original bsd|bsd 4 clause|4 clause bsd)"),
-    ("bsd", "bsd", "(?:berkeley|bsd)(?: style)?"),
+    ("bsd", "bsd", "bsd(?: style)?"),
+    ("bsd", "berkeley", "berkeley(?: style)?"),
     ("isc", "isc", "isc"),
     ("mpl", "mozilla", "mozilla public"),
     ("mpl", "mpl", "mpl"),
@@ -76,8 +78,13 @@ LICENSES = (
     ("cc-by-sa", "by sa", "(?:cc|creative commons) by sa"),
     ("cc-by-nd", "by nd", "(?:cc|creative commons) by nd"),
     ("cc-by", "by", "(?:cc|creative commons) by"),
-    ("cc-by-nc", "noncommercial", "creative commons attribution non ?commercial"),
-    ("cc-by-sa", "sharealike", "creative commons attribution share ?alike"),
+    ("cc-by-nc-sa", "commercial share", "creative commons attribution non ?commercial share ?alike"),
+    ("cc-by-nc-nd", "commercial no", "creative commons attribution non ?commercial no ?deriv(?:ative)?s?(?: works)?"),
+    ("cc-by-nc", "attribution noncommercial", "creative commons attribution noncommercial"),
+    ("cc-by-nc", "attribution non commercial", "creative commons attribution non commercial"),
+    ("cc-by-sa", "attribution sharealike", "creative commons attribution sharealike"),
+    ("cc-by-sa", "attribution share alike", "creative commons attribution share alike"),
+    ("cc-by-nd", "attribution no", "creative commons attribution no ?deriv(?:ative)?s?(?: works)?"),
     ("cc-by", "creative commons", "creative commons attribution"),
 )
 #: What grants a license, most explicit first, with how sure a match is.

@@ -143,6 +143,25 @@ def test_licenses(spark):
     assert len(licenses.signatures()) > 200
 
 
+@pytest.mark.parametrize("text, label", [
+    ("Licensed under the Creative Commons Attribution-Share Alike 3.0 License", "cc-by-sa"),
+    ("Licensed under the Creative Commons Attribution-ShareAlike 3.0 License", "cc-by-sa"),
+    ("Licensed under Creative Commons Attribution-Non-Commercial", "cc-by-nc"),
+    ("Licensed under Creative Commons Attribution-NonCommercial-ShareAlike 4.0", "cc-by-nc-sa"),
+    ("Licensed under Creative Commons Attribution-Non-Commercial-No Derivative Works 3.0", "cc-by-nc-nd"),
+    ("Licensed under Creative Commons Attribution-NoDerivs", "cc-by-nd"),
+    ("Expat License", "mit"),
+    ("Berkeley License", "bsd"),
+    ("SPDX-License-Identifier: MIT-0", "mit-0"),
+])
+def test_keywords_skip_no_license(monkeypatch, text, label):
+    found = licenses.scan(text)
+    assert [one[0] for one in found["licenses"]] == [label]
+    every = tuple(s._replace(keyword="") for s in licenses.signatures())
+    monkeypatch.setattr(licenses, "signatures", lambda: every)
+    assert licenses.scan(text) == found
+
+
 def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
