@@ -1,7 +1,8 @@
 """License scan: which licenses a text grants, from ordered signature rules.
 
 Each license family is written once, by name; the phrases that grant a license
-turn every name into several signatures.  A signature is searched only if its
+turn every name into several signatures.  Common licenses are also known by their
+own wording, for notices without a title.  A signature is searched only if its
 keyword occurs in the text.  Longer and more specific signatures come first, and
 a detection that lies within one of higher priority is dropped, so "GNU Lesser
 General Public License" doesn't also count as the general one.
@@ -96,8 +97,39 @@ GRANTS = (
     (r"(?:see|read) (?:the )?{name} licen[cs]e{version}", 0.6),
     (r"{name} licen[cs]e{version}", 0.7),
 )
+MIT_GRANT = "permission is hereby granted free of charge to any person obtaining a copy of this software"
+BSD_GRANT = "redistribution and use in source and binary forms with or without modification are permitted"
+ISC_GRANT = (
+    "permission to use copy modify(?: and)?(?: or)? distribute this software for any purpose "
+    "with or without fee is hereby granted"
+)
+#: Room for the conditions between a grant and the clause that tells its variants apart.
+CONDITIONS = r"(?: [^ ]+){0,140}?"
+NO_ENDORSEMENT = rf"{CONDITIONS} endorse or promote products"
+#: Label, keyword that every match holds, and characteristic wording of a license.  Of
+#: variants that match the same words, the first counts.
+WORDINGS = (
+    ("mit-0", "furnished to do so the software is", rf"{MIT_GRANT}{CONDITIONS} furnished to do so the software is provided"),
+    ("ncsa", "to deal with the software", rf"{MIT_GRANT}(?: and associated documentation files)?(?: the software)? to deal with the software"),
+    ("mit", "any person obtaining a copy of this software", MIT_GRANT),
+    ("bsd-4-clause", "all advertising materials", rf"{BSD_GRANT}{CONDITIONS} all advertising materials mentioning features{NO_ENDORSEMENT}"),
+    ("bsd-3-clause", "endorse or promote products", rf"{BSD_GRANT}{NO_ENDORSEMENT}"),
+    ("bsd-2-clause", "with the distribution this software is provided", rf"{BSD_GRANT}{CONDITIONS} with the distribution this software is provided"),
+    ("bsd", "redistribution and use in source and binary forms", BSD_GRANT),
+    ("0bsd", "fee is hereby granted the software is provided", rf"{ISC_GRANT} the software is provided"),
+    ("isc", "with or without fee is hereby granted", ISC_GRANT),
+    ("postgresql", "without a written agreement", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("zlib", "permission is granted to anyone to use this software", "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely"),
+    ("boost", "any person or organization obtaining a copy", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("ofl", "obtaining a copy of the font software", "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("apache", "prepare derivative works of publicly display", "copyright license to reproduce prepare derivative works of publicly display publicly perform sublicense and distribute the work"),
+    ("artistic", "semblance of artistic control", "the copyright holder maintains some semblance of artistic control"),
+    ("unlicense", "free and unencumbered software", "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "what the fuck you want to", "you just do what the fuck you want to"),
+    ("cc0", "waived all copyright", "waived all copyright and related or neighboring rights"),
+)
 #: Without any of these there is no license text to search.
-HINTS = ("licen", "spdx", "under")
+HINTS = ("licen", "spdx", "under", "permission", "redistribution", "semblance", "unencumbered", "fuck", "waived")
 
 
 class Signature(NamedTuple):
@@ -109,8 +141,11 @@ class Signature(NamedTuple):
 
 @cache
 def signatures() -> tuple[Signature, ...]:
-    """Every license name in every granting phrase, in order of priority."""
-    return tuple(
+    """The wordings and every license name in every granting phrase, in order of priority."""
+    wordings = tuple(
+        Signature(label, keyword, re.compile(rf"\b{wording}\b"), 0.95) for label, keyword, wording in WORDINGS
+    )
+    return wordings + tuple(
         Signature(label, keyword, re.compile(rf"\b{grant.format(name=name, version=VERSION)}\b"), score)
         for grant, score in GRANTS
         for label, keyword, name in LICENSES

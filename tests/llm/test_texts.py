@@ -162,6 +162,37 @@ def test_keywords_skip_no_license(monkeypatch, text, label):
     assert licenses.scan(text) == found
 
 
+BSD = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted"""
+SOURCE = " provided that the following conditions are met: 1. Redistributions of source code must retain this notice."
+NAMES = " Neither the name of the author may be used to endorse or promote products derived from this software."
+MIT = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+# purpose with or without fee is hereby granted"""
+
+
+@pytest.mark.parametrize("text, label", [
+    (BSD, "bsd"),
+    (BSD + SOURCE + " 2. ... provided with the distribution.\n\nTHIS SOFTWARE IS PROVIDED 'AS IS'", "bsd-2-clause"),
+    (BSD + SOURCE + NAMES, "bsd-3-clause"),
+    (BSD + SOURCE + " All advertising materials mentioning features of it must say so." + NAMES, "bsd-4-clause"),
+    (MIT, "mit"),
+    (MIT + ", and to permit persons to whom it is furnished to do so.\nThe software is provided 'as is'", "mit-0"),
+    (MIT + " and associated documentation files (the 'Software'), to deal with the Software", "ncsa"),
+    (ISC + ", provided that this notice appears in all copies.", "isc"),
+    (ISC + ".\nThe software is provided 'as is'", "0bsd"),
+    ("This is free and unencumbered software released into the public domain.", "unlicense"),
+    ("The author has waived all copyright and related or neighboring rights to this work.", "cc0"),
+])
+def test_licenses_are_known_by_their_wording(monkeypatch, text, label):
+    found = licenses.scan(text)
+    assert [one[0] for one in found["licenses"]] == [label]
+    every = tuple(s._replace(keyword="") for s in licenses.signatures())
+    monkeypatch.setattr(licenses, "signatures", lambda: every)
+    monkeypatch.setattr(licenses, "HINTS", ("",))
+    assert licenses.scan(text) == found
+
+
 def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
