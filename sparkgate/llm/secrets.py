@@ -30,17 +30,26 @@ LEAST = {"assign": 6, "access": 20, "hex": 24}
 #: The pattern kinds, in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex")
 
-#: Strings that may be random: long and unbroken, with digits and letters.
+#: Strings that may be random: long and unbroken, with letters.  So may be their parts,
+#: since a key can stand behind a long path of ordinary words.
 UNBROKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
-DIGIT, LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
-#: Digests by their usual lengths in hexadecimal, identifiers by their groups.
+PART = re.compile(r"[A-Za-z0-9+]{20,}={0,2}")
+LETTER = re.compile("[A-Za-z]")
+#: Digests by their usual lengths in hexadecimal, identifiers by their groups, joined
+#: words that are each shorter than a key, alphabets, nucleotide sequences and one letter repeated.
 KNOWN = re.compile(
     r"[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
     r"|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-    r"|[A-Za-z]+([_-][A-Za-z]+)*[_-]?[0-9]{1,8}"
+    r"|[A-Za-z]{1,19}([_-][A-Za-z]{1,19})*[_-]?[0-9]{1,8}"
+    r"|[+/_-]*[A-Za-z]{1,19}([+/_-]+[A-Za-z]{1,19})*[+/_-]*=*"
+    r"|((?i:abcdefghijklmnopqrstuvwxyz)[0-9+/_-]*)+=*"
+    r"|[A-Z]?[a-z]{2,15}([A-Z][a-z]{2,15})+"
+    r"|[ACGTUN]+|[acgtun]+|(?P<letter>[A-Za-z])(?P=letter)*"
 )
 #: Below so many characters per token a string counts as random.
 CHARACTERS_PER_TOKEN = 2.2
+#: Characters that are encoded at once; the time for one long word grows with its square.
+SLICE = 1000
 #: How the vocabulary's byte pairs were split into words.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -56,6 +65,15 @@ def _vocabulary(path: str):
     return tiktoken.Encoding("secrets", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def looks_random(string: str, vocabulary_path: str, least_ratio: float) -> bool:
+    """Whether a string that is nothing known has few characters per token."""
+    if not LETTER.search(string) or KNOWN.fullmatch(string):
+        return False
+    encode = _vocabulary(vocabulary_path).encode_ordinary
+    tokens = sum(len(encode(string[i : i + SLICE])) for i in range(0, len(string), SLICE))
+    return len(string) < least_ratio * tokens
+
+
 def secret_spans(text: str | None, vocabulary_path: str, least_ratio: float) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) in code points, by start and then kind."""
     if not text:
@@ -64,10 +82,12 @@ def secret_spans(text: str | None, vocabulary_path: str, least_ratio: float) ->
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= LEAST["access"]]
     found += [("hex", *m.span()) for m in HEX.finditer(text) if len(m[0]) >= LEAST["hex"]]
     for m in UNBROKEN.finditer(text):
-        if DIGIT.search(m[0]) and LETTER.search(m[0]) and not KNOWN.fullmatch(m[0]):
-            tokens = _vocabulary(vocabulary_path).encode_ordinary(m[0])
-            if len(m[0]) < least_ratio * len(tokens):
-                found.append(("random", *m.span()))
+        if looks_random(m[0], vocabulary_path, least_ratio):
+            found.append(("random", *m.span()))
+            continue
+        for part in PART.finditer(text, *m.span()):
+            if part.span() != m.span() and looks_random(part[0], vocabulary_path, least_ratio):
+                found.append(("random", *part.span()))
     order = (*KINDS, "random")
     return sorted(found, key=lambda s: (s[1], order.index(s[0])))
 

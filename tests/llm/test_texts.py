@@ -123,7 +123,14 @@ def test_secret_spans():
     assert spans("AKIA" + "Q7" * 8) == [("access", 0, 20), ("random", 0, 20)]
     assert spans("x " + "0123456789abcdef" * 2) == [("hex", 2, 34)]
     assert spans("key Zx9Kq2LmV7pRt4WbY8nHs3Jd here") == [("random", 4, 28)]
+    assert spans("key qXzKvBnMwPlRtYhJkLdFgSc here") == [("random", 4, 27)]
+    assert spans("key qXzKvBnMwPlRtYhJkLdFgS7 here") == [("random", 4, 27)]
+    folder = "/documentation/introduction/installation/administration/international/communication/"
+    assert spans(folder + "Zx9Kq2LmV7pRt4WbY8nHs3Jd") == [("random", len(folder), len(folder) + 24)]
     assert spans("123e4567-e89b-12d3-a456-426614174000 customer_reference_number_17") == []
+    assert spans("JUMP_IF_NOT_NONE_OR_POP= internationalization abcdefghijklmnopqrstuvwxyz") == []
+    assert spans("zzzzzzzzzzzzzzzzzzzzzzzzz KolmogorovSmirnovTest") == []
+    assert spans("ACGTACGGTACCATTGACCATGA /usr/lib/tcl/tk/xml/gtk Bundesverfassungsgericht") == []
     assert spans(None) == spans("") == []
 
 
