@@ -107,7 +107,7 @@ def learn_rules(examples: DataFrame, penalty: float = PENALTY) -> RuleEnsemble:
         examples.select("label", *held)
     )
     model = LogisticRegression(
-        featuresCol="rules", labelCol="label", regParam=penalty, elasticNetParam=1.0, standardization=False, tol=1e-4
+        featuresCol="rules", labelCol="label", regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=500
     ).fit(table)
     weights = model.coefficients.toArray()
     return RuleEnsemble(

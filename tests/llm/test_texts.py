@@ -284,6 +284,23 @@ def test_quality_rules_separate_unseen_texts(spark):
     assert quality.train_quality(docs, labels.limit(0)).rules == ()
 
 
+def test_quality_weights_are_fitted_to_the_end(spark):
+    names = list(quality.text_statistics())
+    rng = np.random.default_rng(4)
+    rows = rng.random((400, len(names)))
+    labels = (rows[:, 0] + rows[:, 1] * rows[:, 2] + rng.normal(0, 0.3, 400) > 0.8).astype(float)
+    table = spark.createDataFrame(np.column_stack([labels, rows]).tolist(), ["label", *names]).coalesce(1)
+    learned = quality.learn_rules(table)
+    held = np.array([
+        np.all([(rows[:, names.index(n)] <= x) == at_most for n, at_most, x in r.conditions], axis=0)
+        for r in learned.rules
+    ], float)
+    weights = np.array([r.weight for r in learned.rules])
+    wrong = 1 / (1 + np.exp(-learned.intercept - weights @ held)) - labels
+    # At the optimum, every kept rule's slope is balanced by the penalty.
+    assert np.abs(held @ wrong / len(rows) + quality.PENALTY * np.sign(weights)).max() < 1.5e-4
+
+
 def test_empty_tables(spark):
     none = documents(spark, ["x"]).where(F.lit(False))
     path = default_tokenizer(BPE)
