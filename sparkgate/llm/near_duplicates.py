@@ -7,8 +7,8 @@ both sets.  So documents only meet under the hashes of their segments.
 * The number of segments depends on the size band (a power of two) in which two
   documents meet; a set that may have partners in the next band meets there too.
 * With ``d`` possible differences, any ``d + 1`` segments suffice as an index, if all
-  documents prefer them in the same order.  They take the ones that cost least, which
-  are those whose hash is rarest in the corpus, so common passages bring nobody together.
+  documents prefer them in the same order.  They take the ones that cost least: those that
+  are rare in the corpus or hold several shingles, so common passages bring nobody together.
 * A set with too few segments adds its one-deletion neighbourhood: the hashes of each
   segment without one of its shingles.  Such a segment tolerates one difference.
 
@@ -33,8 +33,10 @@ WORDS = 5
 SIMILAR = 80
 #: Counters for how common a segment's hash is, and parts in which they travel.
 COUNTERS, PARTS = 1 << 22, 64
-#: Candidates that are compared at once, and shingles at a time.
-GROUP, COLUMNS = 512, 4096
+#: Candidates that are compared at once, about, and the shingles that they may hold together.
+GROUP, HELD = 512, 1 << 22
+#: Shingles whose holders are compared at a time.
+COLUMNS = 4096
 
 
 def mixed(x: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -108,10 +110,10 @@ def _dealt(items: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return mixed(items, 21)[order], starts, mixed(segment[starts], 60 + band)
 
 
-def segments(items: np.ndarray, band: int) -> np.ndarray:
-    """Hashes of a set's non-empty segments."""
+def segments(items: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and sizes of a set's non-empty segments."""
     parts, starts, label = _dealt(items, band)
-    return mixed(np.add.reduceat(parts, starts) ^ label, 22)
+    return mixed(np.add.reduceat(parts, starts) ^ label, 22), np.diff(starts, append=len(items))
 
 
 def deletions(items: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
@@ -124,14 +126,24 @@ def deletions(items: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
     return without_one[sizes[which] > 1], sizes
 
 
+def _cost(whole: np.ndarray, sizes: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Numbers that put segments in order of the false partners they would bring.
+
+    Counters tell how many sets hold a segment, but in a large corpus each of them also
+    counts many others.  Sets that share only a passage seldom agree on all shingles of a
+    larger segment, so each further shingle quarters the cost.  Equal segments cost the same everywhere.
+    """
+    held = common[whole % np.uint64(COUNTERS)].astype(np.uint64) << np.uint64(16)
+    return held >> (2 * np.minimum(sizes - 1, 8)).astype(np.uint64) << np.uint64(32) | whole >> np.uint64(32)
+
+
 def index_keys(items: np.ndarray, common: np.ndarray) -> np.ndarray:
     """The hashes under which a set meets every set that is similar enough."""
     keys = []
     for band, differences in meeting_bands(len(items)) if len(items) else ():
-        whole = segments(items, band)
+        whole, sizes = segments(items, band)
         if len(whole) > differences:
-            cost = common[whole % np.uint64(COUNTERS)].astype(np.uint64) << np.uint64(48) | whole >> np.uint64(16)
-            keys.append(whole[np.argpartition(cost, differences)[: differences + 1]])
+            keys.append(whole[np.argpartition(_cost(whole, sizes, common), differences)[: differences + 1]])
             continue
         without_one, sizes = deletions(items, band)
         keys += [whole, without_one]
@@ -156,7 +168,7 @@ def _profiles(docs: DataFrame) -> DataFrame:
                 n.append(len(items))
                 signatures.append(np.array([mixed(items, 30).sum(), mixed(items, 31).sum()], np.uint64).tobytes())
                 for band, _ in meeting_bands(len(items)) if len(items) else ():
-                    at = segments(items, band) % np.uint64(COUNTERS)
+                    at = segments(items, band)[0] % np.uint64(COUNTERS)
                     counters[at] += counters[at] < 255
             none = [None] * len(n)
             yield {"doc_id": batch["doc_id"], "n_shingles": n, "signature": signatures, "part": none, "counters": none}
@@ -243,14 +255,19 @@ def _compared(grouped: DataFrame) -> DataFrame:
 def _verified_links(texts: DataFrame, groups: DataFrame) -> DataFrame:
     """Links (a, b) that connect all similar documents within each candidate group.
 
-    ``groups`` holds id and component, the smallest id of the group.  A large group is
-    split into blocks, and the document that names it joins every block.  Whatever
-    reaches that one is connected already, so only the others still have to meet the
-    other blocks; a family of copies of any size takes one comparison per block.
+    ``groups`` holds id, component (the smallest id of the group) and n_shingles.  A group
+    of many or very long texts is split into blocks, and the document that names it joins
+    every block.  Whatever reaches that one is connected already, so only the others still
+    have to meet the other blocks; a family of copies of any size takes one comparison per block.
+
+    The texts of all groups are picked out once.  Their number grows with the corpus, so
+    that join never broadcasts them, whatever their size looks like.
     """
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("blocks"))
+    full = F.greatest(F.count("*") / GROUP, F.sum("n_shingles") / HELD)
+    sizes = groups.groupBy("component").agg(F.ceil(full).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1")
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    members = stored(groups.join(sizes, "component").withColumn("block", block), "candidates")
+    members = stored(groups.join(sizes.drop("n"), "component").withColumn("block", block), "candidates")
+    texts = stored(texts.join(members.select(F.col("id").alias("doc_id")).hint("merge"), "doc_id"), "candidate-texts")
     blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
     once = members.select(
         F.col("id").alias("doc_id"), "component", F.lit(-1).alias("i"),
@@ -263,7 +280,7 @@ def _verified_links(texts: DataFrame, groups: DataFrame) -> DataFrame:
     asking = members.where("blocks > 1").join(apart, "id", "left_semi")
     if not asking.limit(1).count():
         return links
-    rounds = asking.groupBy("component").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("rounds"))
+    rounds = asking.groupBy("component").agg(F.ceil(full).cast("int").alias("rounds"))
     own_round = F.pmod(F.xxhash64("id", F.lit(1)), F.col("rounds")).cast("int")
     asks = F.transform(blocks, lambda j: F.struct(own_round.alias("i"), j.alias("j")))
     answers = F.transform(
@@ -314,11 +331,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 "first": np.concatenate((ids[at], links[:, 1])),
             }
 
-    compared = texts.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    met = stored(map_batches(compared, keys, "linked boolean, key long, id long, first long"), "segment-keys")
-    across = met.where("not linked").withColumn("first", F.min("id").over(Window.partitionBy("key")))
-    links = met.where("linked").union(across.where("id != first"))
-    groups = connected_components(links.select(F.col("id").alias("a"), F.col("first").alias("b")))
+    met = stored(map_batches(texts, keys, "linked boolean, key long, id long, first long"), "segment-keys")
+    held = met.where("not linked").select("key", "id")
+    across = held.select("id", F.min("id").over(Window.partitionBy("key")).alias("first")).where("id != first")
+    links = met.where("linked").select("id", "first").union(across).toDF("a", "b")
+    # Copies meet wherever their class does; only the class is compared.
+    compared = classes.groupBy("id").agg(F.sum("n_shingles").alias("n_shingles"))
+    groups = connected_components(links).join(compared, "id")
     # Texts of one document are one class of links, whichever of them is similar.
     same_text = rows.join(classes, ["n_shingles", "signature"]).where("doc_id != id").select("doc_id", "id").toDF("a", "b")
     repeated = same_text.join(rows.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("a")), "a", "left_semi")
