@@ -62,36 +62,3 @@ def flag_referenced(df: DataFrame, key: str, child: DataFrame, fk: str, flag: st
         .drop("_ref")
         .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
     )
-
-
-def _hour_bucket(ts, seconds: int):
-    return F.floor(F.unix_timestamp(ts) / F.lit(seconds)).cast("long")
-
-
-def within_windows(
-    events: DataFrame, ts: str, windows: DataFrame, start: str, end: str, bucket_seconds: int = 3600
-) -> DataFrame:
-    """Pair each event with every window ``[start, end]`` (inclusive) holding its time.
-
-    A range condition alone would plan as a nested-loop join.  Instead each
-    window is expanded into the time buckets it covers and joined to the
-    events on the bucket, an equi-join that shuffles on the bucket; the range
-    test then runs on the matched pairs only.  A window spanning a month
-    expands into ~750 hourly rows, not into its events, and no window expands
-    beyond the times of the events.
-    """
-    bounds = events.agg(F.min(ts).cast("string"), F.max(ts).cast("string")).first()
-    first, last = (F.lit(b).cast(events.schema[ts].dataType) for b in bounds)
-    windows = windows.where((F.col(start) <= last) & (F.col(end) >= first))
-    spans = (
-        windows
-        .withColumn(
-            "_bucket",
-            F.explode(F.sequence(_hour_bucket(F.greatest(F.col(start), first), bucket_seconds),
-                                 _hour_bucket(F.least(F.col(end), last), bucket_seconds))),
-        )
-    )
-    keyed = events.where(F.col(ts).isNotNull()).withColumn("_bucket", _hour_bucket(F.col(ts), bucket_seconds))
-    return keyed.join(spans, "_bucket").where(
-        (F.col(ts) >= F.col(start)) & (F.col(ts) <= F.col(end))
-    ).drop("_bucket")

@@ -194,6 +194,14 @@ def api_response_time_summary(exchanges: DataFrame) -> DataFrame:
     )
 
 
+def bad_health_calls(exchanges: DataFrame) -> DataFrame:
+    """The parsed health calls that did not answer 200."""
+    return exchange_parse(exchanges).where(
+        (F.col("method") == "GET") & F.col("path").startswith(HEALTH_PREFIX)
+        & ~F.coalesce(F.col("status_code") == 200, F.lit(False))
+    )
+
+
 def health_endpoint_check(exchanges: DataFrame, prefix: str = HEALTH_PREFIX) -> DataFrame:
     calls = exchange_parse(exchanges).where(F.col("path").startswith(prefix))
     status = X.json_string(X.json_object(F.col("body")), "$.status")

@@ -124,10 +124,7 @@ def api_integrity_stage(log: DataFrame, probes: DataFrame, exchanges: DataFrame)
     runs = log.groupBy("run_id").agg(
         F.coalesce(F.bool_or(marker), F.lit(False)).alias("order_recorded")
     )
-    health = api.exchange_parse(exchanges).where(
-        (F.col("method") == "GET") & F.col("path").startswith(api.HEALTH_PREFIX)
-        & ~F.coalesce(F.col("status_code") == 200, F.lit(False))
-    ).groupBy("run_id").agg(F.count(F.lit(1)).alias("bad_health_calls"))
+    health = api.bad_health_calls(exchanges).groupBy("run_id").agg(F.count(F.lit(1)).alias("bad_health_calls"))
     up = hosts.target_up(probes, "api", "api_available")
     out = runs.join(up, "run_id", "left").join(health, "run_id", "left").select(
         "run_id",

@@ -1,8 +1,8 @@
 """Host health: disk and memory thresholds, probe availability, stage A and diagnosis.
 
-Readings are judged row by row.  Joining readings to gate runs by time uses
-``within_windows`` (an equi-join on hourly buckets plus a range filter), so
-no run-by-reading cross product is ever formed.
+Readings are judged row by row.  What happened on the hosts during each gate run comes
+from ``totals_within``, which adds readings up before they meet the runs, so runs that
+overlap don't multiply them.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkgate.functions.hosts import disk_pct, mem_pct
-from sparkgate.operators.joins import within_windows
+from sparkgate.operators.windows import totals_within
 from sparkgate.plans.logs import run_log_parse, run_windows
 from sparkgate.sources.tables import read_table
 
@@ -54,22 +54,20 @@ def target_up(probes: DataFrame, target: str, out: str) -> DataFrame:
     return probes.groupBy("run_id").agg(F.coalesce(F.bool_or(hit), F.lit(False)).alias(out))
 
 
-def breaches_per_run(windows: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Per run: disk and memory breaches among readings inside the run's window.
+def breaches_per_run(windows: DataFrame, metrics: DataFrame, groups: list[str] | None = None) -> DataFrame:
+    """Per run (and group, such as the host): disk and memory breaches inside the run's window.
 
-    Both rules are flagged in one scan of the readings, and only readings
-    that break a rule enter the single range join to the run windows.
+    Both rules are flagged in one scan, and only readings that break one are added up.
     """
     flagged = metrics.select(
-        "ts",
+        *(groups or []), "ts",
         F.coalesce(disk_pct(F.col("disk_use")) > DISK_LIMIT, F.lit(False)).alias("_disk"),
         F.coalesce(mem_pct(F.col("mem_used"), F.col("mem_total")) > MEMORY_LIMIT, F.lit(False)).alias("_mem"),
     ).where(F.col("_disk") | F.col("_mem"))
-    matched = within_windows(flagged, "ts", windows, "first_ts", "last_ts")
-    return matched.groupBy("run_id").agg(
-        F.count_if("_disk").cast("bigint").alias("disk_breaches"),
-        F.count_if("_mem").cast("bigint").alias("memory_breaches"),
-    )
+    measures = {
+        "disk_breaches": ("sum", F.col("_disk").cast("bigint")), "memory_breaches": ("sum", F.col("_mem").cast("bigint")),
+    }
+    return totals_within(flagged, "ts", groups or [], measures, windows, "run_id", "first_ts", "last_ts")
 
 
 def infra_health_stage(log: DataFrame, probes: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -94,15 +92,14 @@ def failure_diagnosis(failed_runs: DataFrame, log: DataFrame, metrics: DataFrame
     ``failed_runs`` holds the run ids to diagnose (stage D failures).
     """
     windows = run_windows(run_log_parse(log)).join(failed_runs.select("run_id").distinct(), "run_id")
-    readings = within_windows(
-        metrics.select("host", "ts", "cpu_pct", "io_pct"), "ts", windows, "first_ts", "last_ts"
-    )
-    agg = readings.groupBy("run_id", "host").agg(
-        F.count(F.lit(1)).cast("bigint").alias("readings"),
-        F.avg("cpu_pct").alias("mean_cpu"),
-        F.max("cpu_pct").cast("int").alias("max_cpu"),
-        F.avg("io_pct").alias("mean_io"),
-        F.max("io_pct").cast("int").alias("max_io"),
+    measures = {"readings": ("sum", F.lit(1))}
+    for name in ("cpu", "io"):
+        value = F.col(f"{name}_pct")
+        measures |= {f"_{name}": ("sum", value), f"_{name}_n": ("sum", F.when(value.isNotNull(), 1)), f"max_{name}": ("max", value)}
+    agg = totals_within(metrics, "ts", ["host"], measures, windows, "run_id", "first_ts", "last_ts").select(
+        "run_id", "host", F.col("readings").cast("bigint").alias("readings"),
+        (F.col("_cpu") / F.col("_cpu_n")).alias("mean_cpu"), F.col("max_cpu").cast("int").alias("max_cpu"),
+        (F.col("_io") / F.col("_io_n")).alias("mean_io"), F.col("max_io").cast("int").alias("max_io"),
     )
     suggestion = (
         F.when(F.col("mean_cpu") > F.col("mean_io"), "CPU-bound")

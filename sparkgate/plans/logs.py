@@ -156,7 +156,14 @@ def run_durations(log: DataFrame) -> DataFrame:
 def expected_status_check(
     log: DataFrame, orders: DataFrame, expected: str = "COMPLETED", strip_whitespace: bool = False
 ) -> DataFrame:
-    """Per run: is the order its log names stored exactly once with ``expected``?
+    """Per run: is the order its log names stored exactly once with ``expected``?"""
+    return stored_orders_of_runs(log, orders, expected, strip_whitespace).drop("order_rows")
+
+
+def stored_orders_of_runs(
+    log: DataFrame, orders: DataFrame, expected: str = "COMPLETED", strip_whitespace: bool = False
+) -> DataFrame:
+    """The outcome of ``expected_status_check`` with the number of stored rows behind it.
 
     The status compares exactly (a null status is a MISMATCH); with
     ``strip_whitespace`` all white space is removed from the stored status
@@ -182,7 +189,7 @@ def expected_status_check(
         .when(status == expected, "PASS")
         .otherwise("MISMATCH")
     )
-    return joined.select("run_id", "order_text", "order_id", outcome.alias("outcome"))
+    return joined.select("run_id", "order_text", "order_id", outcome.alias("outcome"), rows.alias("order_rows"))
 
 
 # ---------------------------------------------------------------- jobs

@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import datetime
 
-from sparkgate.operators.joins import within_windows
+from pyspark.sql import functions as F
+
+from sparkgate.operators.windows import totals_within
 from sparkgate.plans import api, gate, load_test, logs
 from sparkgate.sources import result_files
 from sparkgate.sources.sinks import CHECK_RESULTS_SCHEMA
@@ -95,7 +97,8 @@ def test_window_of_two_thousand_years_costs_no_more_than_the_readings(spark):
         [(1, time(1, 1, 1), time(2026, 4, 1)), (2, time(2026, 3, 2), time(2026, 3, 3))],
         "run_id long, begun timestamp_ntz, ended timestamp_ntz",
     )
-    assert [r.run_id for r in within_windows(readings, "ts", runs, "begun", "ended").collect()] == [1]
+    found = totals_within(readings, "ts", ["host"], {"n": ("sum", F.lit(1))}, runs, "run_id", "begun", "ended")
+    assert [tuple(r) for r in found.collect()] == [(1, "h", 1)]
 
 
 def test_result_files_are_judged_by_what_they_hold(spark):
