@@ -118,12 +118,15 @@ def stage_failure_rates(status: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ stage jobs
 
 
+def order_recorded(log: DataFrame) -> DataFrame:
+    """Per run: does its log record an order id?"""
+    marker = F.col("line").contains(logs.ORDER_MARKER) & (logs.marker_text(F.col("line")) != "")
+    return log.groupBy("run_id").agg(F.coalesce(F.bool_or(marker), F.lit(False)).alias("order_recorded"))
+
+
 def api_integrity_stage(log: DataFrame, probes: DataFrame, exchanges: DataFrame) -> DataFrame:
     """Stage B per gate run: API reachable, health calls answer 200, an order id recorded."""
-    marker = F.col("line").contains(logs.ORDER_MARKER) & (logs.marker_text(F.col("line")) != "")
-    runs = log.groupBy("run_id").agg(
-        F.coalesce(F.bool_or(marker), F.lit(False)).alias("order_recorded")
-    )
+    runs = order_recorded(log)
     health = api.bad_health_calls(exchanges).groupBy("run_id").agg(F.count(F.lit(1)).alias("bad_health_calls"))
     up = hosts.target_up(probes, "api", "api_available")
     out = runs.join(up, "run_id", "left").join(health, "run_id", "left").select(

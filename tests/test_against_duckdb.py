@@ -25,6 +25,9 @@ MODULES = [
     "sparkgate.plans.gate",
     "sparkgate.plans.loading",
     "sparkgate.plans.layout",
+    "sparkgate.plans.root_causes",
+    "sparkgate.plans.clean_load",
+    "sparkgate.plans.posting",
     "sparkgate.sources.tables",
     "sparkgate.streaming.load",
     "sparkgate.streaming.ingest",
