@@ -35,9 +35,10 @@ def status_code(response: Column) -> Column:
 def elapsed_ms(start_ns: Column, end_ns: Column) -> Column:
     """Elapsed nanoseconds in milliseconds, truncated toward zero; negatives stay.
 
-    ``div`` is exact integral division of longs, which truncates toward zero.
+    ``div`` is exact integral division of longs, which truncates toward zero.  Times
+    too far apart for a long give null.
     """
-    return F.call_function("div", end_ns - start_ns, F.lit(1000000))
+    return F.call_function("div", F.try_subtract(end_ns, start_ns), F.lit(1000000))
 
 
 def path_only(path: Column) -> Column:

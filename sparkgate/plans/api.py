@@ -22,6 +22,11 @@ CRITICAL_METHOD = "POST"
 CRITICAL_LIMIT_MS = 200
 
 
+def allow_repeated_keys(exchanges: DataFrame) -> None:
+    """Let the session parse JSON objects that name a key twice, which are valid; the last value counts."""
+    exchanges.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def exchange_parse(exchanges: DataFrame) -> DataFrame:
     """Status code, body and elapsed milliseconds of each recorded exchange."""
     return exchanges.select(
@@ -34,6 +39,7 @@ def exchange_parse(exchanges: DataFrame) -> DataFrame:
 
 def response_body_parse(exchanges: DataFrame) -> DataFrame:
     """Top-level fields of JSON object bodies; all null when the body is not JSON."""
+    allow_repeated_keys(exchanges)
     parsed = exchange_parse(exchanges).select(
         "request_id", X.json_object(F.col("body")).alias("_v")
     )
@@ -53,13 +59,13 @@ def _money(text_or_number: Column) -> Column:
     return F.round(text_or_number, 2).try_cast("decimal(10,2)")
 
 
-def order_request_items(exchanges: DataFrame) -> DataFrame:
-    """One row per ordered item of each POST body, JSON or form encoded.
+def order_requests(exchanges: DataFrame) -> DataFrame:
+    """Each POST body, JSON or form encoded: whether it parses, its customer, total and items.
 
-    A form body is split into '&'-separated pairs and URL-decoded; its
-    ``items`` value is JSON text.  Unparsed bodies, and bodies with missing,
-    empty or invalid items, give one row with null item fields.
+    A form body is split into '&'-separated pairs and URL-decoded; its ``items`` value
+    is JSON text.  ``items`` is a VARIANT, null where there is none or it isn't valid.
     """
+    allow_repeated_keys(exchanges)
     posts = exchanges.where((F.col("method") == "POST") & F.col("request_body").isNotNull())
     raw = F.col("request_body")
     looks_json = strip(raw).startswith("{")
@@ -95,9 +101,7 @@ def order_request_items(exchanges: DataFrame) -> DataFrame:
     items = F.when(
         F.col("_obj").isNotNull(), F.variant_get(F.col("_obj"), "$.items", "variant")
     ).when(F.col("_form_ok"), X.json_value(form("items")))
-    item_array = F.try_variant_get(F.col("_items"), "$", "array<variant>")
-
-    staged = (
+    return (
         posts.select("request_id", raw.alias("request_body"), looks_json.alias("_looks_json"),
                      obj.alias("_obj"), pairs.alias("_pairs"))
         .withColumn("_form_ok", F.when(F.col("_looks_json"), F.lit(False)).otherwise(form_ok))
@@ -106,11 +110,19 @@ def order_request_items(exchanges: DataFrame) -> DataFrame:
             (F.col("_obj").isNotNull() | F.col("_form_ok")).alias("parsed"),
             customer.alias("customer_id"),
             total.alias("total"),
-            items.alias("_items"),
+            items.alias("items"),
         )
-        .withColumn("_arr", F.when(F.size(item_array) > 0, item_array))
     )
-    exploded = staged.select(
+
+
+def order_request_items(exchanges: DataFrame) -> DataFrame:
+    """One row per ordered item of each POST body.
+
+    Unparsed bodies, and bodies with missing, empty or invalid items, give one row
+    with null item fields.
+    """
+    held = F.try_variant_get(F.col("items"), "$", "array<variant>")
+    exploded = order_requests(exchanges).withColumn("_arr", F.when(F.size(held) > 0, held)).select(
         "request_id", "parsed", "customer_id", "total",
         F.posexplode_outer("_arr").alias("item_pos", "_item"),
     )
@@ -203,6 +215,7 @@ def bad_health_calls(exchanges: DataFrame) -> DataFrame:
 
 
 def health_endpoint_check(exchanges: DataFrame, prefix: str = HEALTH_PREFIX) -> DataFrame:
+    allow_repeated_keys(exchanges)
     calls = exchange_parse(exchanges).where(F.col("path").startswith(prefix))
     status = X.json_string(X.json_object(F.col("body")), "$.status")
     healthy = (F.col("status_code") == 200) & (status == "healthy")

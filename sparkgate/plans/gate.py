@@ -361,7 +361,7 @@ def with_custom_stage(
 
 def unknown_status_rows(stored: DataFrame) -> DataFrame:
     """Example user check: stored results whose status is not a known outcome."""
-    known = F.upper(F.trim("status")).isin("PASS", "FAIL", "WARNING", "INFO")
+    known = F.upper(strip(F.col("status"))).isin("PASS", "FAIL", "WARNING", "INFO")
     return stored.where(~F.coalesce(known, F.lit(False))).select("run_id")
 
 

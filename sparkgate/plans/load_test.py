@@ -45,13 +45,13 @@ def summary_measures() -> list[Column]:
         F.min("elapsed").alias("min_ms"),
         F.max("elapsed").alias("max_ms"),
         F.min(F.when(both, F.col("time_stamp"))).alias("_first_ms"),
-        F.max(F.when(both, F.col("time_stamp") + F.col("elapsed"))).alias("_last_ms"),
+        F.max(F.when(both, F.try_add("time_stamp", "elapsed"))).alias("_last_ms"),
     ]
 
 
 def finish_summary(df: DataFrame) -> DataFrame:
     """Derive duration, rate and error share from the raw measures."""
-    duration = (F.col("_last_ms") - F.col("_first_ms")) / F.lit(1000.0)
+    duration = F.try_subtract("_last_ms", "_first_ms") / F.lit(1000.0)
     return (
         df.withColumn("duration_s", duration)
         .withColumn(
@@ -99,8 +99,8 @@ def endpoint_report(samples: DataFrame) -> DataFrame:
         samples,
         *summary_measures(),
         F.percentile("elapsed", list(PERCENTILES)).alias("_pct"),
-        F.sum("bytes").alias("_bytes"),
-        F.sum("sent_bytes").alias("_sent"),
+        F.try_sum("bytes").alias("_bytes"),
+        F.try_sum("sent_bytes").alias("_sent"),
     )
     done = finish_summary(raw)
     kb_rate = lambda c: F.when(F.col("rate").isNotNull(), F.col(c) / 1024.0 / F.col("duration_s"))

@@ -19,7 +19,6 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +30,7 @@ from sparkgate.plans.audit import DEFAULT_AS_OF, ntz
 from sparkgate.plans.consistency import completed_without_invoice
 from sparkgate.plans.integrity import invalid_status
 from sparkgate.session import new_location
+from sparkgate.sources.sinks import append_missing, read_complete, read_or_empty
 from sparkgate.sources.tables import INVOICES, ORDERS, conform, read_table
 
 DECISION_COLUMNS = ["batch_id", "line_no", "accepted", "reasons"]
@@ -111,23 +111,25 @@ def ingest_batches(
     spark: SparkSession, batches: DataFrame, base_orders: DataFrame, location: str
 ) -> DataFrame:
     """Validate ``batches`` against the base orders plus every order accepted at
-    ``location`` before, and store this run's outcome.  Returns the decisions.
-
-    One write per run (``<location>/runs/run=<id>``) holds both tables, split
-    by a ``table`` partition: ``orders`` for accepted rows (total rounded half
-    up, both dates the load time) and ``quarantine`` for the rest with their
-    reasons.  A single commit therefore never leaves accepted rows without
-    their quarantined siblings, and batch lines that an earlier run
-    has judged keep that decision, so running the same batches again adds nothing.
+    ``location`` before, and store the outcome.  Returns the decisions.
+
+    A run's decisions are one write (``<location>/runs/run=<n>``), with accepted and
+    quarantined lines apart.  Accepted orders are then appended to ``<location>/orders``:
+    total rounded half up, both dates the load time.  Lines that a finished run has judged
+    keep their decision, and orders that a lost run didn't get to append follow now, so
+    running the same batches again adds nothing.
     """
     line = ["batch_id", "line_no"]
-    judged, fresh = _runs(spark, location), batches
-    if judged is not None:
-        fresh = batches.join(judged.select(line), line, "left_anti")
-    existing = base_orders.select("id").unionByName(appended_orders(spark, location).select("id"))
-    staged = f"{location}/runs/run={uuid.uuid4().hex}"
-    ingest_output(ingest_decisions(fresh, existing)).write.partitionBy("table").parquet(staged)
-    return _runs(spark, location).select(*DECISION_COLUMNS).join(batches.select(line), line, "left_semi")
+    judged = ingest_runs(spark, location)
+    existing = base_orders.select("id").unionByName(judged.where("accepted").select("id"))
+    decisions = ingest_decisions(batches.join(judged.select(line), line, "left_anti"), existing)
+    ingest_output(decisions).write.partitionBy("table").parquet(f"{location}/runs/run={time.time_ns()}")
+
+    judged = ingest_runs(spark, location)
+    accepted = judged.where("table = 'orders'").withColumn("total", F.col("amount"))
+    load_time = {"created_date": F.col("loaded_at"), "updated_date": F.col("loaded_at")}
+    append_missing(spark, accepted, f"{location}/orders", ORDERS, load_time)
+    return judged.select(*DECISION_COLUMNS).join(batches.select(line), line, "left_semi")
 
 
 def ingest_output(decisions: DataFrame) -> DataFrame:
@@ -140,48 +142,26 @@ def ingest_output(decisions: DataFrame) -> DataFrame:
     )
 
 
-def _runs(spark: SparkSession, location: str) -> DataFrame | None:
-    try:
-        return spark.read.option("basePath", f"{location}/runs").parquet(f"{location}/runs")
-    except AnalysisException:
-        return None
-
-
-def appended_orders(spark: SparkSession, location: str, before_run: int | None = None) -> DataFrame:
-    """Orders accepted by the ingest runs at ``location`` (only runs numbered
-    below ``before_run`` when given), as order rows."""
-    runs = _runs(spark, location)
-    if runs is None:
-        return spark.createDataFrame([], ORDERS.schema)
-    if before_run is not None:
-        runs = runs.where(F.col("run").cast("bigint") < before_run)
-    accepted = runs.where(F.col("table") == "orders").select(
-        "id", "customer_id", "order_status", F.col("amount").alias("total"),
-        F.col("loaded_at").alias("created_date"), F.col("loaded_at").alias("updated_date"),
-    )
-    return conform(accepted, ORDERS)
-
-
-def quarantined_rows(spark: SparkSession, location: str) -> DataFrame:
-    """Rows rejected by all ingest runs at ``location``, with their reasons."""
-    runs = _runs(spark, location)
-    if runs is None:
-        return spark.createDataFrame([], QUARANTINE_SCHEMA)
-    return runs.where(F.col("table") == "quarantine").select(*QUARANTINE_COLUMNS)
-
-
 QUARANTINE_SCHEMA = (
     "batch_id bigint, line_no int, loaded_at timestamp_ntz, id bigint, customer_id bigint, "
     "order_status string, total string, reasons array<string>"
 )
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The table at ``path``, or an empty one when nothing was written there yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+def ingest_runs(spark: SparkSession, location: str) -> DataFrame:
+    """Every judged line of the finished ingest runs at ``location``."""
+    schema = f"{QUARANTINE_SCHEMA}, accepted boolean, amount decimal(10,2), table string, run bigint"
+    return read_complete(spark, f"{location}/runs", "run", schema)
+
+
+def appended_orders(spark: SparkSession, location: str) -> DataFrame:
+    """Orders stored by the ingest runs at ``location``."""
+    return read_or_empty(spark, f"{location}/orders", ORDERS.schema)
+
+
+def quarantined_rows(spark: SparkSession, location: str) -> DataFrame:
+    """Rows rejected by all ingest runs at ``location``, with their reasons."""
+    return ingest_runs(spark, location).where("table = 'quarantine'").select(*QUARANTINE_COLUMNS)
 
 
 # ------------------------------------------------------------ invoices
@@ -214,7 +194,7 @@ def issue_and_append(
 ) -> DataFrame:
     """Issue invoices against the base plus previously issued ones, append them
     to ``<location>/invoices`` and return what this run issued."""
-    issued_before = _read_or_empty(spark, f"{location}/invoices", INVOICES.schema)
+    issued_before = read_or_empty(spark, f"{location}/invoices", INVOICES.schema)
     invoices = base_invoices.select(*INVOICES.columns).unionByName(issued_before)
     staged = f"{location}/runs/{uuid.uuid4().hex}"
     issue_invoices(orders, invoices, as_of).write.parquet(staged)
@@ -286,7 +266,8 @@ def write_current_state(spark: SparkSession, orders: DataFrame, path: str) -> Da
 
 
 def read_current_state(spark: SparkSession, path: str) -> DataFrame:
-    versions = spark.read.schema(T.StructType([*ORDERS.schema, T.StructField("version", T.LongType())])).parquet(path)
+    schema = T.StructType([*ORDERS.schema, T.StructField("version", T.LongType())])
+    versions = read_complete(spark, path, "version", schema)
     newest = versions.agg(F.max("version")).first()[0]
     return versions.where(F.col("version") == F.lit(newest)).select(*ORDERS.columns)
 

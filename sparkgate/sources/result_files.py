@@ -154,7 +154,7 @@ def samples_from_csv(lines: DataFrame) -> DataFrame:
     records = (
         lines.where(F.col("line_no") > 1)
         .join(headers, "run_id")
-        .where((F.trim(F.col("line")) != "") & (F.col("line") != F.col("_header")))
+        .where((strip(F.col("line")) != "") & (F.col("line") != F.col("_header")))
         .withColumn("_fields", split_csv_line(F.col("line")))
     )
 

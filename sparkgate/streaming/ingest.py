@@ -1,11 +1,10 @@
 """Streaming order ingest and host alerts.
 
-Order batches: every micro-batch is judged by the same rules as the batch
-ingest, against the stored orders plus the orders accepted by earlier
-micro-batches.  Each epoch writes its accepted and quarantined rows in one
-write to a folder named by the epoch, overwriting it on replay, and reads
-only earlier epochs' orders, so a replayed epoch sees exactly what its first
-attempt saw: exactly-once output across stops and restarts.
+Order batches: the lines of a batch may arrive over several triggers, and whether one is
+accepted depends on the others.  So a trigger first stores its lines in a folder named by
+its epoch, which a replay overwrites.  Then it judges, by the rules of the batch ingest, the
+batches that are complete: those loaded long enough before the newest line.  A closing step
+judges what is left.  Judged lines keep their decision, so stops and restarts repeat nothing.
 
 Host alerts are stateless: each reading is judged on arrival (late readings
 included) and written by the exactly-once file sink.
@@ -18,44 +17,55 @@ from pyspark.sql import functions as F
 
 from sparkgate.functions.hosts import disk_pct, mem_pct
 from sparkgate.plans.hosts import DISK_LIMIT, MEMORY_LIMIT
-from sparkgate.plans.loading import (
-    DECISION_COLUMNS,
-    ORDER_INGEST_WITH_QUARANTINE_SQL,
-    appended_orders,
-    ingest_decisions,
-    ingest_output,
-)
+from sparkgate.plans.loading import ORDER_INGEST_WITH_QUARANTINE_SQL, ingest_batches
 from sparkgate.session import new_location
+from sparkgate.sources.sinks import read_complete
 from sparkgate.sources.tables import read_table
 from sparkgate.streaming.sources import run_available, stream_table
 
 
-def order_batch_writer(spark: SparkSession, base_orders: DataFrame, location: str):
+def arrived_lines(spark: SparkSession, location: str, schema) -> DataFrame:
+    return read_complete(spark, f"{location}/arrived", "epoch", schema).select(*schema.names)
+
+
+def order_batch_writer(spark: SparkSession, base_orders: DataFrame, location: str, patience: str):
     """The ``foreachBatch`` function of the streaming ingest.
 
-    Epoch ``n`` is stored as ingest run ``n`` (same layout as the batch
-    ingest) and sees only the orders accepted by runs before ``n``.
+    A trigger that completes no batch only stores its lines.  One that does reads the lines
+    loaded since the last such trigger, as their files' statistics tell; the first after
+    a start reads all.
     """
+    judged_before = None
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        earlier = appended_orders(spark, location, before_run=epoch_id).select("id")
-        existing = base_orders.select("id").unionByName(earlier)
-        ingest_output(ingest_decisions(batch, existing)).write.mode("overwrite").partitionBy("table").parquet(
-            f"{location}/runs/run={epoch_id}"
-        )
+        nonlocal judged_before
+        batch.write.mode("overwrite").parquet(f"{location}/arrived/epoch={epoch_id}")
+        lines = arrived_lines(spark, location, batch.schema)
+        newest = lines.where(F.col("loaded_at") >= judged_before) if judged_before else lines
+        cutoff = newest.agg((F.max("loaded_at") - F.expr(f"INTERVAL {patience}")).alias("t")).first().t
+        complete = newest.where(F.col("loaded_at") < cutoff) if cutoff else newest.limit(0)
+        if complete.limit(1).count():
+            ingest_batches(spark, complete, base_orders, location)
+            judged_before = cutoff
 
     return process
 
 
-def start_order_ingest(spark: SparkSession, batches: DataFrame, base_orders: DataFrame, location: str):
-    writer = batches.writeStream.foreachBatch(order_batch_writer(spark, base_orders, location))
-    return run_available(writer, f"{location}/_checkpoint")
+def start_order_ingest(
+    spark: SparkSession, batches: DataFrame, base_orders: DataFrame, location: str, patience: str = "1 day"
+) -> None:
+    """Take in all available lines and judge the complete batches.
+
+    ``patience`` says how long after a batch its last lines may still come.  Lines that
+    come later, and the newest batches, wait for ``close_order_ingest``.
+    """
+    writer = batches.writeStream.foreachBatch(order_batch_writer(spark, base_orders, location, patience))
+    run_available(writer, f"{location}/_checkpoint")
 
 
-def read_decisions(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.option("basePath", f"{location}/runs").parquet(f"{location}/runs").select(
-        *DECISION_COLUMNS
-    )
+def close_order_ingest(spark: SparkSession, schema, base_orders: DataFrame, location: str) -> DataFrame:
+    """Judge all lines that are still waiting; returns the decision on every line."""
+    return ingest_batches(spark, arrived_lines(spark, location, schema), base_orders, location)
 
 
 # ------------------------------------------------------------ host alerts
@@ -92,11 +102,9 @@ def read_alerts(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_order_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     location = new_location(spark, "stream_order_ingest")
-    start_order_ingest(
-        spark, stream_table(spark, data_dir, "order_batches"), read_table(spark, data_dir, "shop_orders"),
-        location,
-    )
-    return read_decisions(spark, location)
+    batches, orders = stream_table(spark, data_dir, "order_batches"), read_table(spark, data_dir, "shop_orders")
+    start_order_ingest(spark, batches, orders, location)
+    return close_order_ingest(spark, batches.schema, orders, location)
 
 
 def stream_host_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,5 +127,5 @@ UNION ALL
 SELECT host, ts, 'memory', CAST({_MEM} AS BIGINT) FROM host_metrics WHERE {_MEM} > 95
 """
 
-# Streamed in (loaded_at, batch_id) order, the final decisions equal the batch ingest's.
+# The final decisions equal the batch ingest's.
 STREAM_ORDER_INGEST_SQL = ORDER_INGEST_WITH_QUARANTINE_SQL

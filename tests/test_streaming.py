@@ -93,11 +93,32 @@ def test_order_ingest_stream_equals_batch(spark, data_root, folder):
     ingest.start_order_ingest(spark, stream(), base, location)
     _stage(table, chunks, src, half, len(chunks))
     ingest.start_order_ingest(spark, stream(), base, location)
-    got = ingest.read_decisions(spark, location)
+    got = ingest.close_order_ingest(spark, batches.schema, base, location)
     want = loading.ingest_decisions(batches, base.select("id")).select(*loading.DECISION_COLUMNS)
     assert _rows(got) == _rows(want)
 
 
+def test_order_ingest_waits_for_all_lines_of_a_batch(spark, sf001):
+    batches = read_table(spark, sf001, "order_batches")
+    base = read_table(spark, sf001, "shop_orders")
+    table = pq.read_table(os.path.join(sf001, "order_batches.parquet"))
+    times = table.column("loaded_at").to_pylist()
+    order = sorted(range(table.num_rows), key=lambda i: (times[i], i % 3, i))
+    chunks = [order[at : at + 170] for at in range(0, len(order), 170)]  # cut right through batches
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    location = new_location(spark, "stream-orders-test")
+    stream = lambda: spark.readStream.schema(batches.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    _stage(table, chunks, src, 0, len(chunks) - 1)
+    ingest.start_order_ingest(spark, stream(), base, location, patience="1 hour")
+    judged = loading.ingest_runs(spark, location).count()
+    _stage(table, chunks, src, len(chunks) - 1, len(chunks))
+    ingest.start_order_ingest(spark, stream(), base, location, patience="1 hour")
+    got = ingest.close_order_ingest(spark, batches.schema, base, location)
+    want = loading.ingest_decisions(batches, base.select("id")).select(*loading.DECISION_COLUMNS)
+    assert 0 < judged < batches.count() and _rows(got) == _rows(want)
+    assert loading.appended_orders(spark, location).count() == want.where("accepted").count()
+
+
 def test_window_sla_matches_batch_windows(spark, sf001):
     location = new_location(spark, "stream-window-test")
     samples = read_table(spark, sf001, "load_samples")
