@@ -2,9 +2,10 @@
 
 Each source gets a target in words.  Whole epochs of the source come first; what
 is left of the target is drawn from its documents in the order of exponential
-keys, which are the shorter the better a document's quality.  The keys are summed
-up in bins, so a source of any size is cut exactly without ever sorting it: only
-the documents of the one bin that holds the cut are put in order.
+keys, which are the shorter the better the quality classifier scores a document.  The
+keys are summed up in bins, so a source of any size is cut without ever sorting it: only
+the documents of the one bin that holds the cut are put in order.  The document at the
+cut is taken whole or not at all, whichever ends nearer the target.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkgate.llm.common import read_table, stored
+from sparkgate.llm.quality import RuleEnsemble, learned_quality, score_quality
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Weights of the sources in code point order, repeating.
@@ -21,13 +23,10 @@ WEIGHTS = (1, 2, 3)
 EPOCHS = 3
 #: Draws lie in 0 .. 2**40; a bin is a range of them.
 DRAWS, BINS = 1 << 40, 1 << 12
-MARKS = r"[|*#$%&!~^<>{}=]"
-
-
-def text_quality() -> Column:
-    """Quality weight of a text, 0.1 to 1: the share of characters that aren't marks."""
-    share = F.regexp_count("text", F.lit(MARKS)) / F.greatest(F.length("text"), F.lit(1))
-    return F.coalesce(1 - 0.9 * share, F.lit(0.1))
+#: Even the worst document may be drawn.
+LEAST_QUALITY = 0.05
+#: Rules that score every document alike.
+ALL_EQUAL = RuleEnsemble(0.0, ())
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, epochs: int = EPOCHS) -> DataFrame:
@@ -61,36 +60,33 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, epoch
     )
 
 
-def _drawn(docs: DataFrame, quality: Column, seed: int) -> DataFrame:
-    """Add size, draw (the exponential key, mapped to 0 .. DRAWS in its order) and tie."""
+def drawn_documents(docs: DataFrame, rules: RuleEnsemble = ALL_EQUAL, seed: int = 1) -> DataFrame:
+    """(document, source, size, draw, tie) for each row of ``docs``.
+
+    ``document`` is the whole row, so columns of any name are safe.  ``size`` is its number
+    of words and ``draw`` its exponential key, mapped to 0 .. DRAWS in its order.
+    """
+    rows = docs.select(F.struct("*").alias("document"), "doc_id", "text", "source")
+    quality = F.greatest("score", F.lit(LEAST_QUALITY))
     tie = F.xxhash64(F.lit(seed), "doc_id", "text")
     uniform = (F.shiftrightunsigned(tie, 11) + F.lit(0.5)) / F.lit(float(1 << 53))
     # -ln(u) / quality grows with 1 - u ** (1 / quality)
     draw = F.floor((1 - F.pow(uniform, 1 / quality)) * F.lit(float(DRAWS)))
-    return docs.withColumns({
-        "size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"),
-        "draw": draw.cast("long"),
-        "tie": tie,
-    })
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
+    return score_quality(rows, rules).select(
+        "document", "source", words.cast("long").alias("size"), draw.cast("long").alias("draw"), tie.alias("tie")
+    )
 
 
 def mix_sources(
-    docs: DataFrame,
-    weights: tuple[float, ...] = WEIGHTS,
-    epochs: int = EPOCHS,
-    quality: Column | None = None,
-    seed: int = 1,
+    drawn: DataFrame, weights: tuple[float, ...] = WEIGHTS, epochs: int = EPOCHS
 ) -> DataFrame:
-    """Add what the mix takes of each document: size, source_size, target, copies and part.
+    """Add what the mix takes of each of the ``drawn_documents``: source_size, target and copies.
 
-    A document is taken ``copies`` times in full and then, if the cut falls on it,
-    with its first ``part`` words.  Rows that are equal share a cut that falls on
-    them.  A null source is a source of its own, last in order; null and empty
-    texts have no words.  Columns of those names are replaced, all others stay.
-    The result depends on the rows and the seed alone.
+    Rows that are equal share a cut that falls on them.  A null source is a source of its
+    own, last in order; null and empty texts have no words.  The result depends on the
+    rows, the rules and the seed alone.
     """
-    added = ("size", "draw", "tie", "source_size", "target", "copies", "part")
-    drawn = _drawn(docs.drop(*added), text_quality() if quality is None else quality, seed)
     keys = stored(drawn.select("source", "size", "draw", "tie"), "mix-keys")
     bin_of = F.floor(F.col("draw") / (DRAWS // BINS))
 
@@ -126,41 +122,33 @@ def mix_sources(
             "source",
             F.col("draw").alias("cut_draw"),
             F.col("tie").alias("cut_tie"),
-            (F.col("budget") - F.col("earlier")).alias("room"),
-            "words",
+            (2 * (F.col("budget") - F.col("earlier")) >= F.col("words")).alias("takes_cut"),
         )).drop("budget"),
         "mix-plan",
     )
 
     draw, cut_draw, tie, cut_tie = map(F.col, ("draw", "cut_draw", "tie", "cut_tie"))
-    chosen = (draw < cut_draw) | ((draw == cut_draw) & (tie < cut_tie))
     at_cut = (draw == cut_draw) & (tie == cut_tie)
+    chosen = (draw < cut_draw) | ((draw == cut_draw) & (tie < cut_tie)) | (at_cut & F.col("takes_cut"))
     return (
         joined(drawn, plan)
-        .withColumns({
-            "copies": (F.col("epochs") + F.when(chosen, 1).otherwise(0)).cast("int"),
-            "part": F.when(at_cut, F.floor(F.col("size") * F.col("room") / F.col("words"))).otherwise(0).cast("long"),
-        })
-        .drop("draw", "tie", "epochs", "cut_draw", "cut_tie", "room", "words")
+        .withColumn("copies", (F.col("epochs") + F.when(chosen, 1).otherwise(0)).cast("int"))
+        .drop("draw", "tie", "epochs", "cut_draw", "cut_tie", "takes_cut")
     )
 
 
 def source_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of every document."""
-    mixed = mix_sources(read_table(spark, data_dir, "documents"))
-    taken = F.col("copies") * F.col("size") + F.col("part")
-    return mixed.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    docs = read_table(spark, data_dir, "documents")
+    drawn = drawn_documents(docs, learned_quality(spark, docs, data_dir))
+    measured = drawn.withColumn("document", F.struct("document.doc_id"))
+    mixed = mix_sources(stored(measured, "mix-sizes"))
+    return mixed.select(
+        "document.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
+    )
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The mix itself: each document as often as it is taken, the one at a cut shortened."""
-    words = F.regexp_extract_all("text", F.lit(rf"([\x20\x09-\x0D]*{WORD})"), F.lit(1))
-    shortened = F.when(
-        F.col("part") > 0, F.array(F.array_join(F.slice(words, F.lit(1), F.col("part").cast("int")), ""))
-    ).otherwise(F.array().cast("array<string>"))
-    copies = mix_sources(docs).withColumn(
-        "text", F.explode(F.concat(F.array_repeat("text", F.col("copies")), shortened))
-    )
-    if "n_chars" in docs.columns:
-        copies = copies.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return copies.select(docs.columns)
+    """The mix itself: each document as often as it is taken."""
+    mixed = mix_sources(drawn_documents(docs, learned_quality(spark, docs, data_dir)))
+    return mixed.select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("document.*")

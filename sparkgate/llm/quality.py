@@ -151,10 +151,15 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
+def learned_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> RuleEnsemble:
+    """Rules learned from the labelled documents that aren't held out."""
+    return train_quality(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+
+
 def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document; learn only from those that aren't held out."""
     docs = read_table(spark, data_dir, "documents")
-    rules = train_quality(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    rules = learned_quality(spark, docs, data_dir)
     return score_quality(docs, rules).select(
         "doc_id",
         is_held_out().alias("held_out"),
@@ -165,6 +170,6 @@ def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the classifier keeps."""
-    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
-    scored = score_quality(docs, train_quality(docs, labels))
-    return scored.where(F.col("score") >= KEEP).select(docs.columns)
+    rules = learned_quality(spark, docs, data_dir)
+    rows = docs.select(F.struct("*").alias("document"), "text")
+    return score_quality(rows, rules).where(F.col("score") >= KEEP).select("document.*")

@@ -150,9 +150,9 @@ def secret_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redacted_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents with every secret in their texts replaced by a mark."""
-    columns = docs.columns
-    found = find_secrets(docs, default_tokenizer("byte_bpe_50k.tiktoken"))
-    clean = redact_secrets(found)
-    if "n_chars" in columns:
-        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.select(columns)
+    rows = docs.select(F.struct("*").alias("document"), "text")
+    clean = redact_secrets(find_secrets(rows, default_tokenizer("byte_bpe_50k.tiktoken")))
+    document = F.col("document").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        document = document.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return clean.select(document.alias("document")).select("document.*")

@@ -5,6 +5,10 @@ and each half again, until there are as many leaves as shards, all of nearly the
 target bytes.  Medians come from histograms: the first narrows the median down to a
 4096th of the dimension, the next ones refine only that bin.  So the driver sees a
 few thousand sums per split, whatever the size of the corpus, and no data are sorted.
+
+Texts whose copies fill a good part of a shard would make such halves uneven.  They are
+placed first, the largest ones first, each in the emptiest shard; the tree then fills what
+room is left.  Only copies that no shard has room for are split.
 """
 
 from __future__ import annotations
@@ -22,8 +26,8 @@ SHARDS = 16
 BINS = 4096
 #: A median's last bin isn't refined further if it holds less than this share of a shard.
 FINE = 0.001
-#: Rows with equal texts stay together if they hold at most this share of a shard.
-WHOLE = 0.02
+#: Equal texts that hold more than this share of a shard are placed before the others.
+LARGE = 0.02
 
 
 def text_dimensions() -> dict[str, Column]:
@@ -45,6 +49,7 @@ class Leaf:
 
     first: int
     shards: int
+    room: tuple[float, ...] = ()  # bytes that each of its shards still takes
     dimension: str = ""
     prefix: tuple[int, ...] = ()
     wanted: float = 0.0  # bytes still to go to the left of the cut, within the prefix
@@ -98,20 +103,38 @@ def _find_cuts(rows: DataFrame, leaves: list[Leaf], target: float) -> None:
                 before += r["bytes"]
             leaf.wanted -= before
             leaf.prefix = (*leaf.prefix, r["digit"])
-            together = depth == TEXT_DIGITS - 1 and r["bytes"] <= WHOLE * target
+            together = depth == TEXT_DIGITS - 1 and r["bytes"] <= LARGE * target
             if r["n"] == 1 or r["bytes"] <= FINE * target or together or depth == TEXT_DIGITS + 1:
                 leaf.done = True
                 if leaf.wanted < r["bytes"] / 2:  # the bin goes to the nearer side
                     leaf.prefix = (*leaf.prefix[:-1], r["digit"] - 1)
 
 
+def _large_groups(rows: DataFrame, shards: int, target: float) -> tuple[list[tuple[int, int]], list[float]]:
+    """The shard of every large group of equal texts that fits, and the room left in each shard.
+
+    There are at most ``shards / LARGE`` such groups.
+    """
+    groups = (
+        rows.groupBy("text_hash").agg(F.sum("size").alias("bytes"))
+        .where(F.col("bytes") > LARGE * target).orderBy(F.desc("bytes"), "text_hash").collect()
+    )
+    placed, room = [], [target] * shards
+    for r in groups:
+        emptiest = max(range(shards), key=lambda i: room[i])
+        if r["bytes"] <= room[emptiest]:
+            room[emptiest] -= r["bytes"]
+            placed.append((r["text_hash"], emptiest))
+    return placed, room
+
+
 def shard_documents(
     docs: DataFrame, shards: int = SHARDS, dimensions: dict[str, Column] | None = None
 ) -> DataFrame:
     """(doc_id, size, text_crc32, shard, slot): a shard of near equal bytes for every row.
 
     A row's size is its text's UTF-8 bytes plus one; a null text has none.  Rows with
-    equal texts share a shard unless they fill a fiftieth of one.  Slots number a
+    equal texts share a shard as long as one has room for them.  Slots number a
     shard's rows from 0.  ``dimensions`` must include "length"; further ones may use
     other columns, at the price of separating copies.  An empty table gives no rows.
     """
@@ -130,7 +153,13 @@ def shard_documents(
         "shard-sizes",
     )
     total, n_rows = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
-    leaves = [Leaf(0, shards)]
+    target = total / shards
+    large, room = _large_groups(rows, shards, target)
+    placed = docs.sparkSession.createDataFrame(large, "text_hash long, large int")
+    rows = rows.join(F.broadcast(placed), "text_hash", "left")
+    fixed = rows.where("large is not null").withColumn("leaf", F.col("large")).drop("large")
+    rows = rows.where("large is null").drop("large")
+    leaves = [Leaf(0, shards, tuple(room))]
     while total and any(leaf.shards > 1 for leaf in leaves):
         split = [leaf for leaf in leaves if leaf.shards > 1]
         widths = {
@@ -143,16 +172,18 @@ def shard_documents(
         for leaf in split:
             width = widths[leaf.first]
             leaf.dimension = max(dimensions, key=lambda d: width[d])
-            leaf.wanted = width["bytes"] * (leaf.shards // 2) / leaf.shards
-        _find_cuts(rows, split, total / shards)
+            leaf.wanted = width["bytes"] * sum(leaf.room[: leaf.shards // 2]) / max(1, sum(leaf.room))
+        _find_cuts(rows, split, target)
         moved = [F.when(_held(leaf) & ~_below(leaf), leaf.first + leaf.shards // 2) for leaf in split]
         rows = stored(rows.withColumn("leaf", F.coalesce(*moved, "leaf")), "shard-leaves")
         for leaf in split:
             left = leaf.shards // 2
-            leaves += [Leaf(leaf.first, left), Leaf(leaf.first + left, leaf.shards - left)]
+            leaves += [
+                Leaf(leaf.first, left, leaf.room[:left]), Leaf(leaf.first + left, leaf.shards - left, leaf.room[left:])
+            ]
     # Rows are numbered within cells of bounded size; a cell starts where the ones before it end.
     cell = F.pmod("row_hash", F.lit(16 + n_rows // 100_000))
-    placed = rows.withColumnRenamed("leaf", "shard").withColumn("cell", cell)
+    placed = rows.unionByName(fixed).withColumnRenamed("leaf", "shard").withColumn("cell", cell)
     earlier = Window.partitionBy("shard").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     starts = placed.groupBy("shard", "cell").count().select(
         "shard", "cell", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start")

@@ -235,19 +235,52 @@ def test_mix_meets_its_targets(spark):
     texts = [prose(i, 20 + i % 50) for i in range(300)] + [None, "", "same words", "same words"]
     sources = [("a", "b", "c", None)[min(3, i % 7)] for i in range(len(texts))]
     docs = documents(spark, texts, ids=[*range(303), 302], sources=sources)
-    rows = mixing.mix_sources(docs).collect()
+    rows = mixing.mix_sources(mixing.drawn_documents(docs)).collect()
     taken, target, own = {}, {}, {}
     for r in rows:
-        n = r.copies * r["size"] + r.part
-        assert 0 <= n <= 3 * r["size"] and r["size"] == len(words_of(r.text))
-        taken[r.source] = taken.get(r.source, 0) + n
+        assert 0 <= r.copies <= 3 and r["size"] == len(words_of(r.document.text))
+        taken[r.source] = taken.get(r.source, 0) + r.copies * r["size"]
         target[r.source], own[r.source] = r.target, r.source_size
     assert len(rows) == len(texts)
-    assert all(abs(taken[s] - target[s]) <= 2 and target[s] <= 3 * own[s] for s in target)
+    # The longest text has 69 words, and one is taken whole or not at all.
+    assert all(abs(taken[s] - target[s]) <= 35 and target[s] <= 3 * own[s] for s in target)
     assert sum(target.values()) == pytest.approx(sum(own.values()))
-    mixed = mixing.mixed_documents(spark, docs, "")
-    assert mixed.columns == docs.columns
-    assert sum(len(words_of(r.text)) for r in mixed.collect()) == sum(taken.values())
+
+
+def test_better_documents_are_drawn_more_often(spark):
+    rules = quality.RuleEnsemble(-2.0, (quality.Rule(4.0, (("stat_marks", True, 0.01),)),))
+    texts = [prose(i, 50) + " #" * (i % 2 * 20) for i in range(400)]
+    docs = documents(spark, texts, sources=["ab"[i // 2 % 2] for i in range(400)])
+    rows = mixing.mix_sources(mixing.drawn_documents(docs, rules)).where("source = 'a'").collect()
+    chosen = [r.document.doc_id % 2 for r in rows if r.copies]
+    assert 0 < sum(chosen) < 0.4 * len(chosen)
+
+
+@pytest.fixture
+def labelled_folder(spark, tmp_path):
+    """A folder with labels for made-up documents, of which every third is bad."""
+    rows = [(i, int(i % 3 > 0), 0) for i in range(300)]
+    spark.createDataFrame(rows, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    return str(tmp_path)
+
+
+STAGES = [quality.good_documents, near_duplicates.distinct_documents, secrets.redacted_documents, mixing.mixed_documents]
+
+
+@pytest.mark.parametrize("stage", STAGES)
+def test_stages_keep_columns_of_any_name(spark, labelled_folder, stage):
+    texts = [prose(i, 60) if i % 3 else " ".join(f"{w}***" for w in prose(i, 60).split()) for i in range(300)]
+    names = "size draw tie score secrets document target copies stat_words component_id".split()
+    docs = documents(spark, texts).drop("size", "score").withColumns({n: F.concat(F.lit(n), "doc_id") for n in names})
+    kept = stage(spark, docs, labelled_folder)
+    assert kept.columns == docs.columns
+    rows = kept.collect()
+    assert rows and all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)
+    assert {r.text for r in rows} <= set(texts)
+    if stage is quality.good_documents:
+        assert {r.doc_id for r in rows} == {i for i in range(300) if i % 3}
+    elif stage is not mixing.mixed_documents:
+        assert len(rows) == len(texts)
 
 
 def test_excess_of_full_sources_goes_to_the_others(spark):
@@ -269,6 +302,18 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert all(len(p) == 1 for p in places.values())
 
 
+def test_large_groups_of_copies_share_a_shard(spark):
+    texts = [prose(i, 20) for i in range(300)] + ["first copy " * 30] * 20 + ["second copy " * 9] * 50 + ["too many " * 20] * 150
+    rows = sharding.shard_documents(documents(spark, texts), shards=4).collect()
+    sizes, places = {}, {}
+    for r in rows:
+        sizes[r.shard] = sizes.get(r.shard, 0) + r["size"]
+        places.setdefault(texts[r.doc_id], set()).add(r.shard)
+    assert len(rows) == len(texts) and max(sizes.values()) < 1.05 * min(sizes.values())
+    split = {text for text, shards in places.items() if len(shards) > 1}
+    assert split == {"too many " * 20}
+
+
 def test_quality_rules_separate_unseen_texts(spark):
     good = [prose(i, 40 + i % 60) for i in range(150)]
     bad = [" ".join(f"{w}***" for w in t.split()) for t in good[:75]]
@@ -306,7 +351,7 @@ def test_empty_tables(spark):
     path = default_tokenizer(BPE)
     assert packing.pack_documents(none, path).count() == 0
     assert near_duplicates.near_duplicates(none).count() == 0
-    assert mixing.mix_sources(none).count() == 0
+    assert mixing.mix_sources(mixing.drawn_documents(none)).count() == 0
     assert sharding.shard_documents(none).count() == 0
     folder = new_location(spark, "no-records")
     assert token_records.read_token_records(token_records.write_token_records(none, folder, path), folder).count() == 0
