@@ -113,12 +113,12 @@ def test_purge_writes_consistent_tables(spark, sf001):
     summary = loading.purge(spark, orders, invoices, location, loading.DEFAULT_PURGE_BEFORE)
     kept_orders = spark.read.parquet(f"{location}/orders")
     kept_invoices = spark.read.parquet(f"{location}/invoices")
-    removed = summary.agg({"removed_order_rows": "sum", "removed_invoices": "sum"}).first()
-    assert kept_orders.count() == orders.count() - removed[0] or kept_orders.count() == orders.count() - removed[1]
+    removed = summary.agg(F.sum("removed_order_rows").alias("orders"), F.sum("removed_invoices").alias("invoices")).first()
+    assert kept_orders.count() == orders.count() - removed.orders
     assert kept_orders.where("order_status = 'CANCELLED' AND created_date < TIMESTAMP_NTZ '2025-09-01'").count() == 0
     gone = summary.join(kept_orders, summary.order_id == kept_orders.id, "left_anti")
     assert kept_invoices.join(gone, kept_invoices.order_id == gone.order_id, "left_semi").count() == 0
-    assert kept_invoices.count() == invoices.count() - summary.agg({"removed_invoices": "sum"}).first()[0]
+    assert kept_invoices.count() == invoices.count() - removed.invoices
 
 
 def test_current_state_prefers_latest_and_nulls_lowest(spark):

@@ -119,6 +119,21 @@ def test_order_ingest_waits_for_all_lines_of_a_batch(spark, sf001):
     assert loading.appended_orders(spark, location).count() == want.where("accepted").count()
 
 
+def test_host_alerts_restart_is_exactly_once(spark, sf001):
+    readings = read_table(spark, sf001, "host_metrics")
+    table = pq.read_table(os.path.join(sf001, "host_metrics.parquet"))
+    chunks = _chunks(table.num_rows, 4)
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    location = new_location(spark, "stream-alerts-test")
+    stream = lambda: spark.readStream.schema(readings.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    _stage(table, chunks, src, 0, 2)
+    ingest.start_host_alerts(stream(), location)
+    _stage(table, chunks, src, 2, len(chunks))
+    ingest.start_host_alerts(stream(), location)
+    ingest.start_host_alerts(stream(), location)  # nothing new: nothing changes
+    assert _rows(ingest.read_alerts(spark, location)) == _rows(ingest.host_alerts(readings))
+
+
 def test_window_sla_matches_batch_windows(spark, sf001):
     location = new_location(spark, "stream-window-test")
     samples = read_table(spark, sf001, "load_samples")
