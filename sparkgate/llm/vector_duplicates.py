@@ -22,12 +22,14 @@ from sparkgate.llm.components import connected_components, linked_groups
 from sparkgate.llm.vectors import matrix
 
 COSINE = 0.98
-#: Distinct vectors that the centroids are fitted on, at most.
-SAMPLE = 10_000
-#: Most inverted lists; subspaces, and codes in each.
-LISTS, SUBSPACES, CODES = 64, 8, 64
+#: Distinct vectors that the centroids are fitted on: this many, or PER_CENTROID for each list if that is more.
+SAMPLE, PER_CENTROID = 10_000, 32
+#: Subspaces, and codes in each.
+SUBSPACES, CODES = 8, 64
 #: Vectors per list at which another list pays off; vectors in a block.
 PER_LIST, BLOCK = 4096, 1024
+#: Distances between rows and centroids that a task holds at once.
+CELLS = 1 << 22
 
 
 class Codebook(NamedTuple):
@@ -35,6 +37,13 @@ class Codebook(NamedTuple):
     words: np.ndarray  # subspaces x codes x width of a subspace
 
 
+def list_count(n: int) -> int:
+    """Inverted lists for ``n`` vectors: one per PER_LIST up to 64 lists, then growing
+    with the square root, so that neither the lists nor the centroids, which every task
+    holds, outgrow the table."""
+    return min(1 + n // PER_LIST, max(64, int(n**0.5) // 8))
+
+
 def nearest(x: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return ((centroids**2).sum(1) - 2 * x @ centroids.T).argmin(1)
 
@@ -74,7 +83,9 @@ def subspaces(x: np.ndarray) -> np.ndarray:
 def probes(x: np.ndarray, own: np.ndarray, centroids: np.ndarray, radius: float) -> np.ndarray:
     """Which lists may hold a vector within ``radius`` of each row."""
     squares = (centroids**2).sum(1) - 2 * x @ centroids.T
-    apart = np.sqrt(((centroids[own][:, None] - centroids[None]) ** 2).sum(2))
+    near, which = np.unique(own, return_inverse=True)
+    lengths = (centroids**2).sum(1)
+    apart = np.sqrt(np.maximum(lengths[near][:, None] + lengths - 2 * centroids[near] @ centroids.T, 0) + 1e-12)[which]
     return squares - squares[np.arange(len(x)), own][:, None] <= 2 * apart * radius + 1e-9
 
 
@@ -88,7 +99,8 @@ def _blocks(distinct: DataFrame, book: Codebook, width: int, radius: float, n: i
     the list itself (OWN) or from another one (OTHER)."""
 
     def file(batches: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
-        for batch in batches:
+        step = max(1, CELLS // len(book.centroids))
+        for batch in ({c: v[at : at + step] for c, v in b.items()} for b in batches for at in range(0, len(b["vec_id"]), step)):
             x = unit_rows(batch["embedding"], width)
             own = nearest(x, book.centroids)
             may = probes(x, own, book.centroids, radius)
@@ -136,7 +148,8 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, sample: int = SAMPL
     Vectors link if their labels are equal and their cosine is at least ``cosine``.
     Those that are null or zero or hold null or non-finite components, and those
     without a label, link with nothing.  Shorter vectors count as filled up with
-    zeros.  Equal vectors are compared once and counted as often as they occur.
+    zeros.  Equal vectors are compared once and counted once for every id.  An id with
+    several vectors keeps a row for each and may link through any of them.
     """
     rows = vectors.select("vec_id", "embedding", "label")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -145,19 +158,21 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, sample: int = SAMPL
         F.lit(False),
     )
     distinct = stored(
-        rows.where(usable).groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")),
+        rows.where(usable).groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count_distinct("vec_id").alias("copies")),
         "distinct-vectors",
     )
     n, width = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    found = distinct.select("vec_id", F.lit(0).cast("long").alias("links"), F.col("vec_id").alias("component"))
+    ids = distinct.select("vec_id").distinct()
+    found = ids.select("vec_id", F.lit(0).cast("long").alias("links"), F.col("vec_id").alias("component"))
     if n > 1:
-        picked = distinct.orderBy(F.xxhash64("vec_id")).limit(sample).select("embedding").collect()
-        book = fit_codebook([r[0] for r in picked], width, min(LISTS, 1 + n // PER_LIST))
+        lists = list_count(n)
+        picked = distinct.orderBy(F.xxhash64("vec_id")).limit(max(sample, PER_CENTROID * lists)).select("embedding").collect()
+        book = fit_codebook([r[0] for r in picked], width, lists)
         links = stored(_links(distinct, book, width, cosine, n), "vector-links")
         degrees = links.groupBy("id").agg(F.sum("links").alias("links"))
         groups = connected_components(links.select(F.col("id").alias("a"), F.col("other").alias("b")))
         found = (
-            distinct.select(F.col("vec_id").alias("id")).join(degrees, "id", "left").join(groups, "id", "left")
+            ids.withColumnRenamed("vec_id", "id").join(degrees, "id", "left").join(groups, "id", "left")
             .select(F.col("id").alias("vec_id"), F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("component", "id").alias("component"))
         )
     classes = distinct.join(found, "vec_id").select(

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkgate.llm.common import map_batches, read_table
+from sparkgate.llm.common import map_batches, read_table, stored
 from sparkgate.llm.vectors import unpack, vector_blocks
 
 SCALE = 1024
@@ -36,6 +36,15 @@ def segment_statistics(x: np.ndarray, segments: int) -> np.ndarray:
     return np.concatenate((parts.mean(2), parts.std(2)), axis=1) * length**0.5
 
 
+def without_copies(ids: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A block without the repeats of rows that are equal in id and vector."""
+    if len(np.unique(ids)) == len(ids):
+        return ids, x
+    rows = np.column_stack((ids, np.ascontiguousarray(x + 0.0).view("<i8")))  # adding 0 turns -0 into 0
+    first = np.unique(rows, axis=0, return_index=True)[1]
+    return ids[first], x[first]
+
+
 def exact_scores(x: np.ndarray, query: np.ndarray) -> np.ndarray:
     """Integer inner products; those beyond 64 bits are held at the limit."""
     if np.abs(x).max(initial=0) * np.abs(query).max(initial=0) * max(1, len(query)) < 2**53:
@@ -71,10 +80,11 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int, scale: int = SCA
     Both frames hold vec_id and embedding; components become floor(scale * x).  A
     query isn't its own candidate, ties go to the smaller id.  Vectors that are null
     or hold null or non-finite components take no part, nor do rows without an id;
-    a shorter vector counts as filled up with zeros.
+    a shorter vector counts as filled up with zeros.  A repeated row counts once;
+    different vectors under one id are candidates, and queries, of their own.
 
-    Blocks of queries meet blocks of candidates, so each task holds two blocks and
-    returns at most ``k`` rows per query and block.
+    The queries are packed and written once.  Their blocks meet blocks of candidates,
+    so each task holds two blocks and returns at most ``k`` rows per query and block.
     """
 
     def search(batches: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
@@ -85,22 +95,23 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int, scale: int = SCA
                 x, asked = (
                     np.floor(scale * np.pad(m, ((0, 0), (0, width - m.shape[1])))) for m in (x, asked)
                 )
-                found = list(best_in_block(ids, x, query_ids, asked, k))
+                found = list(best_in_block(*without_copies(ids, x), *without_copies(query_ids, asked), k))
                 yield {
                     "query_id": np.repeat([f[0] for f in found], [len(f[1]) for f in found]),
                     "vec_id": np.concatenate([f[1] for f in found]),
                     "score": np.concatenate([f[2] for f in found]),
                 }
 
-    asked = vector_blocks(queries, QUERIES).select(
+    asked = stored(vector_blocks(queries, QUERIES), "query-blocks").select(
         F.col("ids").alias("q_ids"), F.col("width").alias("q_width"), F.col("data").alias("q_data")
     )
     pairs = vector_blocks(vectors, CANDIDATES).drop("block").crossJoin(asked)
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         map_batches(pairs, search, MATCHES)
-        .withColumn("rank", F.row_number().over(ranked))
+        .withColumn("rank", F.dense_rank().over(ranked))  # repeats from other blocks share a rank
         .where(F.col("rank") <= k)
+        .dropDuplicates(["query_id", "rank"])
         .select("query_id", "rank", "vec_id", "score")
     )
 

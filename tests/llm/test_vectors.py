@@ -62,3 +62,29 @@ def test_matches_equal_brute_force(spark):
             scores.append((-min(max(exact, -(2**63)), 2**63 - 1), i))
         best = sorted(s for s in scores if s[1] != query)[:7]
         assert sorted(found) == [(n + 1, i, -s) for n, (s, i) in enumerate(best)]
+
+
+def test_repeated_rows_neither_add_matches_nor_rows(spark):
+    rows = [(i, [float(i % 7), 1.0, i / 8], 0, "") for i in range(40)]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    repeated = frame.union(frame.where("vec_id < 12")).union(frame.where("vec_id < 12"))
+
+    def found(df, partitions):
+        matches = vector_search.top_matches(df.repartition(partitions), df.where("vec_id % 10 = 0"), k=5)
+        return sorted(map(tuple, matches.collect()))
+
+    assert found(repeated, 1) == found(repeated, 5) == found(frame, 1)
+    once = {tuple(r) for r in vector_duplicates.link_vectors(frame).collect()}
+    linked = vector_duplicates.link_vectors(repeated).collect()
+    assert len(linked) == 64 and {tuple(r) for r in linked} == once
+
+
+def test_an_id_with_two_vectors_keeps_two_rows(spark):
+    rows = [(i, [1.0, i * 10.0], 0, "") for i in range(8)] + [(3, [-1.0, 0.5], 0, ""), (4, [-1.0, 0.5], 0, "")]
+    linked = vector_duplicates.link_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(r.vec_id for r in linked) == sorted(r[0] for r in rows)
+
+
+def test_lists_grow_with_the_table():
+    counts = [vector_duplicates.list_count(n) for n in (10, 50_000, 262_144, 10**7, 10**9)]
+    assert counts == [1, 13, 64, 395, 3952]
