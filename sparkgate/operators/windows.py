@@ -1,4 +1,4 @@
-"""Totals of events within many, perhaps overlapping, time windows.
+"""Running counts over time, and totals of events within many, perhaps overlapping, time windows.
 
 Joining events to windows by time repeats every event for each window around it.
 Here events are added up per hour first, then hours in pairs, pairs in fours and so on.
@@ -8,7 +8,7 @@ first and last hour.  So a month-long window reads some twenty rows per group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HOUR = 3600
@@ -19,6 +19,23 @@ def _hour(ts) -> Column:
     return F.floor(F.unix_timestamp(ts) / F.lit(HOUR)).cast("long")
 
 
+def running_count(rows: DataFrame, keys: list[str], order: list[str], counted: Column, out: str) -> DataFrame:
+    """Add ``out``: how many rows of the same keys up to this one, itself included, are ``counted``.
+
+    ``order`` begins with a time.  Rows are numbered within each hour, and the hours' totals
+    are summed up before them, so no key is sorted in one task.  Equal rows in that order
+    all get the count after the last of them.
+    """
+    slotted = rows.withColumn("_hour", _hour(order[0]))
+    earlier = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        slotted.groupBy(*keys, "_hour").agg(F.count_if(counted).alias("_held"))
+        .select(*keys, "_hour", F.coalesce(F.sum("_held").over(earlier), F.lit(0)).alias("_before"))
+    )
+    within = F.count_if(counted).over(Window.partitionBy(*keys, "_hour").orderBy(*order))
+    return slotted.join(before, [*keys, "_hour"]).withColumn(out, F.col("_before") + within).drop("_hour", "_before")
+
+
 def _blocks(first: Column, end: Column, levels: int) -> Column:
     """The fewest aligned blocks of 2**level hours that cover the hours from ``first`` to before ``end``."""
     found = []

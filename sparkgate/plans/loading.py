@@ -19,7 +19,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -206,11 +206,15 @@ def issue_and_append(
 # ------------------------------------------------------------ purge
 
 
+def is_purged(purge_before: str) -> Column:
+    """Is an order row cancelled and older than ``purge_before``?"""
+    old = (F.col("order_status") == "CANCELLED") & (F.col("created_date") < ntz(purge_before))
+    return F.coalesce(old, F.lit(False))
+
+
 def purge_plan(orders: DataFrame, invoices: DataFrame, purge_before: str) -> dict[str, DataFrame]:
     """Remaining orders, remaining invoices and a per-id removal summary."""
-    removed = F.coalesce(
-        (F.col("order_status") == "CANCELLED") & (F.col("created_date") < ntz(purge_before)), F.lit(False)
-    )
+    removed = is_purged(purge_before)
     per_id = orders.groupBy("id").agg(
         F.count_if(removed).alias("removed_order_rows"),
         F.count_if(~removed).alias("_kept"),

@@ -83,8 +83,8 @@ def stage_starts(parsed: DataFrame) -> DataFrame:
     ).select("run_id", "stage", F.col("_s.line_no").alias("start_line"), F.col("_s.ts").alias("start_ts"))
 
 
-def stage_timeline(parsed: DataFrame) -> DataFrame:
-    """Each started stage with its first later outcome line: status and duration.
+def stage_spans(parsed: DataFrame) -> DataFrame:
+    """Each started stage with its first later outcome: lines, times and status.
 
     Outcome lines are few per (run, stage), so joining them to the starts
     on (run, stage) and keeping the earliest later one stays small.
@@ -101,14 +101,19 @@ def stage_timeline(parsed: DataFrame) -> DataFrame:
         F.col("out_line").isNull() | (F.col("out_line") > F.col("start_line"))
     )
     first = paired.groupBy("run_id", "stage").agg(
-        F.min_by(F.struct("_status", "out_ts"), F.col("out_line")).alias("_o")
+        F.min_by(F.struct("_status", "out_ts", "out_line"), F.col("out_line")).alias("_o")
+    )
+    return starts.join(first, ["run_id", "stage"], "left").select(
+        "run_id", "stage", "start_line", "start_ts", "_o.out_line", "_o.out_ts",
+        F.coalesce(F.col("_o._status"), F.lit("PENDING")).alias("status"),
     )
-    status = F.coalesce(F.col("_o._status"), F.lit("PENDING"))
-    seconds = F.unix_timestamp(F.col("_o.out_ts")) - F.unix_timestamp(F.col("start_ts"))
-    result = starts.join(first, ["run_id", "stage"], "left")
-    return result.select(
-        "run_id", "stage", status.alias("status"),
-        F.when(status != "PENDING", seconds).cast("bigint").alias("duration_s"),
+
+
+def stage_timeline(parsed: DataFrame) -> DataFrame:
+    """Status and duration of each started stage."""
+    seconds = F.unix_timestamp("out_ts") - F.unix_timestamp("start_ts")
+    return stage_spans(parsed).select(
+        "run_id", "stage", "status", F.when(F.col("status") != "PENDING", seconds).cast("bigint").alias("duration_s")
     )
 
 

@@ -28,6 +28,11 @@ MODULES = [
     "sparkgate.plans.root_causes",
     "sparkgate.plans.clean_load",
     "sparkgate.plans.posting",
+    "sparkgate.plans.incidents",
+    "sparkgate.plans.repairs",
+    "sparkgate.plans.verdict_audit",
+    "sparkgate.plans.log_patterns",
+    "sparkgate.plans.audit_trail",
     "sparkgate.sources.tables",
     "sparkgate.streaming.load",
     "sparkgate.streaming.ingest",
