@@ -108,3 +108,22 @@ def test_expected_status_exact_or_whitespace_stripped(spark):
     assert exact == {1: "MISMATCH", 2: "MULTIPLE", 3: "NOT_FOUND"}
     loose = {r.run_id: r.outcome for r in logs.expected_status_check(log, orders, strip_whitespace=True).collect()}
     assert loose == {1: "PASS", 2: "MULTIPLE", 3: "NOT_FOUND"}
+
+
+def test_large_log_files_are_numbered_across_splits(spark, tmp_path):
+    texts = {n: [f"line {i} " + "x" * (i * n % 40) for i in range(150 * n)] for n in (1, 2, 3)}
+    texts[2][40:43] = ["", "ends in two\r", "a \r inside"]
+    for run, lines in texts.items():
+        (tmp_path / f"gate-{run}.log").write_bytes(("\n".join(lines) + "\n" * (run % 2)).encode())
+    (tmp_path / "gate-4.log").write_bytes(b"")
+    limits = {"spark.sql.files.maxPartitionBytes": "700b", "spark.sql.files.openCostInBytes": "10b"}
+    for key, value in limits.items():
+        spark.conf.set(key, value)
+    try:
+        logs = run_logs.read_log_files(spark, str(tmp_path))
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
+        got = {(r.run_id, r.line_no): r.line for r in logs.collect()}
+    finally:
+        for key in limits:
+            spark.conf.unset(key)
+    assert got == {(run, i + 1): line.removesuffix("\r") for run, lines in texts.items() for i, line in enumerate(lines)}
