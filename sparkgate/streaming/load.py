@@ -9,6 +9,8 @@ counted or written twice.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,26 +20,51 @@ from sparkgate.operators.aggregates import latest_per_key
 from sparkgate.plans import load_test
 from sparkgate.functions.numbers import timestamp_from_millis
 from sparkgate.session import new_location
+from sparkgate.sources.sinks import read_complete
 from sparkgate.streaming.sources import epoch_writer, run_available, stream_table
 
 # ------------------------------------------------------------ running summary
 
 
+#: After so many micro-batches the current rows are stored again in one place.
+SNAPSHOT_EVERY = 20
+
+
 def start_load_summary(samples: DataFrame, location: str) -> None:
     """Keep one running aggregate row per run in the state store; every
-    micro-batch writes the rows it changed (update mode) to its epoch folder."""
+    micro-batch writes the rows it changed (update mode) to its epoch folder.
+
+    Now and then a snapshot of all current rows follows, so that readers needn't go through
+    every past update.  Snapshots are only added; an unfinished one is never read.
+    """
     running = samples.groupBy("run_id").agg(*load_test.summary_measures())
-    writer = running.writeStream.outputMode("update").foreachBatch(
-        epoch_writer({"updates": lambda batch, epoch: batch}, location)
-    )
-    run_available(writer, f"{location}/_checkpoint")
+    write_updates = epoch_writer({"updates": lambda batch, epoch: batch}, location)
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        write_updates(batch, epoch)
+        if (epoch + 1) % SNAPSHOT_EVERY == 0:
+            current_rows(batch.sparkSession, location).write.parquet(f"{location}/snapshots/write={time.time_ns()}")
+
+    run_available(running.writeStream.outputMode("update").foreachBatch(write), f"{location}/_checkpoint")
+
+
+def current_rows(spark: SparkSession, location: str) -> DataFrame:
+    """Per run, the row of its latest update and that update's epoch, from the newest
+    snapshot and the updates after it."""
+    updates = spark.read.parquet(f"{location}/updates").withColumn("epoch", F.col("epoch").cast("long"))
+    schema = T.StructType([*updates.schema, T.StructField("write", T.LongType())])
+    snapshots = read_complete(spark, f"{location}/snapshots", "write", schema)
+    newest = snapshots.agg(F.max("write")).first()[0]
+    if newest is not None:
+        snapshot = snapshots.where(F.col("write") == newest).drop("write")
+        last = snapshot.agg(F.max("epoch")).first()[0]
+        updates = updates.where(F.col("epoch") > (-1 if last is None else last)).unionByName(snapshot)
+    return latest_per_key(updates, ["run_id"], [F.col("epoch")])
 
 
 def read_load_summary(spark: SparkSession, location: str) -> DataFrame:
     """The current summary: per run, the row of its latest update."""
-    updates = spark.read.parquet(f"{location}/updates")
-    latest = latest_per_key(updates, ["run_id"], [F.col("epoch")]).drop("epoch")
-    return load_test.finish_summary(latest).select(
+    return load_test.finish_summary(current_rows(spark, location)).select(
         "run_id",
         F.col("samples").cast("bigint").alias("samples"),
         "duration_s", "rate", "mean_ms", "min_ms", "max_ms",

@@ -13,6 +13,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sparkgate.plans import load_test, loading
 from sparkgate.session import new_location
@@ -66,8 +67,6 @@ def test_sample_ingest_restart_is_exactly_once(spark, sf001):
     _stage(table, chunks, src, 2, len(chunks))
     load.start_sample_ingest(stream(), location)
     got = load.read_samples_table(spark, location)
-    from pyspark.sql import functions as F
-
     want = read_table(spark, sf001, "load_samples").withColumn("ts", F.timestamp_millis("time_stamp")).select(
         *load.SAMPLE_COLUMNS
     )
@@ -138,8 +137,6 @@ def test_window_sla_matches_batch_windows(spark, sf001):
     location = new_location(spark, "stream-window-test")
     samples = read_table(spark, sf001, "load_samples")
     from sparkgate.streaming.sources import stream_table
-    from pyspark.sql import functions as F
-
     load.start_window_sla(stream_table(spark, sf001, "load_samples"), location)
     got = load.read_window_sla(spark, location)
     batch = (
@@ -211,3 +208,20 @@ def test_sample_ingest_quarantines_rows_without_run_or_label(spark):
     assert [(r.run_id, r.ts.year) for r in kept] == [(1, 1970)]
     assert sorted((r.run_id, r.label) for r in held if r.run_id) == [(2, None)]
     assert len(held) == 2
+
+
+def test_summary_reads_the_newest_snapshot_and_later_updates(spark, monkeypatch):
+    monkeypatch.setattr(load, "SNAPSHOT_EVERY", 2)
+    source, place = new_location(spark, "samples"), new_location(spark, "summary")
+    schema = "run_id long, time_stamp long, elapsed long, success boolean"
+    rows = [[(run, 1000 * part + run, 10 * part, part != run) for run in range(part, 6)] for part in range(5)]
+    for part in rows:
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(source)
+    feed = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+    load.start_load_summary(feed, place)
+    want = sorted(map(tuple, load_test.load_run_summary(spark.read.parquet(source)).collect()))
+    assert sorted(map(tuple, load.read_load_summary(spark, place).collect())) == want
+    # A row added to an old update shows that old updates aren't read.
+    stray = spark.read.parquet(f"{place}/updates/epoch=0").limit(1).withColumn("run_id", F.lit(77).cast("long"))
+    stray.write.mode("append").parquet(f"{place}/updates/epoch=0")
+    assert sorted(map(tuple, load.read_load_summary(spark, place).collect())) == want
