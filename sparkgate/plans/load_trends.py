@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkgate.plans.load_test import ENDPOINT_REPORT_SQL, endpoint_report
+from sparkgate.plans.load_test import ENDPOINT_REPORT_SQL, MAX_ERROR_PCT, MAX_MEAN_MS, endpoint_report
 from sparkgate.session import new_location
 from sparkgate.sources.tables import read_table
 
 #: How long a streaming watermark waits for late samples by default, in minutes.
 WATERMARK_MINUTES = 10
+#: Load levels are compared in bands of so many concurrent users.
+USERS_PER_BAND = 10
 MOST_MS = (1 << 63) - 1
 
 
@@ -80,6 +82,47 @@ def late_sample_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_sample_report(read_table(spark, data_dir, "sample_arrivals"))
 
 
+def load_capacity_report(
+    samples: DataFrame, band: int = USERS_PER_BAND, max_mean_ms: float = MAX_MEAN_MS, max_error_pct: float = MAX_ERROR_PCT
+) -> DataFrame:
+    """Per endpoint, how many concurrent users it bears within the service levels, over all runs.
+
+    Load levels form bands of ``band`` users, named by their upper end.  ``capacity`` is the
+    highest band tested below the first one that breaks a level, null if the lowest does;
+    ``breaks_at`` is that first band, with its figures.  Samples without a user count are left out.
+    """
+    levels = samples.where("all_threads is not null").groupBy(
+        "label", (F.ceil(F.col("all_threads") / band) * band).cast("int").alias("users")
+    ).agg(F.avg("elapsed").alias("mean_ms"), (F.count_if(~F.col("success")) * 100.0 / F.count("*")).alias("error_pct"))
+    broken = (F.col("mean_ms") > max_mean_ms) | (F.col("error_pct") > max_error_pct)
+    # One row per endpoint and band is left, so an endpoint's bands fit one sorted window.
+    below = Window.partitionBy("label").orderBy("users")
+    judged = levels.withColumn("_broken", F.coalesce(broken, F.lit(False))).withColumn("_breaks", F.count_if("_broken").over(below))
+    first = F.when(F.col("_broken") & (F.col("_breaks") == 1), F.struct("users", "mean_ms", "error_pct"))
+    return judged.groupBy("label").agg(
+        F.max("users").alias("tested"), F.max(F.when(F.col("_breaks") == 0, F.col("users"))).alias("capacity"), F.max(first).alias("_first")
+    ).select(
+        "label", "tested", "capacity", F.col("_first.users").alias("breaks_at"), "_first.mean_ms", "_first.error_pct"
+    )
+
+
+def load_capacity_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many concurrent users each endpoint bears."""
+    return load_capacity_report(read_table(spark, data_dir, "load_samples"))
+
+
+LOAD_CAPACITY_REPORT_SQL = """
+WITH l AS (
+  SELECT label, CAST(ceil(all_threads / 10.0) * 10 AS INTEGER) AS users, avg(elapsed) AS mean_ms,
+    count(*) FILTER (WHERE NOT success) * 100.0 / count(*) AS error_pct
+  FROM load_samples WHERE all_threads IS NOT NULL GROUP BY ALL
+), f AS (SELECT label, min(users) AS breaks_at FROM l WHERE mean_ms > 500 OR error_pct > 1 GROUP BY label)
+SELECT l.label, max(l.users) AS tested, max(l.users) FILTER (WHERE f.breaks_at IS NULL OR l.users < f.breaks_at) AS capacity,
+  max(f.breaks_at) AS breaks_at, max(l.mean_ms) FILTER (WHERE l.users = f.breaks_at) AS mean_ms,
+  max(l.error_pct) FILTER (WHERE l.users = f.breaks_at) AS error_pct
+FROM l LEFT JOIN f ON f.label = l.label GROUP BY l.label
+"""
+
 LOAD_REGRESSION_REPORT_SQL = f"""
 WITH report AS ({ENDPOINT_REPORT_SQL}),
 starts AS (SELECT run_id, min(time_stamp) AS started FROM load_samples GROUP BY run_id),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from sparkgate.plans.load_trends import late_sample_report, load_regression_report
+from sparkgate.plans.load_trends import late_sample_report, load_capacity_report, load_regression_report
 
 MINUTE = 60_000
 
@@ -33,3 +33,12 @@ def test_an_endpoint_is_compared_with_the_last_run_that_has_it(spark):
         (9, "a"): (None, None), (5, "b"): (None, None), (7, "a"): (9, 1.5),
         (9, "TOTAL"): (None, None), (5, "TOTAL"): (9, 0.5), (7, "TOTAL"): (5, 3.0),
     }
+
+
+def test_capacity_ends_below_the_first_broken_level(spark):
+    rows = [("a", 1, 100, True), ("a", 10, 900, True), ("a", 11, 400, True), ("a", 25, 700, True), ("a", 40, 10, True)]
+    rows += [("b", 5, 10, False), ("c", 5, 10, True), ("c", 95, None, True), ("d", None, 10, True)]
+    samples = spark.createDataFrame(rows, "label string, all_threads int, elapsed long, success boolean")
+    assert {tuple(r) for r in load_capacity_report(samples).collect()} == {
+        ("a", 40, 20, 30, 700.0, 0.0), ("b", 10, None, 10, 10.0, 100.0), ("c", 100, 100, None, None, None),
+    }
