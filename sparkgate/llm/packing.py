@@ -37,13 +37,15 @@ PIECES = (
 
 def possible_cuts(doc_ends: np.ndarray, sentence_ends: np.ndarray, stretch: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions where a window may end, ascending, and the penalty kind of each."""
-    at = np.union1d(doc_ends, sentence_ends)
+    kinds = np.full(doc_ends[-1] + 1, 3, np.int8)
+    kinds[sentence_ends] = 1
+    kinds[doc_ends] = 0
+    at = np.flatnonzero(kinds < 3)
     gaps = np.diff(at, prepend=0)
-    long = np.flatnonzero(gaps > stretch)
-    extra = [np.arange(at[i] - gaps[i] + stretch, at[i], stretch) for i in long]
-    at = np.union1d(at, np.concatenate(extra)) if extra else at
-    kind = np.where(np.isin(at, doc_ends), 0, np.where(np.isin(at, sentence_ends), 1, 2))
-    return at, kind
+    for i in np.flatnonzero(gaps > stretch):
+        kinds[at[i] - gaps[i] + stretch : at[i] : stretch] = 2
+    at = np.flatnonzero(kinds < 3)
+    return at, kinds[at]
 
 
 def best_cuts(at: list[int], penalty: list[int], window: int) -> list[int]:

@@ -12,12 +12,30 @@ import os
 import re
 import string
 from array import array
+from collections.abc import Callable
 from functools import cache
 
 #: Entries each of a worker's two caches may hold (about 100 MB each).
 CACHE_ENTRIES = 400_000
-#: How many tokenizers split lower-case ASCII words: endings, letters, single digits, marks.
-ASCII_PIECES = re.compile("'(?:[stmd]|re|ve|ll)|[a-z]+|[0-9]|[^a-z0-9]+")
+#: Accented Latin letters, all but the dotted capital I, whose lower case is two characters.
+ACCENTED = "À-ÖØ-öø-įı-ſ"
+#: Words that the next expression can split: of ASCII marks, digits and Latin letters.
+LATIN_WORD = re.compile(f"[!-~{ACCENTED}]*")
+#: How many tokenizers split such words in lower case: endings, letters, single digits, marks.
+LATIN_PIECES = re.compile(f"'(?:[stmd]|re|ve|ll)|[a-z{ACCENTED}]+|[0-9]|[^a-z0-9{ACCENTED}]+")
+
+
+class WordIds(dict):
+    """Ids by word; a missing word is encoded and, while there is room, kept."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.encode(word)
+        if len(self) < CACHE_ENTRIES:
+            self[word] = ids
+        return ids
 
 
 def default_tokenizer(name: str) -> str:
@@ -33,11 +51,15 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.words = WordIds(self._word)
+        self.pieces = WordIds(self._piece)
+        accented = re.findall(f"[{ACCENTED}]", "".join(map(chr, range(0x180))))
+        # How the vocabulary spells these letters, which may be byte by byte.
+        self.spelling = {ord(c): "".join(self._split(c)) for c in accented}
         # If so, an expression splits such words, which is faster than the tokenizer.
         probe = "".join(f"{mark}Ab{mark}{mark}78c" for mark in string.punctuation) + "I'm'd'S'T'll've're'x"
-        self.plain = self._split(probe) == ASCII_PIECES.findall(probe.lower())
+        probe += "".join(f"{c}a.{c}{c}7" for c in accented)
+        self.latin = self._split(probe) == self._split_latin(probe)
         self.separable = all(
             self._split(a + gap + b) == self._split(a) + self._split(b)
             for gap in (" ", "\n") for a, b in (("it", "was"), ("end.", "7"), ("'", "s"))
@@ -50,20 +72,16 @@ class TextEncoder:
             return [text]
         return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
+    def _split_latin(self, word: str) -> list[str]:
+        pieces = LATIN_PIECES.findall(word.lower())
+        return pieces if word.isascii() else [piece.translate(self.spelling) for piece in pieces]
+
+    def _piece(self, piece: str) -> bytes:
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(piece)]).tobytes()
+
     def _word(self, word: str) -> bytes:
-        found = []
-        plain = self.plain and word.isascii() and word.isprintable()
-        for piece in ASCII_PIECES.findall(word.lower()) if plain else self._split(word):
-            ids = self.pieces.get(piece)
-            if ids is None:
-                ids = array("I", [t.id for t in self.tokenizer.model.tokenize(piece)]).tobytes()
-                if len(self.pieces) < CACHE_ENTRIES:
-                    self.pieces[piece] = ids
-            found.append(ids)
-        ids = b"".join(found)
-        if len(self.words) < CACHE_ENTRIES:
-            self.words[word] = ids
-        return ids
+        split = self._split_latin if self.latin and LATIN_WORD.fullmatch(word) else self._split
+        return b"".join([self.pieces[piece] for piece in split(word)])
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text; a null text has none."""
@@ -71,10 +89,7 @@ class TextEncoder:
             return b""
         if not self.separable or any(t in text for t in self.added):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        known, word = self.words.get, self._word
-        return b"".join(
-            [ids if (ids := known(w)) is not None else word(w) for w in text.replace("\n", " ").split(" ")]
-        )
+        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @cache

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkgate.llm import licenses, mixing, near_duplicates, packing, quality, secrets, sharding, token_records
-from sparkgate.llm.tokens import default_tokenizer, text_encoder
+from sparkgate.llm.tokens import TextEncoder, default_tokenizer, text_encoder
 from sparkgate.session import new_location
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, size string"
@@ -46,6 +46,15 @@ def test_word_by_word_encoding_equals_the_tokenizer(text):
     assert got.tolist() == reference_ids(text)
 
 
+def test_accented_latin_words_are_split_by_the_expression(monkeypatch):
+    letters = [c for c in map(chr, range(0xC0, 0x180)) if c.isalpha() and c != "İ"]
+    text = "Straße, ŁÓDŹ's naïve 7é! " + " ".join(f"{c}a.{c}{c}7'{c} x{c}" for c in letters)
+    expected = reference_ids(text)
+    encoder = TextEncoder(default_tokenizer(BPE))
+    monkeypatch.setattr(encoder, "_split", lambda word: pytest.fail(f"the tokenizer split {word}"))
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected
+
+
 def test_token_records_round_trip(spark):
     docs = documents(spark, ODD, ids=[7, 3, None, 3, 10, 11, 12, 13])
     folder = new_location(spark, "records-test")
