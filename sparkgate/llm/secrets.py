@@ -16,7 +16,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkgate.llm.common import read_table
+from sparkgate.llm.common import read_table, stored
 from sparkgate.llm.tokens import default_tokenizer
 
 ASSIGN = re.compile(
@@ -149,9 +149,14 @@ def secret_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redacted_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents with every secret in their texts replaced by a mark."""
+    """The documents with every secret in their texts replaced by a mark.
+
+    The spans are stored before the texts are redacted.  In one pass every task would
+    hold two Python workers, and all of them stay for the work that follows.
+    """
     rows = docs.select(F.struct("*").alias("document"), "text")
-    clean = redact_secrets(find_secrets(rows, default_tokenizer("byte_bpe_50k.tiktoken")))
+    found = find_secrets(rows, default_tokenizer("byte_bpe_50k.tiktoken")).select("document", "secrets")
+    clean = redact_secrets(stored(found, "found-secrets").withColumn("text", F.col("document.text")))
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         document = document.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

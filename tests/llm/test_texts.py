@@ -150,6 +150,12 @@ def test_redaction_keeps_rows_and_columns(spark):
     assert [r.text for r in clean.orderBy("doc_id").collect()] == [None, "", "say [secret] now", "say [secret] now"]
 
 
+def test_redaction_holds_one_python_worker_per_task(spark, capsys):
+    docs = documents(spark, ["say token=abcdefgh now"])  # made up for the test
+    secrets.redacted_documents(spark, docs, "").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_licenses(spark):
     scan = licenses.scan("Released under the GNU Lesser General Public License, version 3.\nMIT-LICENSE")
     assert scan["n_words"] == 12
