@@ -1,18 +1,21 @@
 """Disk and memory incidents of hosts, from their readings.
 
-An incident is an unbroken series of readings above a limit.  All its readings have the
-same number of readings within the limit before them, so that number names the incident,
-and the next reading within the limit ends it.  Numbers come from ``running_count``, which
-spreads even one host's readings over many tasks.
+An incident is an unbroken series of readings above a limit.  Each hour's readings are first
+merged into stretches on one side of the limit, so that only these few rows are compared
+across hours.  All stretches of an incident have the same number of stretches within the
+limit before them, so that number names the incident, and the next stretch within the limit
+ends it.  Numbers come from ``running_count``, which spreads even one host over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkgate.functions.hosts import disk_pct, mem_pct
-from sparkgate.operators.windows import running_count
+from sparkgate.operators.windows import hour_of, running_count
 from sparkgate.plans.hosts import _DISK, _MEM, DISK_LIMIT, MEMORY_LIMIT
 from sparkgate.plans.logs import _PARSED, run_log_parse, run_windows
 from sparkgate.sources.tables import read_table
@@ -20,55 +23,71 @@ from sparkgate.sources.tables import read_table
 INCIDENT = ["host", "rule", "started"]
 
 
-def incidents(metrics: DataFrame, disk_limit: int = DISK_LIMIT, memory_limit: int = MEMORY_LIMIT) -> DataFrame:
-    """One row per host, rule and series of breaches, with when it started and recovered.
+def stretches(metrics: DataFrame, disk_limit: int, memory_limit: int) -> DataFrame:
+    """Per host, rule and hour, successive readings on one side of the limit as one row.
 
     Readings without a value are ignored.  Those of one host and time count as one, with
-    their greatest value.
+    their greatest value.  All steps work on the readings of one host and hour, so these
+    are shuffled once.
     """
-    rules = (("disk", disk_pct(F.col("disk_use")), disk_limit), ("memory", mem_pct(F.col("mem_used"), F.col("mem_total")), memory_limit))
-    judged = F.array(*(
-        F.struct(F.lit(name).alias("rule"), value.alias("value"), F.lit(limit).alias("limit")) for name, value, limit in rules
-    ))
     readings = (
-        metrics.select("host", "ts", F.inline(judged)).where("ts is not null and value is not null")
-        .groupBy("host", "rule", "ts").agg(F.max("value").alias("value"), (F.max("value") > F.max("limit")).alias("breach"))
+        metrics.select(
+            "host", "ts", hour_of("ts").alias("hour"),
+            disk_pct(F.col("disk_use")).alias("disk"), mem_pct(F.col("mem_used"), F.col("mem_total")).alias("memory"),
+        ).where("ts is not null and (disk is not null or memory is not null)")
+        .repartition("host", "hour")
+        .groupBy("host", "hour", "ts").agg(F.max("disk").alias("disk"), F.max("memory").alias("memory"))
     )
-    numbered = running_count(readings, ["host", "rule"], ["ts"], ~F.col("breach"), "n")
-    breach, series = F.col("breach"), F.when(F.col("breach"), F.col("n")).otherwise(F.col("n") - 1)
+    so_far = Window.partitionBy("host", "hour").orderBy("ts")
+
+    def judged(rule: str, limit: int) -> Column:
+        # Readings on one side of the limit with equally many on the other side before them follow each other.
+        breach = F.col(rule) > limit
+        others = F.when(breach, F.count_if(~breach).over(so_far)).otherwise(F.count_if(breach).over(so_far))
+        return F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("value"), breach.alias("breach"), others.alias("others"))
+
+    rules = F.array(judged("disk", disk_limit), judged("memory", memory_limit))
+    return (
+        readings.select("host", "hour", "ts", rules.alias("rules")).select("host", "hour", "ts", F.inline("rules"))
+        .where("value is not null").groupBy("host", "hour", "rule", "breach", "others")
+        .agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.count("*").alias("readings"), F.max("value").alias("peak"))
+        .drop("hour", "others")
+    )
+
+
+def incidents(metrics: DataFrame, disk_limit: int = DISK_LIMIT, memory_limit: int = MEMORY_LIMIT) -> DataFrame:
+    """One row per host, rule and series of breaches, with when it started and recovered."""
+    breach = F.col("breach")
+    numbered = running_count(stretches(metrics, disk_limit, memory_limit), ["host", "rule"], ["first"], ~breach, "n")
+    series = F.when(breach, F.col("n")).otherwise(F.col("n") - 1)
     return numbered.groupBy("host", "rule", series.alias("series")).agg(
-        F.min(F.when(breach, F.col("ts"))).alias("started"), F.max(F.when(breach, F.col("ts"))).alias("last_breach"),
-        F.min(F.when(~breach, F.col("ts"))).alias("recovered"), F.count_if(breach).alias("breaches"),
-        F.max(F.when(breach, F.col("value"))).alias("peak"),
-    ).where("breaches > 0").drop("series")
+        F.min(F.when(breach, F.col("first"))).alias("started"), F.max(F.when(breach, F.col("last"))).alias("last_breach"),
+        F.min(F.when(~breach, F.col("first"))).alias("recovered"), F.sum(F.when(breach, F.col("readings"))).alias("breaches"),
+        F.max(F.when(breach, F.col("peak"))).alias("peak"),
+    ).where("started is not null").drop("series")
 
 
-def runs_during(found: DataFrame, windows: DataFrame) -> DataFrame:
-    """Per incident, how many run windows share a moment with it.
+def runs_during(found: DataFrame, windows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Per incident, how many run windows share a moment with it; ``keep`` names further columns to return.
 
     These are the runs that began by its last breach, less those that had ended before it
     started.  Both numbers are running counts, so runs and incidents never meet in pairs.
     """
-    marks = lambda rows, columns, side, at, order, run: rows.select(
-        *columns, F.lit(side).alias("side"), F.col(at).alias("at"), F.lit(order).alias("order"), F.lit(run).alias("run")
-    )
-    none = [F.lit(None).cast(found.schema[c].dataType).alias(c) for c in INCIDENT]
-    timed = windows.where("first_ts is not null")
+    columns = [*INCIDENT, *keep]
+    mark = lambda side, at, order: F.struct(F.lit(side).alias("side"), F.col(at).alias("at"), F.lit(order).alias("order"))
     # At equal times, a run that begins counts and one that ends doesn't.
-    both = (
-        marks(timed, none, 1, "first_ts", 0, True).unionByName(marks(found, INCIDENT, 1, "last_breach", 1, False))
-        .unionByName(marks(found, INCIDENT, -1, "started", 0, False)).unionByName(marks(timed, none, -1, "last_ts", 1, True))
+    of_runs = F.inline(F.array(mark(1, "first_ts", 0), mark(-1, "last_ts", 1)))
+    of_incidents = F.inline(F.array(mark(1, "last_breach", 1), mark(-1, "started", 0)))
+    both = found.select(*columns, F.lit(False).alias("run"), of_incidents).unionByName(
+        windows.where("first_ts is not null").select(F.lit(True).alias("run"), of_runs), allowMissingColumns=True
     )
     counted = running_count(both, ["side"], ["at", "order"], F.col("run"), "n")
-    return counted.where(~F.col("run")).groupBy(*INCIDENT).agg(F.sum(F.col("side") * F.col("n")).alias("runs_hit"))
+    return counted.where(~F.col("run")).groupBy(*columns).agg(F.sum(F.col("side") * F.col("n")).alias("runs_hit"))
 
 
 def host_incidents(metrics: DataFrame, log: DataFrame) -> DataFrame:
-    found = incidents(metrics)
-    hits = runs_during(found, run_windows(run_log_parse(log)))
-    return found.join(hits, INCIDENT).select(
-        *INCIDENT, "last_breach", "recovered", F.col("breaches").cast("bigint").alias("breaches"), "peak", "runs_hit"
-    )
+    details = ["last_breach", "recovered", "breaches", "peak"]
+    return runs_during(incidents(metrics), run_windows(run_log_parse(log)), keep=details)
 
 
 def host_incidents_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,3 +49,23 @@ def test_incidents_and_their_runs_equal_a_plain_walk(spark):
 def test_no_readings_give_no_incidents(spark):
     log = spark.createDataFrame([(1, 1, "2026-03-01 00:00:00 - start")], "run_id long, line_no long, line string")
     assert incidents.host_incidents(spark.createDataFrame([], METRICS), log).count() == 0
+
+
+def test_odd_readings_leave_incidents_whole(spark):
+    odd = [(None, at(0), "99%", None, 1), ("a", None, "99%", None, 1), ("a", at(70), None, None, None), ("a", at(75), "n/a", 1, 0)]
+    disk = [("a", at(m), use, 99, 100) for m, use in ((0, "95%"), (65, "99%"), (65, "10%"), (65, "99%"), (130, "91%"), (200, "90%"))]
+    found = incidents.incidents(spark.createDataFrame(odd + disk, METRICS)).select(
+        *incidents.INCIDENT, "last_breach", "recovered", "breaches", "peak"
+    )
+    assert {tuple(r) for r in found.collect()} == {
+        ("a", "disk", at(0), at(130), at(200), 3, 99), ("a", "memory", at(0), at(200), None, 4, 99),
+    }
+
+
+def test_readings_are_shuffled_once_and_leave_few_rows(spark):
+    rows = [("a", at(m), "95%" if m < 90 else "80%", 1, 100) for m in range(150)]
+    metrics = spark.createDataFrame(rows, METRICS)
+    merged = incidents.stretches(metrics, 90, 95)
+    # One row per rule in each of three hours, as disk use only changes sides when an hour begins.
+    assert merged.count() == 6 and merged.agg({"readings": "sum"}).first()[0] == 300
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
