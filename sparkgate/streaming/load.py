stream_sample_ingest: split rows into two tables without sorting them

Symptom: copying 50 million samples with 1.8 GB of heap and two cores spilled 14,210 MB from memory, 2,770 MB of it as written to disk.
Evidence: the only operator that holds rows is the sort by table that Spark puts before a partitioned write; it used up to 889 MB in a task.
Fix: each task keeps one file open for valid and one for quarantined rows, so Spark needs no sort; the setting holds only for the stream's own session.
Effect: at 1 GB of input CPU 533 -> 433 s, shuffle 0.00 -> 0.00 GB, spill 1.96 -> 0.00 GB, read 1.31 -> 1.30 GB, longest task 33 -> 23 s, peak JVM execution memory of a task 906 -> 0 MB; at 6 GB of input CPU 2020 -> 1815 s, shuffle 0.00 -> 0.00 GB, spill 9.81 -> 0.00 GB, read 7.84 -> 7.82 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 1040 -> 0 MB; with hot keys, at 1 GB of input CPU 463 -> 426 s, shuffle 0.00 -> 0.00 GB, spill 1.98 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 906 -> 0 MB.

@@ -160,19 +160,26 @@ SAMPLE_COLUMNS = [
     "run_id", "ts", "time_stamp", "elapsed", "label", "response_code", "success", "bytes", "latency",
     "connect",
 ]
+SAMPLE_TABLES = ("samples", "quarantine")
 
 
 def start_sample_ingest(samples: DataFrame, location: str) -> None:
     """Copy arriving samples with a typed ``ts``; rows without run_id or label
     are quarantined.  Each micro-batch is one write to ``<location>/rows/
     epoch=<id>``, split into ``table=samples`` and ``table=quarantine``, so
-    the batch is read once and a replay overwrites its own folder."""
+    the batch is read once and a replay overwrites its own folder.
+
+    Each task keeps a file open for either table.  Otherwise Spark would sort all rows of
+    the task by table before writing them."""
     valid = F.col("run_id").isNotNull() & F.col("label").isNotNull()
     typed = samples.withColumn("ts", timestamp_from_millis(F.col("time_stamp"))).withColumn(
         "table", F.when(valid, F.lit("samples")).otherwise(F.lit("quarantine"))
     )
 
     def write(batch: DataFrame, epoch_id: int) -> None:
+        # Spark begins to sort once so many files are open.  The stream has a session of its own,
+        # so no other write is concerned.
+        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", len(SAMPLE_TABLES) + 1)
         batch.write.mode("overwrite").partitionBy("table").parquet(f"{location}/rows/epoch={epoch_id}")
 
     run_available(typed.writeStream.foreachBatch(write), f"{location}/_checkpoint")

@@ -210,6 +210,47 @@ def test_sample_ingest_quarantines_rows_without_run_or_label(spark):
     assert len(held) == 2
 
 
+class _Plans:
+    """Keeps the plans of all queries that Spark reports to it."""
+
+    def __init__(self):
+        self.seen = []
+
+    def onSuccess(self, name, execution, nanos):
+        self.seen.append(execution.executedPlan().toString())
+
+    def onFailure(self, name, execution, error):
+        pass
+
+    class Java:
+        implements = ["org.apache.spark.sql.util.QueryExecutionListener"]
+
+
+def test_sample_ingest_splits_rows_without_sorting_them(spark):
+    source, location = new_location(spark, "samples"), new_location(spark, "ingest")
+    columns = ("if(id % 3 = 0, null, id) run_id", "id time_stamp", "id elapsed", "if(id % 5 = 0, null, 'GET /a') label",
+               "'200' response_code", "true success", "id bytes", "id latency", "id connect")
+    arrive = lambda first, end: spark.range(first, end).selectExpr(*columns).write.mode("append").parquet(source)
+    arrive(0, 500)
+    stream = lambda: spark.readStream.schema(spark.read.parquet(source).schema).parquet(source)
+    load.start_sample_ingest(stream(), location)
+    arrive(500, 1000)
+    plans, managed = _Plans(), spark._jsparkSession.listenerManager()
+    managed.register(plans)
+    try:
+        load.start_sample_ingest(stream(), location)
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(30_000)
+    finally:
+        managed.unregister(plans)
+    writes = [p for p in plans.seen if "InsertIntoHadoopFsRelationCommand" in p]
+    assert writes and not any("Sort " in p for p in writes)
+    kept, held = load.read_samples_table(spark, location), load.read_sample_quarantine(spark, location)
+    valid = {i for i in range(1000) if i % 3 and i % 5}
+    assert sorted(r.elapsed for r in kept.collect()) == sorted(valid)
+    assert sorted(r.elapsed for r in held.collect()) == sorted({*range(1000)} - valid)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_summary_reads_the_newest_snapshot_and_later_updates(spark, monkeypatch):
     monkeypatch.setattr(load, "SNAPSHOT_EVERY", 2)
     source, place = new_location(spark, "samples"), new_location(spark, "summary")
