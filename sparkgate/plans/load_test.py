load_regression_report: find percentiles from group and latency only

Symptom: over 50 million samples, with 1.8 GB of heap and two cores, the report spilled 12,365 MB from memory, 1,004 MB of it as written to disk.
Evidence: for exact percentiles of many groups, Spark sorts a task's rows. Each sample was in there twice, once for its endpoint and once for its run's total, with the keys of both and the columns of all other figures.
Fix: endpoint_report finds the percentiles of endpoints and of totals separately, from rows that hold only the group and the latency, and joins them to the other figures, which need no sort. The samples are scanned three times for it instead of once.
Effect: at 1 GB of input CPU 288 -> 315 s, shuffle 0.33 -> 0.34 GB, spill 0.70 -> 0.00 GB, read 0.37 -> 0.55 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 36 -> 72 MB; at 6 GB of input CPU 1070 -> 1059 s, shuffle 1.99 -> 2.05 GB, spill 3.47 -> 0.00 GB, read 2.22 -> 3.32 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 84 -> 91 MB; with hot keys, at 1 GB of input CPU 316 -> 353 s, shuffle 0.29 -> 0.31 GB, spill 0.70 -> 0.00 GB, read 0.39 -> 0.58 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 36 -> 72 MB.

@@ -83,14 +83,25 @@ def load_run_summary(samples: DataFrame) -> DataFrame:
 def _with_total(samples: DataFrame, *aggs: Column) -> DataFrame:
     """Aggregate per (run, label) and per run, labelling the run row TOTAL.
 
-    One Expand feeds both grouping sets, so the samples are read once.
+    One Expand feeds both grouping sets, so the samples are read once.  ``_total`` tells the
+    run row from a label of that name.
     """
     grouped = samples.groupingSets([["run_id", "label"], ["run_id"]], "run_id", "label").agg(
-        F.grouping_id().alias("_gid"), *aggs
+        (F.grouping_id() == 1).alias("_total"), *aggs
     )
-    return grouped.withColumn(
-        "label", F.when(F.col("_gid") == 1, F.lit(TOTAL_LABEL)).otherwise(F.col("label"))
-    ).drop("_gid")
+    return grouped.withColumn("label", F.when(F.col("_total"), F.lit(TOTAL_LABEL)).otherwise(F.col("label")))
+
+
+def _exact_percentiles(samples: DataFrame) -> DataFrame:
+    """``_pct``, the latency percentiles for each row of ``_with_total``.
+
+    Over many groups, Spark sorts a task's rows to find their percentiles.  So these rows hold
+    only their group and latency, and those of run and label are sorted apart from those of the run.
+    """
+    exact = F.percentile("elapsed", list(PERCENTILES)).alias("_pct")
+    per_label = samples.groupBy("run_id", "label").agg(exact).withColumn("_total", F.lit(False))
+    per_run = samples.groupBy("run_id").agg(exact).withColumns({"label": F.lit(TOTAL_LABEL), "_total": F.lit(True)})
+    return per_label.unionByName(per_run)
 
 
 def endpoint_report(samples: DataFrame) -> DataFrame:
@@ -98,11 +109,11 @@ def endpoint_report(samples: DataFrame) -> DataFrame:
     raw = _with_total(
         samples,
         *summary_measures(),
-        F.percentile("elapsed", list(PERCENTILES)).alias("_pct"),
         F.try_sum("bytes").alias("_bytes"),
         F.try_sum("sent_bytes").alias("_sent"),
-    )
-    done = finish_summary(raw)
+    ).alias("raw")
+    same_group = [F.col(f"raw.{c}").eqNullSafe(F.col(f"exact.{c}")) for c in ("run_id", "label", "_total")]
+    done = finish_summary(raw.join(_exact_percentiles(samples).alias("exact"), same_group).select("raw.*", "_pct"))
     kb_rate = lambda c: F.when(F.col("rate").isNotNull(), F.col(c) / 1024.0 / F.col("duration_s"))
     return done.select(
         "run_id", "label",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections import Counter, defaultdict
 
 import duckdb
@@ -11,6 +12,7 @@ import pytest
 
 from sparkgate.plans import audit, load_test
 from sparkgate.sources.tables import read_table
+from tests.test_plans import plan_of
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -53,3 +55,22 @@ def test_summary_is_independent_of_partitioning(spark, sf001):
     for a, b in zip(one, many):
         assert a[:2] == b[:2]
         assert all(x == y or (isinstance(x, float) and math.isclose(x, y)) for x, y in zip(a, b))
+
+
+SAMPLES = "run_id long, time_stamp long, label string, elapsed long, success boolean, bytes long, sent_bytes long"
+
+
+def test_percentiles_meet_the_other_figures_of_their_own_group(spark):
+    rows = [(1, "TOTAL", 10), (1, "TOTAL", 30), (1, None, 50), (1, None, None), (None, "a", 7), (None, "a", 7), (2, "a", None)]
+    samples = spark.createDataFrame([(run, 0, label, ms, True, 1, 1) for run, label, ms in rows], SAMPLES)
+    report = load_test.endpoint_report(samples).collect()
+    assert Counter((r.run_id, r.label, r.samples, r.max_ms, r.p50) for r in report) == Counter([
+        (1, "TOTAL", 2, 30, 20.0), (1, None, 2, 50, 50.0), (1, "TOTAL", 4, 50, 30.0),
+        (None, "a", 2, 7, 7.0), (None, "TOTAL", 2, 7, 7.0), (2, "a", 1, None, None), (2, "TOTAL", 1, None, None),
+    ])
+
+
+def test_percentiles_are_found_over_groups_and_latencies_only(spark):
+    report = load_test.endpoint_report(spark.createDataFrame([(1, 0, "a", 1, True, 1, 1)], SAMPLES))
+    nodes = re.findall(r"ObjectHashAggregate\nInput \[\d+\]: \[(.*)\]\n.*\nFunctions \[\d+\]: \[partial_percentile", plan_of(report))
+    assert sorted(re.sub(r"#\w+", "", columns) for columns in nodes) == ["run_id, elapsed", "run_id, label, elapsed"]
